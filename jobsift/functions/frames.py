@@ -36,3 +36,29 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
+
+
+def running_totals_desc(
+    df: DataFrame, partition: list[str], order: str, values: list[str], buckets: int = 1 << 20
+) -> DataFrame:
+    """Add ``cum_<v>``: the sum of ``v`` over rows of the partition with ``order`` >= this row's.
+
+    ``df`` has one row per distinct ``(partition, order)``, with ``order`` in
+    [0, 1]. A single window over a partition would put every distinct value in
+    one task; instead rows are cut into ``buckets`` ordered buckets, bucket totals
+    (a bounded table) get their running sums, and rows add the running sum
+    inside their own bucket. Exact, with bounded work per task.
+    """
+    b = F.least(F.floor(F.col(order) * buckets), F.lit(buckets - 1)).cast("int")
+    keyed = df.withColumn("_bucket", b)
+    bucket_totals = keyed.groupBy(*partition, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
+    w_buckets = Window.partitionBy(*partition).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucket_totals.select(
+        *partition, "_bucket", *[F.coalesce(F.sum(f"_bt_{v}").over(w_buckets), F.lit(0)).alias(f"_off_{v}") for v in values]
+    )
+    w_rows = Window.partitionBy(*partition, "_bucket").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    within = keyed.select("*", *[F.sum(v).over(w_rows).alias(f"_in_{v}") for v in values])
+    out = within.join(offsets, [*partition, "_bucket"])
+    return out.select(
+        *df.columns, *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"cum_{v}") for v in values]
+    )
