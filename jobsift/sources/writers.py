@@ -10,6 +10,7 @@ same job leaves exactly one current version.
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 import uuid
 
@@ -18,13 +19,27 @@ from pyspark.sql import functions as F
 
 SHARED_DIR_CONF = "spark.checkpoint.dir"
 
+# Local-mode sessions without a configured shared folder: application id -> folder.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables (``spark.checkpoint.dir``)."""
-    value = spark.conf.get(SHARED_DIR_CONF, None) or spark.sparkContext.getConf().get(SHARED_DIR_CONF, None)
-    if not value:
+    """The cluster's shared folder for checkpoints and intermediate tables (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required. A local-mode session without it (a
+    laptop or a test) gets a fresh temporary folder, recorded in the session.
+    """
+    sc = spark.sparkContext
+    value = sc.getConf().get(SHARED_DIR_CONF, None) or spark.conf.get(SHARED_DIR_CONF, None)
+    if value:
+        return value
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"{SHARED_DIR_CONF} is not set; point it at a folder every executor can reach")
-    return value
+    key = sc.applicationId
+    if key not in _LOCAL_FALLBACK:
+        _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="jobsift-")
+        sc.setCheckpointDir(os.path.join(_LOCAL_FALLBACK[key], "rdd"))
+    return _LOCAL_FALLBACK[key]
 
 
 def new_run_id() -> str:
