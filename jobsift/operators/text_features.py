@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.frames import bounded_broadcast
-from jobsift.functions.text import combined_text, terms
+from jobsift.functions.text import bigrams, combined_text, tokens
 from jobsift.operators.curate import NUMERIC_FEATURES
 
 # A vocabulary holds a few thousand terms; far larger ones are joined by shuffle.
@@ -37,7 +37,9 @@ def training_rows(curated: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> DataFr
 def posting_terms(postings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per term occurrence: ``job_id, term`` (plus ``keep`` columns)."""
     texted = postings if "text" in postings.columns else with_text(postings)
-    return texted.select("job_id", *keep, F.explode(terms(F.col("text"))).alias("term"))
+    # Tokens are computed once per posting; unigrams and bigrams both read them.
+    toks = texted.select("job_id", *keep, tokens(F.col("text")).alias("_toks"))
+    return toks.select("job_id", *keep, F.explode(F.concat(F.col("_toks"), bigrams(F.col("_toks")))).alias("term"))
 
 
 def term_counts(postings: DataFrame) -> DataFrame:
