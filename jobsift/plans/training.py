@@ -29,6 +29,7 @@ LOGISTIC = "Logistic Regression"
 NAIVE_BAYES = "Naive Bayes"
 RANDOM_FOREST = "Random Forest"
 DROPPED_ROWS_WARNING = 500
+VALIDATION_TOL = 1e-6
 
 
 def _work_dir(spark: SparkSession, name: str) -> str:
@@ -167,8 +168,10 @@ def _fit_three(spark: SparkSession, train_long: DataFrame, train_rows: DataFrame
     vectors = models.with_all_rows(models.assemble_vectors(balanced, index, size), labels, size)
     vectors = models.labelled(spark.read.parquet(write_snapshot(vectors, _work_dir(spark, f"{name}_vectors"))))
     n = vectors.count()
+    # Held-out F1 at a fixed cut-off does not move with the last digits of the
+    # optimum, so these fits stop at a looser tolerance than train_logistic.
     fitted = {
-        LOGISTIC: models.logistic(n).fit(vectors),
+        LOGISTIC: models.logistic(n, tol=VALIDATION_TOL).fit(vectors),
         NAIVE_BAYES: models.naive_bayes().fit(vectors),
         RANDOM_FOREST: models.random_forest(seed=seed).fit(vectors),
     }
