@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.frames import bounded_broadcast
 from jobsift.functions.text import strip_ws
 
-# geo_codes is a fixed reference table (about a hundred codes); anything far
+# geo_codes is a fixed lookup table (about a hundred codes); anything far
 # larger is joined with a shuffle instead of a broadcast.
 MAX_GEO_CODES = 100_000
 

@@ -297,16 +297,54 @@ def completeness_quartiles(enriched: DataFrame) -> DataFrame:
     ).orderBy("fraudulent")
 
 
-def rate_by_experience(enriched: DataFrame, min_rows: int = 30) -> DataFrame:
+def rate_by_category(enriched: DataFrame, column: str, min_rows: int = 30) -> DataFrame:
+    """Rate (1 place, half to even) per raw value of ``column`` with more than ``min_rows`` rows; NULL dropped."""
     out = (
-        enriched.where(F.col("required_experience").isNotNull())
-        .groupBy("required_experience")
+        enriched.where(F.col(column).isNotNull())
+        .groupBy(column)
         .agg(F.count(F.lit(1)).alias("total_jobs"), F.count_if(F.col("fraudulent") == 1).alias("fraud_jobs"))
         .where(F.col("total_jobs") > min_rows)
     )
     return out.withColumn(
         "fraud_rate_pct", round_half_even(F.col("fraud_jobs") * 100.0 / F.col("total_jobs"), 1)
-    ).orderBy(F.col("fraud_rate_pct").desc(), "required_experience")
+    ).orderBy(F.col("fraud_rate_pct").desc(), column)
+
+
+def rate_by_experience(enriched: DataFrame, min_rows: int = 30) -> DataFrame:
+    return rate_by_category(enriched, "required_experience", min_rows)
+
+
+def rate_by_education(enriched: DataFrame, min_rows: int = 30) -> DataFrame:
+    return rate_by_category(enriched, "required_education", min_rows)
+
+
+REPOST_TEXT_FIELDS = ("title", "description", "requirements")
+
+
+def repost_report(job_ads: DataFrame) -> DataFrame:
+    """Per job_id exported more than once: later rows that are exact copies of the first, or edits.
+
+    Later rows are joined to the first row of their job on ``job_id`` (a hot
+    job_id is split by adaptive skew handling) and counted with partial
+    aggregation, so no task holds all rows of one job.
+    """
+    content = [c for c in RAW_COLUMNS if c != "job_id"]
+    w = Window.partitionBy("job_id").orderBy("line_no")
+    first = job_ads.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(
+        "job_id", F.col("line_no").alias("_first_line"), *[F.col(c).alias(f"_f_{c}") for c in content]
+    )
+    later = job_ads.join(first, "job_id").where(F.col("line_no") != F.col("_first_line"))
+    same = F.lit(True)
+    for c in content:
+        same = same & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
+    changed = {f"{c}_changed": F.count_if(~F.col(c).eqNullSafe(F.col(f"_f_{c}"))) for c in REPOST_TEXT_FIELDS}
+    out = later.groupBy("job_id").agg(
+        (F.count(F.lit(1)) + 1).alias("rows"),
+        F.count_if(same).alias("exact_copies"),
+        F.count_if(~same).alias("edited"),
+        *[agg.alias(name) for name, agg in changed.items()],
+    )
+    return out.orderBy(F.col("rows").desc(), "job_id")
 
 
 def salary_label_counts(enriched: DataFrame) -> DataFrame:

@@ -140,3 +140,31 @@ FROM labels l CROSS JOIN (SELECT range AS bin FROM range(60)) b
 LEFT JOIN binned x ON x.fraudulent = l.fraudulent AND x.bin = b.bin
 """
 
+
+RATE_BY_EDUCATION_SQL = RATE_BY_EXPERIENCE_SQL.replace("required_experience", "required_education")
+
+REPOST_REPORT_SQL = """
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY line_no) AS rn FROM job_ads),
+first_rows AS (SELECT * FROM ranked WHERE rn = 1),
+later AS (
+  SELECT l.job_id,
+         (l.title IS NOT DISTINCT FROM f.title AND l.location IS NOT DISTINCT FROM f.location
+          AND l.department IS NOT DISTINCT FROM f.department AND l.salary_range IS NOT DISTINCT FROM f.salary_range
+          AND l.company_profile IS NOT DISTINCT FROM f.company_profile AND l.description IS NOT DISTINCT FROM f.description
+          AND l.requirements IS NOT DISTINCT FROM f.requirements AND l.benefits IS NOT DISTINCT FROM f.benefits
+          AND l.telecommuting IS NOT DISTINCT FROM f.telecommuting AND l.has_company_logo IS NOT DISTINCT FROM f.has_company_logo
+          AND l.has_questions IS NOT DISTINCT FROM f.has_questions AND l.employment_type IS NOT DISTINCT FROM f.employment_type
+          AND l.required_experience IS NOT DISTINCT FROM f.required_experience
+          AND l.required_education IS NOT DISTINCT FROM f.required_education
+          AND l.industry IS NOT DISTINCT FROM f.industry AND l."function" IS NOT DISTINCT FROM f."function"
+          AND l.fraudulent IS NOT DISTINCT FROM f.fraudulent) AS same,
+         l.title IS DISTINCT FROM f.title AS t, l.description IS DISTINCT FROM f.description AS d,
+         l.requirements IS DISTINCT FROM f.requirements AS r
+  FROM ranked l JOIN first_rows f ON l.job_id = f.job_id
+  WHERE l.rn > 1
+)
+SELECT job_id, count(*) + 1 AS rows, count(*) FILTER (WHERE same) AS exact_copies,
+       count(*) FILTER (WHERE NOT same) AS edited, count(*) FILTER (WHERE t) AS title_changed,
+       count(*) FILTER (WHERE d) AS description_changed, count(*) FILTER (WHERE r) AS requirements_changed
+FROM later GROUP BY job_id
+"""

@@ -187,6 +187,14 @@ def rate_by_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.rate_by_experience(load_enriched(spark, tables_dir))
 
 
+def rate_by_education(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.rate_by_education(load_enriched(spark, tables_dir))
+
+
+def repost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.repost_report(Tables(spark, tables_dir).job_ads)
+
+
 def salary_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.salary_label_counts(load_enriched(spark, tables_dir))
 

@@ -42,6 +42,8 @@ CASES = [
     (reports.employment_breakdown, profiling_sql.EMPLOYMENT_BREAKDOWN_SQL),
     (reports.rate_by_experience, profiling_sql.RATE_BY_EXPERIENCE_SQL),
     (reports.missing_profile, profiling_sql.MISSING_PROFILE_SQL),
+    (reports.rate_by_education, profiling_sql.RATE_BY_EDUCATION_SQL),
+    (reports.repost_report, profiling_sql.REPOST_REPORT_SQL),
     (reports.label_correlation, profiling_sql.LABEL_CORRELATION_SQL),
     (reports.completeness_quartiles, profiling_sql.COMPLETENESS_QUARTILES_SQL),
     (reports.class_profile, profiling_sql.CLASS_PROFILE_SQL),
