@@ -2,9 +2,10 @@
 
 The plan is one shuffle on ``job_id``: ``row_number() == 1`` over ``line_no`` lets
 Spark put a partial group limit before the exchange, so a job_id repeated a
-billion times still ships at most one row per map task. Every later per-posting
-step (features, terms, scores) keeps that ``job_id`` partitioning and runs
-without another exchange.
+billion times still ships at most one row per map task. Derived columns are
+computed before that exchange, so column pruning keeps text out of it when a
+report needs only flags. Every later per-posting step (features, terms, scores)
+keeps the ``job_id`` partitioning and runs without another exchange.
 """
 
 from __future__ import annotations
@@ -128,8 +129,13 @@ def derive_features(df: DataFrame) -> DataFrame:
 
 
 def enriched_postings(job_ads: DataFrame) -> DataFrame:
-    """One raw row per job_id (lowest line_no) with derived columns; NULLs kept."""
-    return derive_features(first_per_key(job_ads.select(*RAW_COLUMNS, "line_no")).drop("line_no"))
+    """One raw row per job_id (lowest line_no) with derived columns; NULLs kept.
+
+    Flags and lengths are derived before the dedup shuffle, on every raw row: a
+    report that reads only flags then ships a few small columns through the
+    exchange instead of the posting text.
+    """
+    return first_per_key(derive_features(job_ads.select(*RAW_COLUMNS, "line_no"))).drop("line_no")
 
 
 def conform(enriched: DataFrame) -> DataFrame:

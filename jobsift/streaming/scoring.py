@@ -155,6 +155,11 @@ VERDICT_COUNT_COLUMNS = ("submit_date", "risk_level", "requests")
 LATE_ARRIVAL = "3 days"
 
 
+def utc_date(ts) -> "F.Column":
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def verdict_counts_stream_job(
     spark: SparkSession, scored_dir: str, counts_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -171,7 +176,7 @@ def verdict_counts_stream_job(
         scored.withWatermark("submitted_at", LATE_ARRIVAL)
         .groupBy(F.window("submitted_at", "1 day").alias("day"), "risk_level")
         .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.to_date(F.col("day.start")).alias("submit_date"), "risk_level", "requests")
+        .select(utc_date(F.col("day.start")).alias("submit_date"), "risk_level", "requests")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
