@@ -18,7 +18,7 @@ from jobsift.operators import reports, rules
 from jobsift.operators.curate import CURATED_COLUMNS, curated_postings
 from jobsift.sources.postings import scan_postings
 from jobsift.sources.tables import Tables
-from jobsift.sources.writers import append_run, shared_dir, write_snapshot
+from jobsift.sources.writers import append_run, latest_snapshot, shared_dir, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -107,8 +107,6 @@ def export_postings_csv(spark: SparkSession, tables_dir: str, folder: str | None
 
 def read_postings_export(spark: SparkSession, folder: str, schema) -> DataFrame | None:
     """The newest CSV snapshot under ``folder`` read with ``schema``, or None."""
-    from jobsift.sources.writers import latest_snapshot
-
     path = latest_snapshot(spark, folder)
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path) if path else None
 
