@@ -12,6 +12,7 @@ import json
 import logging
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,12 +171,21 @@ def _fit_three(spark: SparkSession, train_long: DataFrame, train_rows: DataFrame
     n = vectors.count()
     # Held-out F1 at a fixed cut-off does not move with the last digits of the
     # optimum, so these fits stop at a looser tolerance than train_logistic.
-    fitted = {
-        LOGISTIC: models.logistic(n, tol=VALIDATION_TOL).fit(vectors),
-        NAIVE_BAYES: models.naive_bayes().fit(vectors),
-        RANDOM_FOREST: models.random_forest(seed=seed).fit(vectors),
+    estimators = {
+        LOGISTIC: models.logistic(n, tol=VALIDATION_TOL),
+        NAIVE_BAYES: models.naive_bayes(),
+        RANDOM_FOREST: models.random_forest(seed=seed),
     }
-    return fitted, index, size, plan
+    fits = in_parallel([lambda e=e: e.fit(vectors) for e in estimators.values()])
+    return dict(zip(estimators, fits)), index, size, plan
+
+
+def in_parallel(tasks: list) -> list:
+    """Run independent Spark jobs from driver threads, so small jobs (an L-BFGS pass,
+    a tree level) of one fit fill the cores another fit leaves idle."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
 
 
 def _test_vectors(test_long: DataFrame, test_rows: DataFrame, index: DataFrame, size: int) -> DataFrame:
@@ -205,8 +215,9 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, folds: int = 5,
     fold_of = sampling.assign_folds(train.select("job_id", "fraudulent"), folds, seed).select("job_id", "fold")
     train = train.join(fold_of, "job_id")
     numeric = model_features(Tables(spark, tables_dir).model_terms)
-    results = []
-    for f in range(folds):
+    train = spark.read.parquet(write_snapshot(train, _work_dir(spark, "cv_rows")))
+
+    def run_fold(f: int) -> list:
         fit_rows = train.where(F.col("fold") != f)
         held = train.where(F.col("fold") == f)
         vocab = text_features.fit_vocabulary(fit_rows).select("term", "idf")
@@ -215,7 +226,9 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, folds: int = 5,
         fitted, index, size, _ = _fit_three(spark, fit_long, fit_rows, vocab, numeric, f"cv{f}", seed)
         test = _test_vectors(text_features.feature_rows(held, vocab, numeric), held, index, size)
         metrics = evaluation.classification_metrics(_scored(fitted, test))
-        results += [(r["model"], f, float(r["f1_score"])) for r in metrics.collect()]
+        return [(r["model"], f, float(r["f1_score"])) for r in metrics.collect()]
+
+    results = [row for rows in in_parallel([lambda f=f: run_fold(f) for f in range(folds)]) for row in rows]
     table = spark.createDataFrame(results, "model string, fold int, f1 double")
     stats = table.groupBy("model").agg(F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1"))
     return table.join(stats, "model").orderBy("model", "fold")
@@ -240,6 +253,9 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with
     tagged = rows.join(split, "job_id")
     train = tagged.where(F.col("split") == "train")
     test = tagged.where(F.col("split") == "test")
+    # Cross-validation is independent of the final fit: run it alongside.
+    cv_pool = ThreadPoolExecutor(max_workers=1)
+    cv_future = cv_pool.submit(cross_validate_models, spark, tables_dir, 5, seed) if with_cv else None
     vocab = text_features.fit_vocabulary(train)
     out_dir = _model_dir(spark, "fraud_classifier")
     vocab.write.parquet(os.path.join(out_dir, "vocabulary"))
@@ -255,9 +271,10 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with
     m = evaluation.classification_metrics(scored).first()
     auc = evaluation.roc_auc(scored).first()["auc_roc"]
     cv_mean = cv_std = None
-    if with_cv:
-        cv = cross_validate_models(spark, tables_dir, 5, seed).where(F.col("model") == LOGISTIC).first()
+    if cv_future is not None:
+        cv = cv_future.result().where(F.col("model") == LOGISTIC).first()
         cv_mean, cv_std = cv["mean_f1"], cv["std_f1"]
+    cv_pool.shutdown()
     n_train = train.count()
     fraud = curated.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fraudulent") == 1).alias("f")).first()
     card = {
