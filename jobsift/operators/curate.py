@@ -155,6 +155,73 @@ def conform(enriched: DataFrame) -> DataFrame:
     )
 
 
+def conform_schema(df: DataFrame) -> DataFrame:
+    """Conform any posting frame to the curated layout (without ``inserted_at``).
+
+    Keeps the known columns and drops the rest; a missing or unparsable number
+    becomes 0 (text such as '3.7' is read through a double, giving 3); NULL
+    strings become '' and are cut to their width; missing text fields stay NULL.
+    """
+    present = set(df.columns)
+
+    def num(c: str):
+        if c not in present:
+            return F.lit(0)
+        return F.coalesce(F.col(c).try_cast("double").try_cast("int"), F.lit(0))
+
+    strings = [
+        F.substring(F.coalesce(F.col(c).cast("string") if c in present else F.lit(None), F.lit("")), 1, n).alias(c)
+        for c, n in CONFORMED_STRINGS
+    ]
+    texts = [(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in TEXT_FIELDS]
+    job_id = F.coalesce(F.col("job_id").try_cast("double").try_cast("long"), F.lit(0).cast("long")) if "job_id" in present else F.lit(0).cast("long")
+    return df.select(
+        job_id.alias("job_id"),
+        *strings,
+        *texts,
+        *[num(c).alias(c) for c in FLAG_COLUMNS + LENGTH_COLUMNS + ("profile_completeness", "fraudulent")],
+    )
+
+
+def backfill_features(df: DataFrame) -> DataFrame:
+    """Derive only the feature columns a frame lacks (presence here means "not NULL").
+
+    For frames from other sources that carry some derived columns already; the
+    resolved country is added separately (see :func:`jobsift.operators.geo.resolve_country`).
+    """
+    have = set(df.columns)
+
+    def present(c: str):
+        return F.col(c).isNotNull().cast("int") if c in have else F.lit(0)
+
+    def text(c: str):
+        return F.coalesce(F.col(c), F.lit("")) if c in have else F.lit("")
+
+    derived = {
+        "has_salary": present("salary_range"),
+        "has_company_profile": present("company_profile"),
+        "has_requirements": present("requirements"),
+        "has_benefits": present("benefits"),
+        "has_company_logo": F.lit(0),
+        "telecommuting": F.lit(0),
+        "has_questions": F.lit(0),
+        "has_urgency_words": urgency_flag(text("title"), text("description")),
+        "desc_length": F.length(text("description")).cast("int"),
+        "req_length": F.length(text("requirements")).cast("int"),
+        "title_length": F.length(text("title")).cast("int"),
+        "department": F.lit(""),
+    }
+    out = df.withColumns({c: e for c, e in derived.items() if c not in have})
+    if "has_department" not in have:
+        out = out.withColumn("has_department", has_text("department"))
+    if "profile_completeness" not in have:
+        total = F.lit(0)
+        for c in ("has_salary", "has_company_profile", "has_requirements", "has_benefits", "has_company_logo", "has_questions"):
+            total = total + F.coalesce(F.col(c).cast("int"), F.lit(0))
+        out = out.withColumn("profile_completeness", total.cast("int"))
+    return out
+
+
 def curated_postings(job_ads: DataFrame) -> DataFrame:
     """Lazy curated postings from raw job_ads: first row per job, derived, conformed."""
     return conform(enriched_postings(job_ads))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.frames import bounded_broadcast
 from jobsift.functions.text import clean_text, has_text, joined_text, urgency_flag
-from jobsift.operators.rules import red_flag_count
+from jobsift.operators.rules import RED_FLAGS, red_flag_count
 from jobsift.operators.text_features import MAX_BROADCAST_VOCABULARY, posting_terms
 
 # Production cut-off: a posting is flagged from this probability on.
@@ -79,6 +79,41 @@ def verdict(probability: Column) -> Column:
     )
 
 
+def verdict_reason(probability: Column, flag_count: Column) -> Column:
+    """One-line explanation of a verdict from its probability and red-flag count.
+
+    A high-risk posting with three or more red flags names the first two; with
+    fewer, the text features are what pushed it over the threshold.
+    """
+    pct = F.format_number(probability * 100, 1)
+    first_two = F.array_join(F.slice(F.col("triggered"), 1, 2), ", ")
+    return (
+        F.when(
+            (probability >= FLAG_THRESHOLD) & (flag_count >= 3),
+            F.format_string("%s%% fraud probability, above the %d%% threshold; %d of 6 red flags, including %s",
+                            pct, F.lit(int(FLAG_THRESHOLD * 100)), flag_count, first_two),
+        )
+        .when(
+            probability >= FLAG_THRESHOLD,
+            F.format_string("%s%% fraud probability, above the %d%% threshold with %d red flag(s); the wording weighed most",
+                            pct, F.lit(int(FLAG_THRESHOLD * 100)), flag_count),
+        )
+        .when(
+            probability >= MEDIUM_THRESHOLD,
+            F.format_string("%s%% fraud probability, below the %d%% threshold; %d red flag(s); verify the employer",
+                            pct, F.lit(int(FLAG_THRESHOLD * 100)), flag_count),
+        )
+        .otherwise(F.format_string("%s%% fraud probability; %d of 6 red flags", pct, flag_count))
+    )
+
+
+def with_verdict(scored: DataFrame) -> DataFrame:
+    """Add ``triggered`` red-flag names and ``reason`` to scored postings (needs curated flag columns)."""
+    triggered = F.array_compact(F.array(*[F.when(F.expr(c), F.lit(n)) for n, _, c in RED_FLAGS]))
+    out = scored.withColumn("triggered", triggered)
+    return out.withColumn("reason", verdict_reason(F.col("probability"), F.col("red_flag_count")))
+
+
 def with_scores(postings: DataFrame, model_terms: DataFrame) -> DataFrame:
     """Add ``margin, probability, is_fraud, risk_level, red_flag_count`` to postings with curated features."""
     intercept, numerics = numeric_coefficients(model_terms)

@@ -14,6 +14,7 @@ import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,6 +241,11 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with
     Saves the three fitted models, the vocabulary with IDF, the numeric column
     order and the card (JSON) under one versioned folder.
     """
+    return fit_fraud_model(spark, tables_dir, seed, with_cv)[0]
+
+
+def fit_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with_cv: bool = True) -> tuple[DataFrame, str]:
+    """The work of :func:`train_fraud_model`; also returns the folder the model was saved in."""
     curated = load_curated(spark, tables_dir)
     rows = text_features.training_rows(curated)
     seen = curated.count()
@@ -300,7 +306,7 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with
     card_df = spark.createDataFrame([card], CARD_SCHEMA)
     card_df.coalesce(1).write.json(os.path.join(out_dir, "model_card"))
     log.info("train_fraud_model: saved to %s: %s", out_dir, json.dumps(card))
-    return card_df
+    return card_df, out_dir
 
 
 CARD_SCHEMA = (
@@ -309,3 +315,27 @@ CARD_SCHEMA = (
     "test_samples bigint, fraud_rate_pct double, tfidf_features bigint, numeric_features bigint, "
     "smote_applied boolean, numeric_features_list array<string>, trained_on string"
 )
+
+
+def load_fraud_model(spark: SparkSession, model_dir: str) -> dict:
+    """Reload a saved fraud classifier folder: the logistic model, vocabulary, numeric column order and card."""
+    numeric = [r["feature"] for r in spark.read.parquet(os.path.join(model_dir, "numeric_columns")).orderBy("position").collect()]
+    return {
+        "model": LogisticRegressionModel.load(os.path.join(model_dir, "logistic_regression")),
+        "vocabulary": spark.read.parquet(os.path.join(model_dir, "vocabulary")),
+        "numeric": numeric,
+        "card": spark.read.json(os.path.join(model_dir, "model_card")),
+    }
+
+
+def score_with_saved_model(spark: SparkSession, model_dir: str, postings: DataFrame) -> DataFrame:
+    """Fraud probability of curated postings under a saved classifier: ``job_id, probability``."""
+    saved = load_fraud_model(spark, model_dir)
+    vocab = saved["vocabulary"].select("term", "idf")
+    index = models.feature_index(vocab, saved["numeric"])
+    size = index.count()
+    rows = text_features.with_text(postings)
+    long_rows = text_features.feature_rows(rows, vocab, saved["numeric"])
+    vectors = models.labelled(models.with_all_rows(models.assemble_vectors(long_rows, index, size), rows, size))
+    scored = models.fraud_probability(saved["model"].transform(vectors))
+    return scored.select("job_id", F.col("probability_fraud").alias("probability"))
