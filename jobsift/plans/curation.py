@@ -16,26 +16,30 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import reports, rules
 from jobsift.operators.curate import CURATED_COLUMNS, curated_postings
-from jobsift.sources.postings import scan_postings
+from jobsift.sources.postings import CURATED_TABLE, SOURCE_PROPERTY, scan_postings
 from jobsift.sources.tables import Tables
 from jobsift.sources.writers import append_run, latest_snapshot, shared_dir, write_snapshot
 
 log = logging.getLogger(__name__)
 
-CURATED_TABLE = "job_postings"
 
 
 def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> str:
     return warehouse_dir or os.path.join(shared_dir(spark), "warehouse")
 
 
-def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Create the external table ``name`` at ``path``, or repoint it there (no data is removed)."""
+def point_table(spark: SparkSession, name: str, path: str, source: str, fmt: str = "parquet") -> None:
+    """Create the external table ``name`` at ``path``, or repoint it there (no data is removed).
+
+    The folder of tables it was built from is recorded as a table property, so
+    readers only use it for that same input.
+    """
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=path, source=fmt)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = :source)", args={"source": source})
 
 
 def curate_postings(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -61,7 +65,7 @@ def curate_postings(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
         raise RuntimeError(f"curated snapshot {path} holds {written} rows for {distinct_ids} distinct job_ids")
     dropped = raw_rows - written
     log.warning("curate_postings: %d raw rows, %d repeated job_id rows dropped, %d written to %s", raw_rows, dropped, written, path)
-    point_table(spark, CURATED_TABLE, path)
+    point_table(spark, CURATED_TABLE, path, tables_dir)
     return stored.select(*CURATED_COLUMNS)
 
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.operators import geo, profiling, reports, rules
-from jobsift.sources.postings import load_curated, load_enriched, load_first_rows, scan_postings
+from jobsift.sources.postings import CURATED_TABLE, load_enriched, load_first_rows, scan_postings
 from jobsift.sources.tables import Tables
 
 
 def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_curated(spark, tables_dir)
+    """Curated postings for reports: the stored table when it was curated from this folder
+    (a pruned scan, no dedup shuffle), else derived from job_ads in the same plan."""
+    return scan_postings(spark, tables_dir, CURATED_TABLE)
 
 
 def _resolved(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,20 @@ from jobsift.operators.curate import curated_postings, enriched_postings, first_
 from jobsift.sources.tables import Tables
 
 
+# Catalog name of the stored curated table, and the table property naming the
+# folder of raw tables it was built from.
+CURATED_TABLE = "job_postings"
+SOURCE_PROPERTY = "jobsift.source"
+
+
+def _built_from(spark: SparkSession, table: str) -> str | None:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").where(f"key = '{SOURCE_PROPERTY}'").collect()
+    return rows[0]["value"] if rows else None
+
+
 def scan_postings(spark: SparkSession, tables_dir: str, curated_table: str | None = None) -> DataFrame:
-    """Curated postings: the stored table if it exists and has rows, else derived from job_ads."""
-    if curated_table and spark.catalog.tableExists(curated_table):
+    """Curated postings: the stored table when it was built from ``tables_dir`` and has rows, else derived from job_ads."""
+    if curated_table and spark.catalog.tableExists(curated_table) and _built_from(spark, curated_table) == tables_dir:
         stored = spark.table(curated_table)
         if not stored.isEmpty():
             return stored

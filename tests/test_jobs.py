@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from jobsift.operators import rules, scoring
-from jobsift.plans import curation
+from jobsift.plans import curation, reports
 from jobsift.sources.postings import load_curated
 from jobsift.sources.tables import Tables
 from jobsift.streaming import scoring as streams
@@ -27,6 +27,10 @@ def test_curate_twice_gives_same_rows(spark):
     assert first.count() == Tables(spark, folder).job_ads.select("job_id").distinct().count()
     assert _rows(first) == _rows(second)
     assert _rows(spark.table(curation.CURATED_TABLE)) == _rows(second)
+    from_table = reports.enrich_dashboard_postings(spark, folder, curation.CURATED_TABLE)
+    assert from_table.count() == second.count()
+    other = reports.enrich_dashboard_postings(spark, data_dir("sf0.001"), curation.CURATED_TABLE)
+    assert other.count() == load_curated(spark, data_dir("sf0.001")).count()
 
 
 def test_csv_export_round_trip(spark):
