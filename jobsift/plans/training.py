@@ -89,7 +89,7 @@ def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the L2 logistic regression on all training postings; save it; return coefficients by feature."""
     fs = model_feature_set(spark, tables_dir, "logistic")
     n = fs.vectors.count()
-    model = models.logistic(n).fit(fs.vectors)
+    model = models.logistic(n).fit(models.sized_for_iterations(fs.vectors, n))
     model.write().save(_model_dir(spark, "logistic"))
     return models.coefficient_table(spark, fs.names, model.coefficients.toArray().tolist(), model.intercept)
 
@@ -177,7 +177,8 @@ def _fit_three(spark: SparkSession, train_long: DataFrame, train_rows: DataFrame
         NAIVE_BAYES: models.naive_bayes(),
         RANDOM_FOREST: models.random_forest(seed=seed),
     }
-    fits = in_parallel([lambda e=e: e.fit(vectors) for e in estimators.values()])
+    inputs = {LOGISTIC: models.sized_for_iterations(vectors, n)}
+    fits = in_parallel([lambda name=name, e=e: e.fit(inputs.get(name, vectors)) for name, e in estimators.items()])
     return dict(zip(estimators, fits)), index, size, plan
 
 
