@@ -185,3 +185,19 @@ def test_empty_summary_is_zero_then_nulls(spark):
     row = reports.fraud_summary(empty).first()
     assert row["total_jobs"] == 0
     assert all(row[c] is None for c in row.asDict() if c != "total_jobs")
+
+
+def test_verdict_reason_names_first_two_flags(spark):
+    rows = [
+        _flags(job_id=1, has_salary=0, has_company_profile=0, has_requirements=0),
+        _flags(job_id=2, has_salary=0),
+        _flags(job_id=3),
+    ]
+    df = spark.createDataFrame(rows).withColumns(
+        {"probability": F.when(F.col("job_id") < 3, F.lit(0.9)).otherwise(F.lit(0.05)), "red_flag_count": rules.red_flag_count()}
+    )
+    got = {r["job_id"]: r["reason"] for r in scoring.with_verdict(df).collect()}
+    assert "3 of 6 red flags, including No salary disclosed, No company profile provided" in got[1]
+    assert got[1].startswith("90.0% fraud probability")
+    assert "the wording weighed most" in got[2]
+    assert got[3] == "5.0% fraud probability; 0 of 6 red flags"
