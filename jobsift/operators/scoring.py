@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from jobsift.functions.frames import bounded_broadcast
 from jobsift.functions.text import clean_text, has_text, joined_text, urgency_flag
 from jobsift.operators.rules import RED_FLAGS, red_flag_count
-from jobsift.operators.text_features import MAX_BROADCAST_VOCABULARY, posting_terms
+from jobsift.functions.text import bigrams, tokens
+from jobsift.operators.text_features import MAX_BROADCAST_VOCABULARY, posting_terms, with_text as postings_text
 
 # Production cut-off: a posting is flagged from this probability on.
 FLAG_THRESHOLD = 0.35
@@ -130,8 +131,39 @@ def with_scores(postings: DataFrame, model_terms: DataFrame) -> DataFrame:
 
 
 def score_postings(curated: DataFrame, model_terms: DataFrame) -> DataFrame:
-    """``job_id, probability, is_fraud, risk_level, red_flag_count`` for every posting."""
-    return with_scores(curated, model_terms).select("job_id", "probability", "is_fraud", "risk_level", "red_flag_count")
+    """``job_id, probability, is_fraud, risk_level, red_flag_count`` for every posting, in one pass.
+
+    The numeric part of the margin and the flag count ride along with each
+    posting's terms; terms outside the model fold into one empty term, so a
+    posting without model terms keeps its row. Both aggregations group by
+    ``job_id`` first and stay inside the partitioning from curation.
+    """
+    intercept, numerics = numeric_coefficients(model_terms)
+    terms = term_model(model_terms)
+    texted = postings_text(curated).select(
+        "job_id",
+        numeric_margin(intercept, numerics).alias("_base"),
+        red_flag_count().alias("red_flag_count"),
+        tokens(F.col("text")).alias("_toks"),
+    )
+    occurrences = texted.select(
+        "job_id", "_base", "red_flag_count", F.explode_outer(F.concat(F.col("_toks"), bigrams(F.col("_toks")))).alias("term")
+    )
+    matched = occurrences.join(terms, "term", "left").withColumn("term", F.when(F.col("idf").isNotNull(), F.col("term")))
+    counts = matched.groupBy("job_id", "_base", "red_flag_count", "term", "idf", "coefficient").agg(F.count(F.lit(1)).alias("_n"))
+    raw = (F.log(F.col("_n").cast("double")) + 1.0) * F.col("idf")
+    per = counts.groupBy("job_id", "_base", "red_flag_count").agg(
+        F.sum(F.col("coefficient") * raw).alias("_dot"), F.sum(raw * raw).alias("_sq")
+    )
+    margin = F.col("_base") + F.coalesce(F.col("_dot") / F.sqrt("_sq"), F.lit(0.0))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return per.select(
+        "job_id",
+        probability.alias("probability"),
+        (probability >= FLAG_THRESHOLD).alias("is_fraud"),
+        verdict(probability).alias("risk_level"),
+        "red_flag_count",
+    )
 
 
 def request_features(requests: DataFrame) -> DataFrame:
