@@ -32,6 +32,9 @@ NAIVE_BAYES = "Naive Bayes"
 RANDOM_FOREST = "Random Forest"
 DROPPED_ROWS_WARNING = 500
 VALIDATION_TOL = 1e-6
+# Folds fitted at the same time; each fits three models at once. More would let
+# small jobs (broadcasts, L-BFGS passes) queue behind forest levels for long.
+FOLD_PARALLELISM = 2
 
 
 def _work_dir(spark: SparkSession, name: str) -> str:
@@ -182,10 +185,10 @@ def _fit_three(spark: SparkSession, train_long: DataFrame, train_rows: DataFrame
     return dict(zip(estimators, fits)), index, size, plan
 
 
-def in_parallel(tasks: list) -> list:
+def in_parallel(tasks: list, max_workers: int | None = None) -> list:
     """Run independent Spark jobs from driver threads, so small jobs (an L-BFGS pass,
     a tree level) of one fit fill the cores another fit leaves idle."""
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), max_workers or len(tasks)))) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
 
@@ -230,7 +233,8 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, folds: int = 5,
         metrics = evaluation.classification_metrics(_scored(fitted, test))
         return [(r["model"], f, float(r["f1_score"])) for r in metrics.collect()]
 
-    results = [row for rows in in_parallel([lambda f=f: run_fold(f) for f in range(folds)]) for row in rows]
+    tasks = [lambda f=f: run_fold(f) for f in range(folds)]
+    results = [row for rows in in_parallel(tasks, FOLD_PARALLELISM) for row in rows]
     table = spark.createDataFrame(results, "model string, fold int, f1 double")
     stats = table.groupBy("model").agg(F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1"))
     return table.join(stats, "model").orderBy("model", "fold")
