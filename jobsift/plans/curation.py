@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import reports, rules
@@ -48,19 +48,17 @@ def curate_postings(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     Reads job_ads with its explicit schema, keeps the first row per job_id,
     derives flags and lengths, conforms strings, writes a new snapshot, checks
     that it holds one row per distinct job_id, then points the table at it. The
-    number of repeated job_id rows dropped is counted while writing (no extra
-    pass over the raw rows) and logged.
+    number of repeated job_id rows dropped is logged.
     """
     raw = Tables(spark, tables_dir).job_ads
-    seen = Observation("raw_rows")
-    observed = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
-    curated = curated_postings(observed)
+    curated = curated_postings(raw)
     table_dir = os.path.join(_warehouse(spark, warehouse_dir), CURATED_TABLE)
     path = write_snapshot(curated, table_dir)
     stored = spark.read.parquet(path)
     written = stored.count()
-    distinct_ids = raw.select("job_id").distinct().count()
-    raw_rows = seen.get["rows"]
+    # Both counts read only job_id (a pruned scan) and aggregate map-side.
+    counts = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("job_id").alias("ids")).first()
+    raw_rows, distinct_ids = counts["rows"], counts["ids"]
     if written != distinct_ids:
         raise RuntimeError(f"curated snapshot {path} holds {written} rows for {distinct_ids} distinct job_ids")
     dropped = raw_rows - written

@@ -121,8 +121,7 @@ def _split_vectors(spark: SparkSession, tables_dir: str, name: str, seed: int =
 def _fit_forest(spark: SparkSession, tables_dir: str, seed: int = 42):
     fs, train, test = _split_vectors(spark, tables_dir, "random_forest", seed)
     model = models.random_forest(seed=seed).fit(train)
-    model.write().save(_model_dir(spark, "random_forest"))
-    return fs, model, test
+    return fs, models.save_and_reload(model, _model_dir(spark, "random_forest")), test
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +181,8 @@ def _fit_three(spark: SparkSession, train_long: DataFrame, train_rows: DataFrame
     }
     inputs = {LOGISTIC: models.sized_for_iterations(vectors, n)}
     fits = in_parallel([lambda name=name, e=e: e.fit(inputs.get(name, vectors)) for name, e in estimators.items()])
-    return dict(zip(estimators, fits)), index, size, plan
+    saved = {m: models.save_and_reload(f, _model_dir(spark, f"{name}_{m.lower().replace(' ', '_')}")) for m, f in zip(estimators, fits)}
+    return saved, index, size, plan
 
 
 def in_parallel(tasks: list, max_workers: int | None = None) -> list:
@@ -274,6 +274,7 @@ def fit_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with_c
     fitted, index, size, _ = _fit_three(spark, text_features.feature_rows(train, vocab, numeric), train, vocab, numeric, "final", seed)
     for name, model in fitted.items():
         model.write().save(os.path.join(out_dir, name.lower().replace(" ", "_")))
+    fitted = {name: models.reload(model, os.path.join(out_dir, name.lower().replace(" ", "_"))) for name, model in fitted.items()}
     spark.createDataFrame([(i, f) for i, f in enumerate(numeric)], "position int, feature string").write.parquet(
         os.path.join(out_dir, "numeric_columns")
     )
