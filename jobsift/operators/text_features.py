@@ -8,8 +8,6 @@ vocabulary is a bounded table (its size is a parameter) and is broadcast.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,8 +109,3 @@ def feature_rows(training: DataFrame, vocabulary: DataFrame, features=NUMERIC_FE
     text = text.join(labels, "job_id")
     nums = numeric_feature_rows(training, features, keep=("fraudulent",))
     return text.unionByName(nums)
-
-
-def idf_value(n: int, df: int) -> float:
-    """Smoothed IDF of a term found in ``df`` of ``n`` rows."""
-    return math.log((1 + n) / (1 + df)) + 1
