@@ -217,8 +217,24 @@ def risk_category_counts(curated: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- top-k lists
 
-def top_fraud_titles(curated: DataFrame, k: int = 15, min_rows: int = 5) -> DataFrame:
-    out = rate_report(curated, label("title", "Unknown Title"), "job_title", min_rows)
+def top_fraud_titles(curated: DataFrame, k: int = 15, min_rows: int = 5, collation: str | None = None) -> DataFrame:
+    """Titles with the most fraudulent postings among titles used ``min_rows`` times or more.
+
+    Grouping is exact by default. With a collation such as ``UNICODE_CI_AI_RTRIM``,
+    titles differing only in case, accents or trailing spaces form one group,
+    labelled with its smallest title in binary order.
+    """
+    key = label("title", "Unknown Title")
+    if collation:
+        grouped = curated.groupBy(F.collate(key, collation).alias("_k")).agg(
+            F.min(key.cast("string collate UTF8_BINARY")).alias("job_title"),
+            F.count(F.lit(1)).alias("total_jobs"),
+            _fraud().alias("fraud_jobs"),
+        )
+        out = grouped.where(F.col("total_jobs") >= min_rows).drop("_k")
+        out = out.withColumn("fraud_rate_pct", ratio_half_up("fraud_jobs", "total_jobs", 2))
+    else:
+        out = rate_report(curated, key, "job_title", min_rows)
     out = out.select("job_title", "total_jobs", F.col("fraud_jobs").cast("long").alias("fraud_jobs"), "fraud_rate_pct")
     order = [F.col("fraud_jobs").desc(), F.col("fraud_rate_pct").desc(), F.col("total_jobs").desc(), F.col("job_title").asc()]
     return top_ranked(out, order, k)

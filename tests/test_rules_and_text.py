@@ -201,3 +201,12 @@ def test_verdict_reason_names_first_two_flags(spark):
     assert got[1].startswith("90.0% fraud probability")
     assert "the wording weighed most" in got[2]
     assert got[3] == "5.0% fraud probability; 0 of 6 red flags"
+
+
+def test_title_groups_binary_or_collated(spark):
+    titles = ["Clerk"] * 3 + ["CLERK"] * 2 + ["Cook"] * 5
+    df = spark.createDataFrame([(t, 1 if i % 2 else 0) for i, t in enumerate(titles)], "title string, fraudulent int")
+    binary = {r["job_title"]: r["total_jobs"] for r in reports.top_fraud_titles(df).collect()}
+    assert binary == {"Cook": 5}
+    collated = {r["job_title"]: r["total_jobs"] for r in reports.top_fraud_titles(df, collation="UNICODE_CI_AI_RTRIM").collect()}
+    assert collated == {"CLERK": 5, "Cook": 5}
