@@ -220,8 +220,19 @@ def length_histogram_filtered(enriched: DataFrame, nbins: int = 60, limit: int =
     return _full_grid(stats, counts, nbins, ["mean_desc_length"])
 
 
-def word_frequencies(enriched: DataFrame, k: int = 150, stop_words=STOP_WORDS) -> DataFrame:
-    """Top-k words per label over the cleaned combined text, common words left out."""
+def word_frequencies(
+    enriched: DataFrame, k: int = 150, stop_words=STOP_WORDS, sample: int | None = None, seed: int = 42
+) -> DataFrame:
+    """Top-k words per label over the cleaned combined text, common words left out.
+
+    With ``sample``, only that many postings per label are read, chosen by a
+    seeded hash of ``job_id`` (a per-label top-n, so the choice does not depend on
+    partitioning); by default every posting counts.
+    """
+    if sample is not None:
+        enriched = top_per_group(
+            enriched.withColumn("_h", F.xxhash64(F.lit(seed), F.col("job_id"))), ["fraudulent"], [F.col("_h"), F.col("job_id")], sample, "_pick"
+        ).drop("_h", "_pick")
     words = enriched.select("fraudulent", F.explode(F.split(combined_text(), " ")).alias("word"))
     words = words.where((F.length("word") >= 2) & ~F.col("word").isin(*stop_words))
     counts = words.groupBy("fraudulent", "word").agg(F.count(F.lit(1)).alias("occurrences"))
