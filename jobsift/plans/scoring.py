@@ -12,7 +12,7 @@ from jobsift.functions.numeric import ratio_half_up
 from jobsift.operators import evaluation, explain, reports, rules, scoring, text_features
 from jobsift.sources.postings import load_curated
 from jobsift.sources.tables import Tables
-from jobsift.sources.writers import append_run, shared_dir
+from jobsift.sources.writers import append_run, shared_dir, write_snapshot
 
 
 def _model_numeric_features(model_terms: DataFrame) -> list[str]:
@@ -63,6 +63,14 @@ def top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explain.top_terms(Tables(spark, tables_dir).model_terms)
 
 
+def export_top_fraud_features(spark: SparkSession, tables_dir: str, folder: str | None = None, k: int = 50) -> DataFrame:
+    """Write the model's top fraud terms as a CSV snapshot with a header; return the rows written."""
+    top = explain.top_fraud_features(Tables(spark, tables_dir).model_terms, k)
+    target = folder or os.path.join(shared_dir(spark), "exports", "top_fraud_features")
+    path = write_snapshot(top.coalesce(1), target, fmt="csv", header="true")
+    return spark.read.schema(top.schema).option("header", "true").csv(path)
+
+
 def linear_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explain.linear_attributions(load_curated(spark, tables_dir), Tables(spark, tables_dir).model_terms)
 

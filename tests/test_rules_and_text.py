@@ -221,3 +221,11 @@ def test_word_sample_reads_n_postings_per_label(spark):
     assert top[(0, "alpha")] == 5 and top[(1, "beta")] == 5
     full = {(r["fraudulent"], r["word"]): r["occurrences"] for r in profiling.word_frequencies(df).collect()}
     assert full[(0, "alpha")] == 20
+
+
+def test_top_fraud_features_export(spark):
+    from jobsift.plans import scoring as scoring_jobs
+
+    rows = scoring_jobs.export_top_fraud_features(spark, data_dir("sf0.001"), k=50).collect()
+    coefs = [r["coefficient"] for r in rows]
+    assert len(rows) == 50 and coefs == sorted(coefs, reverse=True)
