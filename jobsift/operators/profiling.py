@@ -154,16 +154,21 @@ def completeness_crosstab(enriched: DataFrame) -> DataFrame:
     )
 
 
-def employment_breakdown(enriched: DataFrame, min_rows: int = 50) -> DataFrame:
-    """Rate per raw employment type with more than ``min_rows`` rows, lowest rate first."""
+def employment_breakdown(enriched: DataFrame, min_rows: int | None = 50, title_case: bool = False) -> DataFrame:
+    """Rate per raw employment type with more than ``min_rows`` rows (None: no minimum), lowest rate first.
+
+    ``title_case`` capitalises each word of the label for display (``initcap``).
+    """
     out = (
         enriched.where(F.col("employment_type").isNotNull())
         .groupBy("employment_type")
         .agg(F.count(F.lit(1)).alias("total_jobs"), F.avg(F.col("fraudulent").cast("double")).alias("_mean"))
-        .where(F.col("total_jobs") > min_rows)
     )
+    if min_rows is not None:
+        out = out.where(F.col("total_jobs") > min_rows)
+    label = F.initcap("employment_type") if title_case else F.col("employment_type")
     return out.select(
-        "employment_type", "total_jobs", round_half_even(F.col("_mean") * 100.0, 2).alias("fraud_rate_pct")
+        label.alias("employment_type"), "total_jobs", round_half_even(F.col("_mean") * 100.0, 2).alias("fraud_rate_pct")
     ).orderBy("fraud_rate_pct", "employment_type")
 
 

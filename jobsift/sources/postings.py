@@ -25,13 +25,19 @@ def _built_from(spark: SparkSession, table: str) -> str | None:
     return rows[0]["value"] if rows else None
 
 
-def scan_postings(spark: SparkSession, tables_dir: str, curated_table: str | None = None) -> DataFrame:
-    """Curated postings: the stored table when it was built from ``tables_dir`` and has rows, else derived from job_ads."""
+def scan_postings(spark: SparkSession, tables_dir: str, curated_table: str | None = None, limit: int | None = None) -> DataFrame:
+    """Curated postings: the stored table when it was built from ``tables_dir`` and has rows, else derived from job_ads.
+
+    ``limit`` keeps only that many rows (a preview).
+    """
+    out = None
     if curated_table and spark.catalog.tableExists(curated_table) and _built_from(spark, curated_table) == tables_dir:
         stored = spark.table(curated_table)
         if not stored.isEmpty():
-            return stored
-    return curated_postings(Tables(spark, tables_dir).job_ads)
+            out = stored
+    if out is None:
+        out = curated_postings(Tables(spark, tables_dir).job_ads)
+    return out.limit(limit) if limit is not None else out
 
 
 def load_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
