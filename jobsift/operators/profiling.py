@@ -257,6 +257,30 @@ def label_correlation(enriched: DataFrame, features=NUMERIC_FEATURES) -> DataFra
     return wide.select(F.explode(arr).alias("r")).select("r.*").orderBy(F.col("correlation").asc_nulls_last(), "feature")
 
 
+def correlation_matrix(enriched: DataFrame, features=NUMERIC_FEATURES + ("fraudulent",)) -> DataFrame:
+    """Pearson correlation of every pair of model numerics and the label, in long form.
+
+    One global aggregate of pairwise sample covariances and deviations; NULL
+    where either column is constant.
+    """
+    cols = [F.col(f).cast("double") for f in features]
+    aggs = [F.stddev_samp(c).alias(f"_sd{i}") for i, c in enumerate(cols)]
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            aggs.append(F.covar_samp(cols[i], cols[j]).alias(f"_cv{i}_{j}"))
+    wide = enriched.agg(*aggs)
+    cells = []
+    for i, a in enumerate(features):
+        for j, b in enumerate(features):
+            if i == j:
+                value = F.when(F.col(f"_sd{i}") > 0, F.lit(1.0))
+            else:
+                lo, hi = min(i, j), max(i, j)
+                value = F.try_divide(F.col(f"_cv{lo}_{hi}"), F.col(f"_sd{i}") * F.col(f"_sd{j}"))
+            cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), value.alias("correlation")))
+    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+
+
 def class_profile(enriched: DataFrame) -> DataFrame:
     per = enriched.groupBy("fraudulent").agg(
         F.count(F.lit(1)).alias("jobs"),

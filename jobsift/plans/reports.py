@@ -173,6 +173,10 @@ def label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.label_correlation(load_enriched(spark, tables_dir))
 
 
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.correlation_matrix(load_enriched(spark, tables_dir))
+
+
 def class_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.class_profile(load_enriched(spark, tables_dir))
 

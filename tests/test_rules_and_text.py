@@ -229,3 +229,22 @@ def test_top_fraud_features_export(spark):
     rows = scoring_jobs.export_top_fraud_features(spark, data_dir("sf0.001"), k=50).collect()
     coefs = [r["coefficient"] for r in rows]
     assert len(rows) == 50 and coefs == sorted(coefs, reverse=True)
+
+
+def test_correlation_matrix_matches_numpy(spark):
+    import numpy as np
+
+    from jobsift.operators import profiling
+    from jobsift.sources.postings import load_enriched
+
+    enriched = load_enriched(spark, data_dir("sf0.001"))
+    feats = list(curate.NUMERIC_FEATURES) + ["fraudulent"]
+    got = {(r["feature_a"], r["feature_b"]): r["correlation"] for r in profiling.correlation_matrix(enriched).collect()}
+    x = np.array([[float(r[f]) for f in feats] for r in enriched.select(*feats).collect()])
+    expected = np.corrcoef(x, rowvar=False)
+    for i, a in enumerate(feats):
+        for j, b in enumerate(feats):
+            if np.isfinite(expected[i, j]):
+                assert abs(got[(a, b)] - expected[i, j]) < 1e-9
+            else:
+                assert got[(a, b)] is None
