@@ -10,7 +10,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -58,3 +58,8 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays([part.column(0).cast(arrow.field(0).type), *arrays], schema=arrow)
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, fields)
+
+
+def text_key(id_col: str, text_col: str) -> Column:
+    """Key of a document: its id and a hash of its text, so that rows that repeat an id with another text stay apart."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
