@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobsift.functions.numeric import ratio_half_up
 from jobsift.operators import rules, scoring
 from jobsift.operators.curate import conform, derive_features, first_per_key
 from jobsift.sources.tables import CHECK_REQUESTS_SCHEMA, JOB_ADS_SCHEMA, Tables
@@ -114,8 +115,23 @@ def score_postings_stream_job(
 REQUEST_SCORE_COLUMNS = ("request_id", "submitted_at", "probability", "is_fraud", "risk_level", "red_flag_count")
 
 
-def requests_handler(model_terms: DataFrame, out_dir: str, quarantine_dir: str):
-    """foreachBatch handler: distinct new requests, invalid ones quarantined, valid ones scored."""
+def utc_date(ts) -> "F.Column":
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def daily_tallies(scored: DataFrame) -> DataFrame:
+    """Requests, flagged requests and summed probability per submission date and verdict; tallies of batches add up."""
+    return scored.groupBy(utc_date(F.col("submitted_at")).alias("submit_date"), "risk_level").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("is_fraud").alias("flagged"), F.sum("probability").alias("probability")
+    )
+
+
+def requests_handler(model_terms: DataFrame, out_dir: str, quarantine_dir: str, daily_dir: str | None = None):
+    """foreachBatch handler: distinct new requests, invalid ones quarantined, valid ones scored.
+
+    With ``daily_dir``, each batch also leaves its daily tallies there.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -132,6 +148,9 @@ def requests_handler(model_terms: DataFrame, out_dir: str, quarantine_dir: str):
         valid = scoring.request_features(checked.where(F.col("is_valid")))
         scored = scoring.with_scores(valid, model_terms)
         write_batch(scored.select(*REQUEST_SCORE_COLUMNS), out_dir, batch_id)
+        if daily_dir:
+            written = spark.read.parquet(os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}"))
+            write_batch(daily_tallies(written), daily_dir, batch_id)
 
     return handle
 
@@ -144,63 +163,30 @@ def score_requests_stream_job(
     quarantine_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
+    daily_dir: str | None = None,
 ) -> DataFrame:
     stream = read_stream(spark, requests_path, CHECK_REQUESTS_SCHEMA, files_per_batch)
-    run_available(stream, requests_handler(model_terms, out_dir, quarantine_dir), checkpoint_dir, "score_requests_stream")
+    run_available(stream, requests_handler(model_terms, out_dir, quarantine_dir, daily_dir), checkpoint_dir, "score_requests_stream")
     return spark.read.parquet(out_dir).select(*REQUEST_SCORE_COLUMNS)
 
 
-# ---------------------------------------------------------------- daily verdict counts
-
-VERDICT_COUNT_COLUMNS = ("submit_date", "risk_level", "requests")
-LATE_ARRIVAL = "3 days"
-
-
-def utc_date(ts) -> "F.Column":
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
-def verdict_counts_stream_job(
-    spark: SparkSession, scored_dir: str, counts_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Daily counts of verdicts by submission date over the stream of scored requests.
-
-    A streaming aggregation with a three-day watermark on ``submitted_at``: late
-    rows still count toward their own date, and state for a date is dropped once
-    no row can arrive for it. Each batch's updated counts are written by batch id;
-    the current count of a (date, verdict) is the one from its latest batch.
-    """
-    schema = spark.read.parquet(scored_dir).schema
-    scored = read_stream(spark, scored_dir, schema, files_per_batch)
-    counts = (
-        scored.withWatermark("submitted_at", LATE_ARRIVAL)
-        .groupBy(F.window("submitted_at", "1 day").alias("day"), "risk_level")
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select(utc_date(F.col("day.start")).alias("submit_date"), "risk_level", "requests")
-    )
+# ---------------------------------------------------------------- daily reports
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, counts_dir, batch_id)
+def verdict_counts(tallies: DataFrame) -> DataFrame:
+    """Requests per submission date and verdict, over the tallies of all batches."""
+    return tallies.groupBy("submit_date", "risk_level").agg(F.sum("requests").alias("requests")).orderBy("submit_date", "risk_level")
 
-    query = (
-        counts.writeStream.queryName("verdict_counts_stream")
-        .outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return latest_counts(spark.read.parquet(counts_dir))
 
-
-def latest_counts(updates: DataFrame) -> DataFrame:
-    """Current count per (date, verdict): the value written by the latest batch."""
-    latest = updates.groupBy("submit_date", "risk_level").agg(
-        F.max_by("requests", BATCH_COLUMN).alias("requests")
-    )
-    return latest.select(*VERDICT_COUNT_COLUMNS).orderBy("submit_date", "risk_level")
+def drift(tallies: DataFrame) -> DataFrame:
+    """Mean probability and flag rate per submission date, over the tallies of all batches."""
+    days = tallies.groupBy("submit_date").agg(*[F.sum(name).alias(name) for name in ("requests", "probability", "flagged")])
+    return days.select(
+        "submit_date",
+        "requests",
+        (F.col("probability") / F.col("requests")).alias("mean_probability"),
+        "flagged",
+        ratio_half_up("flagged", "requests", 2).alias("flag_rate_pct"),
+    ).orderBy("submit_date")
 
 
 # ---------------------------------------------------------------- entry points over a tables folder
@@ -223,9 +209,20 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_requests_stream_job(spark, t.path("check_requests"), t.model_terms, out, out + "_quarantine", ckpt)
 
 
-def verdict_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stream_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out, ckpt = _stream_dirs(spark, "score_requests")
-    score_requests_stream_job(spark, t.path("check_requests"), t.model_terms, out, out + "_quarantine", ckpt)
-    counts, counts_ckpt = _stream_dirs(spark, "verdict_counts")
-    return verdict_counts_stream_job(spark, out, counts, counts_ckpt)
+    score_requests_stream_job(
+        spark, t.path("check_requests"), t.model_terms, out, out + "_quarantine", ckpt, daily_dir=out + "_daily"
+    )
+    return spark.read.parquet(out + "_daily")
+
+
+def verdict_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of verdicts over the request stream, late arrivals included."""
+    return verdict_counts(_stream_tallies(spark, tables_dir))
+
+
+def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean probability and flag rate over the request stream."""
+    return drift(_stream_tallies(spark, tables_dir))
