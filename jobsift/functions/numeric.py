@@ -46,3 +46,8 @@ def round_half_even(c, places: int) -> Column:
 def pct(numerator, denominator) -> Column:
     """Unrounded percentage as a double; NULL when the denominator is 0."""
     return F.try_divide(_col(numerator).cast("double") * F.lit(100.0), _col(denominator).cast("double"))
+
+
+def whole_number(name: str) -> Column:
+    """A whole number, exact over the whole bigint range; text such as '3.0' is read through a double."""
+    return F.coalesce(F.col(name).try_cast("long"), F.col(name).try_cast("double").try_cast("long"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.functions.numeric import whole_number
 from jobsift.functions.text import URGENCY_PHRASES, has_text, strip_ws, urgency_flag
 
 # Curated string columns with their maximum length in characters; NULL becomes ''.
@@ -174,7 +175,7 @@ def conform_schema(df: DataFrame) -> DataFrame:
         for c, n in CONFORMED_STRINGS
     ]
     texts = [(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in TEXT_FIELDS]
-    job_id = F.coalesce(F.col("job_id").try_cast("double").try_cast("long"), F.lit(0).cast("long")) if "job_id" in present else F.lit(0).cast("long")
+    job_id = F.coalesce(whole_number("job_id"), F.lit(0).cast("long")) if "job_id" in present else F.lit(0).cast("long")
     return df.select(
         job_id.alias("job_id"),
         *strings,

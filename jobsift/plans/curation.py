@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators import reports, rules
+from jobsift.operators import rules
 from jobsift.operators.curate import CURATED_COLUMNS, curated_postings
-from jobsift.sources.postings import CURATED_TABLE, SOURCE_PROPERTY, scan_postings
+from jobsift.plans.view_definitions import REPORT_VIEWS
+from jobsift.sources.postings import CURATED_TABLE, SOURCE_PROPERTY, is_current, scan_postings, source_files
 from jobsift.sources.tables import Tables
 from jobsift.sources.writers import append_run, latest_snapshot, shared_dir, write_snapshot
 
@@ -31,7 +33,7 @@ def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> str:
 def point_table(spark: SparkSession, name: str, path: str, source: str, fmt: str = "parquet") -> None:
     """Create the external table ``name`` at ``path``, or repoint it there (no data is removed).
 
-    The folder of tables it was built from is recorded as a table property, so
+    The files it was built from are recorded as a table property, so
     readers only use it for that same input.
     """
     if spark.catalog.tableExists(name):
@@ -50,6 +52,7 @@ def curate_postings(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     that it holds one row per distinct job_id, then points the table at it. The
     number of repeated job_id rows dropped is logged.
     """
+    files = source_files(spark, Tables(spark, tables_dir).path("job_ads"))
     raw = Tables(spark, tables_dir).job_ads
     curated = curated_postings(raw)
     table_dir = os.path.join(_warehouse(spark, warehouse_dir), CURATED_TABLE)
@@ -63,7 +66,7 @@ def curate_postings(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
         raise RuntimeError(f"curated snapshot {path} holds {written} rows for {distinct_ids} distinct job_ids")
     dropped = raw_rows - written
     log.warning("curate_postings: %d raw rows, %d repeated job_id rows dropped, %d written to %s", raw_rows, dropped, written, path)
-    point_table(spark, CURATED_TABLE, path, tables_dir)
+    point_table(spark, CURATED_TABLE, path, files)
     return stored.select(*CURATED_COLUMNS)
 
 
@@ -113,44 +116,19 @@ def read_postings_export(spark: SparkSession, folder: str, schema) -> DataFrame
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path) if path else None
 
 
-REPORT_VIEWS = (
-    "vw_fraud_summary",
-    "vw_high_risk_jobs",
-    "vw_industry_risk",
-    "vw_country_fraud_analysis",
-    "vw_employment_type_fraud_analysis",
-    "vw_salary_fraud_analysis",
-)
+def publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create or replace the six report views in the catalog; return ``view_name, row_count`` as they then read.
 
-
-def publish_views(curated: DataFrame) -> None:
-    """Create or replace the six report views over ``curated`` in the session catalog."""
-    bodies = {
-        "vw_fraud_summary": reports.fraud_summary(curated),
-        "vw_high_risk_jobs": rules.risk_tiers(curated),
-        "vw_industry_risk": reports.industry_risk(curated),
-        "vw_country_fraud_analysis": reports.rate_by_country(curated),
-        "vw_employment_type_fraud_analysis": reports.rate_by_employment_type(curated),
-        "vw_salary_fraud_analysis": reports.rate_by_salary(curated).drop("real_jobs"),
-    }
-    for name, df in bodies.items():
-        df.createOrReplaceTempView(name)
-
-
-def publish_report_views(spark: SparkSession, tables_dir: str, curated_table: str | None = CURATED_TABLE) -> DataFrame:
-    """Publish the views and return ``view_name, row_count`` as they read after publishing.
-
-    Views take bound parameters like any SQL, e.g.
+    The views select from the stored curated table, which is curated first if it is missing or out of date, so they
+    serve every session of the catalog and follow the table. They take bound parameters like any SQL, e.g.
     ``spark.sql("SELECT * FROM vw_industry_risk WHERE total_jobs >= :n", args={"n": 50})``.
     """
-    publish_views(scan_postings(spark, tables_dir, curated_table))
-    counts = [
-        spark.sql(f"SELECT :name AS view_name, count(*) AS row_count FROM {v}", args={"name": v}) for v in REPORT_VIEWS
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    if not is_current(spark, tables_dir, CURATED_TABLE):
+        curate_postings(spark, tables_dir)
+    for name, body in REPORT_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body.format(postings=CURATED_TABLE)}")
+    counts = [spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count")) for name in REPORT_VIEWS]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def validate_requests(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:

@@ -117,7 +117,7 @@ def high_risk_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- resolved countries
 
-def enrich_dashboard_postings(spark: SparkSession, tables_dir: str, curated_table: str | None = None) -> DataFrame:
+def enrich_dashboard_postings(spark: SparkSession, tables_dir: str, curated_table: str | None = CURATED_TABLE) -> DataFrame:
     """Resolved country per posting, from the stored curated table when it has rows."""
     curated = scan_postings(spark, tables_dir, curated_table)
     return geo.enrich_dashboard_postings(curated, Tables(spark, tables_dir).geo_codes)

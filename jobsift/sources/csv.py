@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobsift.functions.numeric import whole_number
 from jobsift.sources.tables import JOB_ADS_SCHEMA
 
 # Cell values read as missing, as spreadsheet and dataframe tools write them.
@@ -54,7 +55,7 @@ def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
         elif isinstance(field.dataType, T.StringType):
             cols.append(F.col(field.name))
         elif isinstance(field.dataType, T.LongType):
-            cols.append(F.col(field.name).try_cast("double").try_cast("long").alias(field.name))
+            cols.append(whole_number(field.name).alias(field.name))
         else:
             cols.append(lenient_int(field.name).alias(field.name))
     return raw.select(*cols, F.monotonically_increasing_id().alias("line_no"))

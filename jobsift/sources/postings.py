@@ -9,35 +9,37 @@ job_ads in the same plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsift.operators.curate import curated_postings, enriched_postings, first_per_key
 from jobsift.sources.tables import Tables
 
 
-# Catalog name of the stored curated table, and the table property naming the
-# folder of raw tables it was built from.
+# Catalog name of the stored curated table, and the table property that says which files it was built from.
 CURATED_TABLE = "job_postings"
 SOURCE_PROPERTY = "jobsift.source"
 
 
-def _built_from(spark: SparkSession, table: str) -> str | None:
+def source_files(spark: SparkSession, path: str) -> str:
+    """Names a table's files with their sizes and times, so that any change of the input shows."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(F.count("path").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("code")).first()
+    return f"{path} {row['n']} {row['code']}"
+
+
+def is_current(spark: SparkSession, tables_dir: str, table: str) -> bool:
+    """Whether the stored ``table`` was curated from the files that job_ads now has."""
+    if not spark.catalog.tableExists(table):
+        return False
     rows = spark.sql(f"SHOW TBLPROPERTIES {table}").where(f"key = '{SOURCE_PROPERTY}'").collect()
-    return rows[0]["value"] if rows else None
-
-
-def scan_postings(spark: SparkSession, tables_dir: str, curated_table: str | None = None, limit: int | None = None) -> DataFrame:
-    """Curated postings: the stored table when it was built from ``tables_dir`` and has rows, else derived from job_ads.
-
-    ``limit`` keeps only that many rows (a preview).
-    """
-    out = None
-    if curated_table and spark.catalog.tableExists(curated_table) and _built_from(spark, curated_table) == tables_dir:
-        stored = spark.table(curated_table)
-        if not stored.isEmpty():
-            out = stored
-    if out is None:
-        out = curated_postings(Tables(spark, tables_dir).job_ads)
-    return out.limit(limit) if limit is not None else out
+    return bool(rows) and rows[0]["value"] == source_files(spark, Tables(spark, tables_dir).path("job_ads"))
+
+
+def scan_postings(spark: SparkSession, tables_dir: str, curated_table: str | None = None) -> DataFrame:
+    """Curated postings: the stored table while job_ads is as it was then, else derived from job_ads."""
+    if curated_table and is_current(spark, tables_dir, curated_table):
+        return spark.table(curated_table)
+    return curated_postings(Tables(spark, tables_dir).job_ads)
 
 
 def load_curated(spark: SparkSession, tables_dir: str) -> DataFrame:

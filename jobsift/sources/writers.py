@@ -10,6 +10,7 @@ same job leaves exactly one current version.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import time
 import uuid
@@ -33,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     value = sc.getConf().get(SHARED_DIR_CONF, None) or spark.conf.get(SHARED_DIR_CONF, None)
     if value:
         return value
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master):
         raise RuntimeError(f"{SHARED_DIR_CONF} is not set; point it at a folder every executor can reach")
     key = sc.applicationId
     if key not in _LOCAL_FALLBACK:

@@ -8,8 +8,10 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from jobsift.operators import reports as report_operators
 from jobsift.operators import rules, scoring
 from jobsift.plans import curation, reports
+from jobsift.plans.view_definitions import REPORT_VIEWS
 from jobsift.sources.postings import load_curated
 from jobsift.sources.tables import Tables
 from jobsift.streaming import scoring as streams
@@ -45,11 +47,36 @@ def test_csv_export_round_trip(spark):
     assert latest.count() == expected.count()
 
 
-def test_views_take_parameters(spark):
-    counts = {r["view_name"]: r["row_count"] for r in curation.publish_report_views(spark, data_dir("sf0.01"), None).collect()}
-    assert set(counts) == set(curation.REPORT_VIEWS) and counts["vw_fraud_summary"] == 1
-    big = spark.sql("SELECT count(*) FROM vw_industry_risk WHERE total_jobs >= :n", args={"n": 10**9}).first()[0]
-    assert big == 0
+def test_views_serve_other_sessions_and_equal_their_reports(spark):
+    folder = data_dir("sf0.01")
+    counts = {r["view_name"]: r["row_count"] for r in curation.publish_report_views(spark, folder).collect()}
+    assert set(counts) == set(REPORT_VIEWS) and counts["vw_fraud_summary"] == 1
+    other = spark.newSession()
+    assert other.sql("SELECT count(*) FROM vw_industry_risk WHERE total_jobs >= :n", args={"n": 10**9}).first()[0] == 0
+    curated = load_curated(spark, folder)
+    expected = {
+        "vw_fraud_summary": report_operators.fraud_summary(curated),
+        "vw_high_risk_jobs": rules.risk_tiers(curated),
+        "vw_industry_risk": report_operators.industry_risk(curated),
+        "vw_country_fraud_analysis": report_operators.rate_by_country(curated),
+        "vw_employment_type_fraud_analysis": report_operators.rate_by_employment_type(curated),
+        "vw_salary_fraud_analysis": report_operators.rate_by_salary(curated).drop("real_jobs"),
+    }
+    for name, report in expected.items():
+        assert other.table(name).columns == report.columns
+        assert sorted(map(repr, other.table(name).collect())) == sorted(map(repr, report.collect())), name
+
+
+def test_reports_follow_replaced_input(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    rows = pq.read_table(os.path.join(data_dir("sf0.001"), "job_ads.parquet"))
+    pq.write_table(rows, os.path.join(folder, "job_ads.parquet"))
+    curation.curate_postings(spark, folder)
+    before = reports.fraud_overview(spark, folder).first()["total_jobs"]
+    pq.write_table(rows.slice(0, 40), os.path.join(folder, "job_ads.parquet"))
+    spark.catalog.refreshByPath(folder)
+    after = reports.fraud_overview(spark, folder).first()["total_jobs"]
+    assert after == len(set(rows.slice(0, 40)["job_id"].to_pylist())) < before
 
 
 def test_invalid_requests_are_quarantined(spark):
@@ -101,13 +128,15 @@ def test_request_stream_and_daily_counts_after_restart(spark):
     os.makedirs(source)
     parts = _split_table(os.path.join(folder, "check_requests.parquet"), staged, 4, "received_at")
     out, quarantine, ckpt = (os.path.join(work, n) for n in ("out", "quarantine", "ckpt"))
-    counts_out, counts_ckpt = os.path.join(work, "counts"), os.path.join(work, "counts_ckpt")
+    daily = os.path.join(work, "daily")
     model_terms = Tables(spark, folder).model_terms
     for i, p in enumerate(parts):
         os.rename(p, os.path.join(source, os.path.basename(p)))
-        scored = streams.score_requests_stream_job(spark, source, model_terms, out, quarantine, ckpt, files_per_batch=1)
-        if i in (1, 3):
-            counts = streams.verdict_counts_stream_job(spark, out, counts_out, counts_ckpt, files_per_batch=1)
+        if i in (1, 3):  # two files, and so two batches, a run
+            scored = streams.score_requests_stream_job(
+                spark, source, model_terms, out, quarantine, ckpt, files_per_batch=1, daily_dir=daily
+            )
+    counts = streams.verdict_counts(spark.read.parquet(daily))
     requests = rules.distinct_requests(Tables(spark, folder).check_requests)
     valid = rules.validate_requests(requests).where("is_valid")
     assert scored.count() == scored.select("request_id").distinct().count() == valid.count()
