@@ -6,17 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however large
-    the table turns out to be.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def top_ranked(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """First ``k`` rows by ``order`` with a 1-based position column in front.
 

@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.frames import bounded_broadcast
 from jobsift.functions.text import strip_ws
 
 # geo_codes is a fixed lookup table (about a hundred codes); anything far
-# larger is joined with a shuffle instead of a broadcast.
-MAX_GEO_CODES = 100_000
 
 
 def code_lookup(geo_codes: DataFrame) -> DataFrame:
@@ -34,7 +31,7 @@ def resolve_country(postings: DataFrame, geo_codes: DataFrame, location: str = "
     States'; a first part of exactly two letters is returned as it is; else
     'Unknown'. A code of both kinds resolves as a country.
     """
-    lookup = bounded_broadcast(code_lookup(geo_codes), MAX_GEO_CODES)
+    lookup = code_lookup(geo_codes)
     loc = F.coalesce(F.col(location), F.lit(""))
     parts = F.split(loc, ",")
     first = F.upper(strip_ws(F.element_at(parts, 1)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.functions.frames import bounded_broadcast, top_per_group
+from jobsift.functions.frames import top_per_group
 from jobsift.functions.numeric import pct, round_half_even
 from jobsift.functions.text import combined_text
 from jobsift.operators.curate import NUMERIC_FEATURES, RAW_COLUMNS
@@ -43,8 +43,6 @@ STOP_WORDS = (
 )
 
 # A label column has a handful of values; their per-label statistics are joined
-# back to the rows by broadcast.
-MAX_LABELS = 1000
 
 
 def class_distribution(enriched: DataFrame) -> DataFrame:
@@ -204,7 +202,7 @@ def length_histogram_clipped(enriched: DataFrame, nbins: int = 40, clip: int = 5
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / nbins)
-    binned = rows.join(bounded_broadcast(stats, MAX_LABELS), "fraudulent")
+    binned = rows.join(stats, "fraudulent")
     counts = binned.groupBy("fraudulent", _assign_bin(F.col("v"), F.col("_lo"), F.col("_w"), nbins).alias("bin")).agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -225,19 +223,8 @@ def length_histogram_filtered(enriched: DataFrame, nbins: int = 60, limit: int =
     return _full_grid(stats, counts, nbins, ["mean_desc_length"])
 
 
-def word_frequencies(
-    enriched: DataFrame, k: int = 150, stop_words=STOP_WORDS, sample: int | None = None, seed: int = 42
-) -> DataFrame:
-    """Top-k words per label over the cleaned combined text, common words left out.
-
-    With ``sample``, only that many postings per label are read, chosen by a
-    seeded hash of ``job_id`` (a per-label top-n, so the choice does not depend on
-    partitioning); by default every posting counts.
-    """
-    if sample is not None:
-        enriched = top_per_group(
-            enriched.withColumn("_h", F.xxhash64(F.lit(seed), F.col("job_id"))), ["fraudulent"], [F.col("_h"), F.col("job_id")], sample, "_pick"
-        ).drop("_h", "_pick")
+def word_frequencies(enriched: DataFrame, k: int = 150, stop_words=STOP_WORDS) -> DataFrame:
+    """Top-k words per label over the cleaned combined text of every posting, common words left out."""
     words = enriched.select("fraudulent", F.explode(F.split(combined_text(), " ")).alias("word"))
     words = words.where((F.length("word") >= 2) & ~F.col("word").isin(*stop_words))
     counts = words.groupBy("fraudulent", "word").agg(F.count(F.lit(1)).alias("occurrences"))
@@ -326,7 +313,7 @@ def completeness_quartiles(enriched: DataFrame) -> DataFrame:
             "_hi_fence": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
         }
     )
-    joined = enriched.select("fraudulent", v.alias("v")).join(bounded_broadcast(stats, MAX_LABELS), "fraudulent")
+    joined = enriched.select("fraudulent", v.alias("v")).join(stats, "fraudulent")
     whiskers = joined.groupBy("fraudulent").agg(
         F.min(F.when(F.col("v") >= F.col("_lo_fence"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("_hi_fence"), F.col("v"))).alias("upper_whisker"),

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.frames import bounded_broadcast
 from jobsift.functions.text import clean_text, has_text, joined_text, urgency_flag
+from jobsift.operators.curate import NUMERIC_FEATURES
 from jobsift.operators.rules import RED_FLAGS, red_flag_count
 from jobsift.functions.text import bigrams, tokens
-from jobsift.operators.text_features import MAX_BROADCAST_VOCABULARY, posting_terms, with_text as postings_text
+from jobsift.operators.text_features import posting_terms, with_text as postings_text
 
 # Production cut-off: a posting is flagged from this probability on.
 FLAG_THRESHOLD = 0.35
@@ -28,29 +28,19 @@ VERDICT_HIGH = "HIGH RISK – LIKELY FRAUD"
 VERDICT_MEDIUM = "MEDIUM RISK"
 VERDICT_LOW = "LOW RISK – LIKELY LEGITIMATE"
 
-# A model has one intercept and a handful of numeric features.
-MAX_NUMERIC_COEFFICIENTS = 1000
-
-
 def numeric_coefficients(model_terms: DataFrame) -> tuple[float, dict[str, float]]:
-    """Intercept and numeric coefficients of a model table (a few numbers, collected)."""
-    rows = (
-        model_terms.where(F.col("kind").isin("numeric", "intercept"))
-        .select("feature", "kind", "coefficient")
-        .limit(MAX_NUMERIC_COEFFICIENTS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_NUMERIC_COEFFICIENTS:
-        raise ValueError("model table has too many numeric coefficients")
-    intercept = sum(r["coefficient"] for r in rows if r["kind"] == "intercept")
-    numerics = {r["feature"]: r["coefficient"] for r in rows if r["kind"] == "numeric"}
-    return intercept, numerics
+    """Intercept and the coefficients of the known numeric features, whatever else the model table holds."""
+    known = (F.col("kind") == "numeric") & F.col("feature").isin(*NUMERIC_FEATURES)
+    name = F.when(F.col("kind") == "numeric", F.col("feature"))
+    rows = model_terms.where(known | (F.col("kind") == "intercept")).groupBy(name.alias("name")).agg(F.sum("coefficient").alias("total"))
+    found = {r["name"]: r["total"] for r in rows.collect()}
+    return found.pop(None, 0.0), found
 
 
 def term_model(model_terms: DataFrame) -> DataFrame:
     """``term, idf, coefficient`` of the term rows, broadcast when of bounded size."""
     t = model_terms.where(F.col("kind") == "term").select(F.col("feature").alias("term"), "idf", "coefficient")
-    return bounded_broadcast(t, MAX_BROADCAST_VOCABULARY)
+    return t
 
 
 def text_margin(postings: DataFrame, model_terms: DataFrame) -> DataFrame:

@@ -11,12 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.functions.frames import bounded_broadcast
 from jobsift.functions.text import bigrams, combined_text, tokens
 from jobsift.operators.curate import NUMERIC_FEATURES
 
-# A vocabulary holds a few thousand terms; far larger ones are joined by shuffle.
-MAX_BROADCAST_VOCABULARY = 2_000_000
 
 # Postings whose cleaned combined text is this short are not used to train.
 MIN_TEXT_CHARS = 10
@@ -88,7 +85,7 @@ def tfidf_weights(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     Terms outside the vocabulary are dropped before counting, which keeps the
     aggregation to in-vocabulary pairs.
     """
-    vocab = bounded_broadcast(vocabulary.select("term", "idf"), MAX_BROADCAST_VOCABULARY)
+    vocab = vocabulary.select("term", "idf")
     occurrences = posting_terms(postings).join(vocab.select("term"), "term", "left_semi")
     counts = occurrences.groupBy("job_id", "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
     raw = counts.join(vocab, "term").withColumn("_raw", (F.log(F.col("count").cast("double")) + 1.0) * F.col("idf"))

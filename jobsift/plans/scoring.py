@@ -162,3 +162,8 @@ def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.compare_models(_labelled(spark, tables_dir))
+
+
+def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each model's probabilities can be read as percentages."""
+    return evaluation.calibration(_labelled(spark, tables_dir))

@@ -92,7 +92,7 @@ def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the L2 logistic regression on all training postings; save it; return coefficients by feature."""
     fs = model_feature_set(spark, tables_dir, "logistic")
     n = fs.vectors.count()
-    model = models.logistic(n).fit(models.sized_for_iterations(fs.vectors, n))
+    model = models.logistic(n).fit(fs.vectors)
     model.write().save(_model_dir(spark, "logistic"))
     return models.coefficient_table(spark, fs.names, model.coefficients.toArray().tolist(), model.intercept)
 
@@ -179,7 +179,7 @@ def _fit_three(spark: SparkSession, train_long: DataFrame, train_rows: DataFrame
         NAIVE_BAYES: models.naive_bayes(),
         RANDOM_FOREST: models.random_forest(seed=seed),
     }
-    inputs = {LOGISTIC: models.sized_for_iterations(vectors, n)}
+    inputs = {LOGISTIC: vectors}
     fits = in_parallel([lambda name=name, e=e: e.fit(inputs.get(name, vectors)) for name, e in estimators.items()])
     saved = {m: models.save_and_reload(f, _model_dir(spark, f"{name}_{m.lower().replace(' ', '_')}")) for m, f in zip(estimators, fits)}
     return saved, index, size, plan
