@@ -49,43 +49,36 @@ def id_array(ids: bytes) -> np.ndarray:
 
 
 def encode_texts(docs: DataFrame, id_col: str, text_col: str, vocabulary: str) -> DataFrame:
-    """``id`` and ``token_ids`` (little-endian 32-bit integers, as binary) of every row's whole text."""
+    """``id`` and ``token_ids`` (little-endian 32-bit integers, as binary) of every row's whole text.
 
-    def make_chunks():
-        encoder = UnitEncoder(byte_encoding(vocabulary))
+    A text of one chunk is encoded where it is read; only the chunks of longer texts are dealt out.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    one_chunk = F.length("text") <= CHUNK_CHARS
+    keyed = rows.where(~one_chunk).select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("key"), "text")
+    cut = map_texts(keyed, "key", "text", "chunks array<string>", lambda: lambda texts: [[cut_chunks(text) for text in texts]])
+    dealt = cut.select("id", F.posexplode("chunks").alias("part", "text")).repartition("id", "part")
+    return encode_pieces(rows.where(one_chunk), "id", vocabulary).union(_encode_chunks(stored(dealt, "chunks"), vocabulary))
 
-        def apply(texts: list[str]) -> list[list]:
-            chunks = [cut_chunks(text) for text in texts]
-            return [
-                [encoder.encode(parts[0]) if len(parts) == 1 else None for parts in chunks],
-                [parts if len(parts) > 1 else None for parts in chunks],
-            ]
 
-        return apply
+def encode_pieces(rows: DataFrame, key: str, vocabulary: str) -> DataFrame:
+    """``id`` (the ``key``) and ``token_ids`` of texts that begin and end with a pre-token."""
 
-    keyed = docs.select(
-        F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row")).alias("key"),
-        F.col(text_col).alias("text"),
-    )
-    first = stored(map_texts(keyed, "key", "text", "token_ids binary, chunks array<string>", make_chunks), "chunks")
-    short = first.where("chunks is null").select("id.id", "token_ids")
-    chunks = first.where("chunks is not null").select("id", F.posexplode("chunks").alias("part", "text"))
-    return short.union(_encode_chunks(chunks, vocabulary))
+    def make():
+        encoder = UnitEncoder(byte_encoding(vocabulary))
+        return lambda texts: [[encoder.encode(text) for text in texts]]
+
+    return map_texts(rows, key, "text", "token_ids binary", make)
 
 
 def _encode_chunks(chunks: DataFrame, vocabulary: str) -> DataFrame:
-    """Stitch and encode the chunks (``id``, ``part``, ``text``) of long texts."""
+    """Stitch and encode the stored chunks (``id``, ``part``, ``text``) of long texts."""
 
     def make_boundaries():
         return lambda texts: list(zip(*[boundaries(text) for text in texts], strict=True))
 
-    def make_ids():
-        encoder = UnitEncoder(byte_encoding(vocabulary))
-        return lambda texts: [[encoder.encode(text) for text in texts]]
-
-    spread = chunks.repartition("id", "part")
     key = F.struct("id", "part").alias("key")
-    found = map_texts(spread.select(key, "text"), "key", "text", "head array<int>, tail array<int>", make_boundaries)
+    found = map_texts(chunks.select(key, "text"), "key", "text", "head array<int>, tail array<int>", make_boundaries)
     text_order = Window.partitionBy("id.id").orderBy("id.part")
     whole_text = Window.partitionBy("id.id")
     stitches = (
@@ -95,16 +88,15 @@ def _encode_chunks(chunks: DataFrame, vocabulary: str) -> DataFrame:
         .withColumn("from", F.coalesce(F.lag("stitch").over(text_order), F.lit(0)))
         .select("id.id", "id.part", "from", "stitch", "unstitched")
     )
-    start = F.when(F.col("unstitched"), 0).otherwise(F.col("from"))
-    end = F.when(F.col("unstitched"), CHUNK_CHARS).otherwise(F.coalesce(F.col("stitch") + CHUNK_CHARS, F.length("text")))
-    pieces = chunks.join(stitches, ["id", "part"]).select(
-        "id", "part", F.when(F.col("unstitched"), 0).otherwise(F.col("part")).alias("piece"),
-        F.expr("text").substr(start + 1, end - start).alias("text"),
-    )
-    joined = pieces.groupBy("id", "piece").agg(F.sort_array(F.collect_list(F.struct("part", "text"))).alias("parts"))
-    texts = joined.select(F.struct("id", "piece").alias("key"), F.array_join("parts.text", "").alias("text"))
-    encoded = map_texts(texts, "key", "text", "token_ids binary", make_ids)
-    rows = encoded.groupBy("id.id").agg(F.sort_array(F.collect_list(F.struct("id.piece", "token_ids"))).alias("parts"))
+    joined = chunks.join(stitches, ["id", "part"])
+    end = F.coalesce(F.col("stitch") + CHUNK_CHARS, F.length("text"))
+    stitched = joined.where(~F.col("unstitched")).select(key, F.col("text").substr(F.col("from") + 1, end - F.col("from")).alias("text"))
+    # A text without a shared boundary in some overlap is put together again.
+    own = F.struct("part", F.substring("text", 1, CHUNK_CHARS).alias("text"))
+    whole = joined.where("unstitched").groupBy("id").agg(F.array_join(F.sort_array(F.collect_list(own))["text"], "").alias("text"))
+    pieces = stitched.union(whole.select(F.struct("id", F.lit(0).alias("part")).alias("key"), "text"))
+    encoded = encode_pieces(pieces, "key", vocabulary)
+    rows = encoded.groupBy("id.id").agg(F.sort_array(F.collect_list(F.struct("id.part", "token_ids"))).alias("parts"))
     return rows.select("id.id", F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"))
 
 
