@@ -212,15 +212,13 @@ def test_title_groups_binary_or_collated(spark):
     assert collated == {"CLERK": 5, "Cook": 5}
 
 
-def test_word_sample_reads_n_postings_per_label(spark):
+def test_word_frequencies_count_every_posting(spark):
     from jobsift.operators import profiling
 
     rows = [(i, i % 2, f"alpha beta w{i}", None, None, None, None) for i in range(40)]
     df = spark.createDataFrame(rows, "job_id long, fraudulent int, title string, company_profile string, description string, requirements string, benefits string")
-    top = {(r["fraudulent"], r["word"]): r["occurrences"] for r in profiling.word_frequencies(df, sample=5).collect()}
-    assert top[(0, "alpha")] == 5 and top[(1, "beta")] == 5
-    full = {(r["fraudulent"], r["word"]): r["occurrences"] for r in profiling.word_frequencies(df).collect()}
-    assert full[(0, "alpha")] == 20
+    top = {(r["fraudulent"], r["word"]): r["occurrences"] for r in profiling.word_frequencies(df).collect()}
+    assert top[0, "alpha"] == top[1, "beta"] == 20
 
 
 def test_top_fraud_features_export(spark):
