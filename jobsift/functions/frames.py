@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.sources.writers import shared_dir, write_snapshot
+
 
 def top_ranked(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """First ``k`` rows by ``order`` with a 1-based position column in front.
@@ -27,27 +31,32 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
 
 
-def running_totals_desc(
-    df: DataFrame, partition: list[str], order: str, values: list[str], buckets: int = 1 << 20
-) -> DataFrame:
-    """Add ``cum_<v>``: the sum of ``v`` over rows of the partition with ``order`` >= this row's.
+def running_totals_desc(df: DataFrame, partition: list[str], order: str, values: list[str], buckets: int = 512) -> DataFrame:
+    """Add ``cum_<v>``, the sum of ``v`` over rows of the partition with ``order`` >= this row's, and ``total_<v>``.
 
-    ``df`` has one row per distinct ``(partition, order)``, with ``order`` in
-    [0, 1]. A single window over a partition would put every distinct value in
-    one task; instead rows are cut into ``buckets`` ordered buckets, bucket totals
-    (a bounded table) get their running sums, and rows add the running sum
-    inside their own bucket. Exact, with bounded work per task.
+    ``df`` has one row per distinct ``(partition, order)``. A single window over a partition would put every distinct value
+    in one task. Instead, approximate quantiles cut each partition into ``buckets`` ordered buckets of about equal size,
+    however crowded the values lie; bucket totals (a bounded table) get their running sums, and rows add the running sum
+    inside their own bucket. The result is exact. Rows are stored with their bucket, since quantiles may differ when
+    they are computed again. A null ``order`` comes last.
     """
-    b = F.least(F.floor(F.col(order) * buckets), F.lit(buckets - 1)).cast("int")
-    keyed = df.withColumn("_bucket", b)
+    spark = df.sparkSession
+    points = [i / buckets for i in range(1, buckets)]
+    edges = df.groupBy(*partition).agg(F.percentile_approx(order, points, 20 * buckets).alias("_edges"))
+    below = F.size(F.filter("_edges", lambda edge: edge < F.col(order)))
+    keyed = df.join(edges, partition).withColumn("_bucket", below).drop("_edges")
+    keyed = spark.read.parquet(write_snapshot(keyed, os.path.join(shared_dir(spark), "running_totals")))
     bucket_totals = keyed.groupBy(*partition, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
-    w_buckets = Window.partitionBy(*partition).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*partition)
+    higher = whole.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_totals.select(
-        *partition, "_bucket", *[F.coalesce(F.sum(f"_bt_{v}").over(w_buckets), F.lit(0)).alias(f"_off_{v}") for v in values]
+        *partition,
+        "_bucket",
+        *[F.coalesce(F.sum(f"_bt_{v}").over(higher), F.lit(0)).alias(f"_off_{v}") for v in values],
+        *[F.sum(f"_bt_{v}").over(whole).alias(f"total_{v}") for v in values],
     )
-    w_rows = Window.partitionBy(*partition, "_bucket").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    within = keyed.select("*", *[F.sum(v).over(w_rows).alias(f"_in_{v}") for v in values])
+    inside = Window.partitionBy(*partition, "_bucket").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    within = keyed.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])
     out = within.join(offsets, [*partition, "_bucket"])
-    return out.select(
-        *df.columns, *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"cum_{v}") for v in values]
-    )
+    cumulated = [(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"cum_{v}") for v in values]
+    return out.select(*df.columns, *cumulated, *[f"total_{v}" for v in values])

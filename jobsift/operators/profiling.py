@@ -177,50 +177,49 @@ def _assign_bin(v: Column, lo: Column, w: Column, nbins: int) -> Column:
     return F.least(F.greatest(b, F.lit(0)), F.lit(nbins - 1))
 
 
-def _full_grid(stats: DataFrame, counts: DataFrame, nbins: int, extra: list[str]) -> DataFrame:
-    grid = stats.select(
-        "fraudulent", "_lo", "_w", *extra, F.explode(F.sequence(F.lit(0), F.lit(nbins - 1))).alias("bin")
-    )
-    out = grid.join(counts, ["fraudulent", "bin"], "left")
-    return out.select(
+def _full_grid(counts: DataFrame, nbins: int, extra: list[str]) -> DataFrame:
+    """Every bin of every label, empty ones included; ``counts`` has one row per label and occupied bin."""
+    occupied = F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "rows")))
+    labels = counts.groupBy("fraudulent", "_lo", "_w", *extra).agg(F.map_from_entries(occupied).alias("_rows"))
+    grid = labels.select("*", F.explode(F.sequence(F.lit(0), F.lit(nbins - 1))).alias("bin"))
+    return grid.select(
         "fraudulent",
         "bin",
         (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_start"),
         (F.col("_lo") + (F.col("bin") + 1) * F.col("_w")).alias("bin_end"),
-        F.coalesce(F.col("rows"), F.lit(0).cast("long")).alias("rows"),
+        F.coalesce(F.try_element_at("_rows", F.col("bin")), F.lit(0).cast("long")).alias("rows"),
         *extra,
     ).orderBy("fraudulent", "bin")
 
 
 def length_histogram_clipped(enriched: DataFrame, nbins: int = 40, clip: int = 5000) -> DataFrame:
-    """Per label, description length clipped to 0..clip in equal bins over that label's own range."""
+    """Per label, description length clipped to 0..clip in equal bins over that label's own range.
+
+    Postings are counted once per label and length; the ranges and bins come from those at most ``clip + 1`` rows a label.
+    """
     v = F.least(F.greatest(F.col("desc_length"), F.lit(0)), F.lit(clip)).cast("double")
-    rows = enriched.select("fraudulent", v.alias("v"))
-    stats = rows.groupBy("fraudulent").agg(F.min("v").alias("_min"), F.max("v").alias("_max"))
-    stats = stats.select(
-        "fraudulent",
-        F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
-        F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / nbins)
-    binned = rows.join(stats, "fraudulent")
-    counts = binned.groupBy("fraudulent", _assign_bin(F.col("v"), F.col("_lo"), F.col("_w"), nbins).alias("bin")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return _full_grid(stats, counts, nbins, [])
+    lengths = enriched.groupBy("fraudulent", v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    label = Window.partitionBy("fraudulent")
+    ranged = lengths.withColumns({"_min": F.min("v").over(label), "_max": F.max("v").over(label)})
+    margin = F.when(F.col("_min") == F.col("_max"), F.lit(0.5)).otherwise(F.lit(0.0))
+    ranged = ranged.withColumns({"_lo": F.col("_min") - margin, "_hi": F.col("_max") + margin})
+    ranged = ranged.withColumn("_w", (F.col("_hi") - F.col("_lo")) / nbins)
+    bins = ranged.groupBy("fraudulent", "_lo", "_w", _assign_bin(F.col("v"), F.col("_lo"), F.col("_w"), nbins).alias("bin"))
+    return _full_grid(bins.agg(F.sum("n").alias("rows")), nbins, [])
 
 
 def length_histogram_filtered(enriched: DataFrame, nbins: int = 60, limit: int = 5000) -> DataFrame:
     """Per label, lengths under ``limit`` in fixed equal bins, with the label's mean over all rows."""
     w = limit / nbins
-    stats = enriched.groupBy("fraudulent").agg(F.avg(F.col("desc_length").cast("double")).alias("mean_desc_length"))
-    stats = stats.withColumns({"_lo": F.lit(0.0), "_w": F.lit(w)})
     v = F.col("desc_length").cast("double")
-    counts = (
-        enriched.where(F.col("desc_length") < limit)
-        .groupBy("fraudulent", _assign_bin(v, F.lit(0.0), F.lit(w), nbins).alias("bin"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+    bin_or_null = F.when(F.col("desc_length") < limit, _assign_bin(v, F.lit(0.0), F.lit(w), nbins))
+    bins = enriched.groupBy("fraudulent", bin_or_null.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(v).alias("_sum"), F.count(v).alias("_known")
     )
-    return _full_grid(stats, counts, nbins, ["mean_desc_length"])
+    label = Window.partitionBy("fraudulent")
+    mean = F.try_divide(F.sum("_sum").over(label), F.sum("_known").over(label))
+    counts = bins.select("fraudulent", "bin", "rows", mean.alias("mean_desc_length"), F.lit(0.0).alias("_lo"), F.lit(w).alias("_w"))
+    return _full_grid(counts, nbins, ["mean_desc_length"])
 
 
 def word_frequencies(enriched: DataFrame, k: int = 150, stop_words=STOP_WORDS) -> DataFrame:
@@ -298,29 +297,33 @@ def feature_availability(enriched: DataFrame) -> DataFrame:
 
 
 def completeness_quartiles(enriched: DataFrame) -> DataFrame:
-    """Box-plot statistics of completeness per label, with 1.5 IQR whiskers and outlier counts."""
-    v = F.col("profile_completeness").cast("double")
-    stats = enriched.groupBy("fraudulent").agg(
-        F.min(v).alias("min"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max(v).alias("max"),
-    )
-    stats = stats.select(
-        "fraudulent", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max"
-    ).withColumns(
-        {
-            "_lo_fence": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-            "_hi_fence": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
-        }
-    )
-    joined = enriched.select("fraudulent", v.alias("v")).join(stats, "fraudulent")
-    whiskers = joined.groupBy("fraudulent").agg(
-        F.min(F.when(F.col("v") >= F.col("_lo_fence"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("_hi_fence"), F.col("v"))).alias("upper_whisker"),
-        F.count_if((F.col("v") < F.col("_lo_fence")) | (F.col("v") > F.col("_hi_fence"))).alias("outliers"),
+    """Box-plot statistics of completeness per label, with 1.5 IQR whiskers and outlier counts.
+
+    Postings are counted once per label and value; completeness has a handful of values, which then travel as an array.
+    """
+    values = enriched.groupBy("fraudulent", F.col("profile_completeness").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    quartiles = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n"))
+    stats = values.groupBy("fraudulent").agg(
+        F.min("v").alias("min"), quartiles.alias("_q"), F.max("v").alias("max"), F.collect_list(F.struct("v", "n")).alias("_values")
     )
-    return stats.join(whiskers, "fraudulent").select(
-        "fraudulent", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "outliers"
+    stats = stats.select("*", *[F.col("_q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+
+    def values_where(condition) -> Column:
+        return F.transform(F.filter("_values", lambda x: condition(x["v"])), lambda x: x["v"])
+
+    outside = F.filter("_values", lambda x: (x["v"] < low) | (x["v"] > high))
+    return stats.select(
+        "fraudulent",
+        "min",
+        "q1",
+        "median",
+        "q3",
+        "max",
+        F.array_min(values_where(lambda v: v >= low)).alias("lower_whisker"),
+        F.array_max(values_where(lambda v: v <= high)).alias("upper_whisker"),
+        F.aggregate(outside, F.lit(0).cast("long"), lambda total, x: total + x["n"]).alias("outliers"),
     ).orderBy("fraudulent")
 
 
@@ -351,25 +354,25 @@ REPOST_TEXT_FIELDS = ("title", "description", "requirements")
 def repost_report(job_ads: DataFrame) -> DataFrame:
     """Per job_id exported more than once: later rows that are exact copies of the first, or edits.
 
-    Later rows are joined to the first row of their job on ``job_id`` (a hot
-    job_id is split by adaptive skew handling) and counted with partial
-    aggregation, so no task holds all rows of one job.
+    Only 64-bit hashes of the contents are shuffled. Rows are counted per job, part (the whole row, or one text field) and
+    hash; the count that goes with the job's first line is that of the unchanged rows. Every step aggregates partially before
+    its shuffle, so a job_id with a large share of all rows is no burden to one task.
     """
     content = [c for c in RAW_COLUMNS if c != "job_id"]
-    w = Window.partitionBy("job_id").orderBy("line_no")
-    first = job_ads.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(
-        "job_id", F.col("line_no").alias("_first_line"), *[F.col(c).alias(f"_f_{c}") for c in content]
-    )
-    later = job_ads.join(first, "job_id").where(F.col("line_no") != F.col("_first_line"))
-    same = F.lit(True)
-    for c in content:
-        same = same & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
-    changed = {f"{c}_changed": F.count_if(~F.col(c).eqNullSafe(F.col(f"_f_{c}"))) for c in REPOST_TEXT_FIELDS}
-    out = later.groupBy("job_id").agg(
-        (F.count(F.lit(1)) + 1).alias("rows"),
-        F.count_if(same).alias("exact_copies"),
-        F.count_if(~same).alias("edited"),
-        *[agg.alias(name) for name, agg in changed.items()],
+    # The hash skips nulls, so each column is hashed with its null flag.
+    code = lambda *names: F.xxhash64(*[part for c in names for part in (F.col(c), F.col(c).isNull())])
+    parts = {"row": code(*content)} | {c: code(c) for c in REPOST_TEXT_FIELDS}
+    hashes = F.explode(F.array(*[F.struct(F.lit(name).alias("part"), h.alias("hash")) for name, h in parts.items()]))
+    versions = job_ads.select("job_id", "line_no", hashes.alias("h")).groupBy("job_id", "h.part", "h.hash")
+    versions = versions.agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line"))
+    per_part = versions.groupBy("job_id", "part").agg(F.sum("n").alias("rows"), F.min_by("n", "first_line").alias("unchanged"))
+    of = lambda part, value: F.max(F.when(F.col("part") == part, value))
+    changed = F.col("rows") - F.col("unchanged")
+    out = per_part.where("rows > 1").groupBy("job_id").agg(
+        F.max("rows").alias("rows"),
+        of("row", F.col("unchanged") - 1).alias("exact_copies"),
+        of("row", changed).alias("edited"),
+        *[of(c, changed).alias(f"{c}_changed") for c in REPOST_TEXT_FIELDS],
     )
     return out.orderBy(F.col("rows").desc(), "job_id")
 

@@ -138,7 +138,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request; redeliveries are identical rows, so a distinct removes them.
 
     A hash aggregate on all columns with map-side combine, so a request delivered
-    many times collapses before the shuffle.
+    many times collapses before the shuffle. Where only checks are wanted, take them first: then no text is shuffled.
     """
     return requests.distinct()
 

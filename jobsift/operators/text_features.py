@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import bigrams, combined_text, tokens
-from jobsift.operators.curate import NUMERIC_FEATURES
+from jobsift.operators.curate import CONFORMED_STRINGS, NUMERIC_FEATURES, first_per_key
 
 
 # Postings whose cleaned combined text is this short are not used to train.
@@ -29,6 +29,17 @@ def training_rows(curated: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> DataFr
     return with_text(curated).where(F.length("text") > min_chars)
 
 
+def training_labels(job_ads: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
+    """``job_id, fraudulent`` of the :func:`training_rows` of raw postings, without moving any text.
+
+    Whether the text is long enough is found on every raw row; the first row per job_id is then picked from labels only.
+    """
+    title = F.substring(F.coalesce("title", F.lit("")), 1, dict(CONFORMED_STRINGS)["title"])
+    long_enough = F.length(combined_text()) > min_chars
+    flagged = job_ads.withColumn("title", title).select("job_id", "fraudulent", "line_no", long_enough.alias("_long"))
+    return first_per_key(flagged).where("_long").select("job_id", "fraudulent")
+
+
 def posting_terms(postings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per term occurrence: ``job_id, term`` (plus ``keep`` columns)."""
     texted = postings if "text" in postings.columns else with_text(postings)
@@ -79,18 +90,18 @@ def model_vocabulary(model_terms: DataFrame) -> DataFrame:
     )
 
 
-def tfidf_weights(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Sublinear TF times IDF, L2-normalised per posting: ``job_id, term, count, weight``.
+def tfidf_weights(postings: DataFrame, vocabulary: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sublinear TF times IDF, L2-normalised per posting: ``job_id, term, count, weight`` (plus ``keep`` columns).
 
     Terms outside the vocabulary are dropped before counting, which keeps the
     aggregation to in-vocabulary pairs.
     """
     vocab = vocabulary.select("term", "idf")
-    occurrences = posting_terms(postings).join(vocab.select("term"), "term", "left_semi")
-    counts = occurrences.groupBy("job_id", "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
+    occurrences = posting_terms(postings, keep).join(vocab.select("term"), "term", "left_semi")
+    counts = occurrences.groupBy("job_id", *keep, "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
     raw = counts.join(vocab, "term").withColumn("_raw", (F.log(F.col("count").cast("double")) + 1.0) * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("job_id")))
-    return raw.select("job_id", "term", "count", (F.col("_raw") / norm).alias("weight"))
+    return raw.select("job_id", *keep, "term", "count", (F.col("_raw") / norm).alias("weight"))
 
 
 def numeric_feature_rows(postings: DataFrame, features=NUMERIC_FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -101,8 +112,7 @@ def numeric_feature_rows(postings: DataFrame, features=NUMERIC_FEATURES, keep: t
 
 def feature_rows(training: DataFrame, vocabulary: DataFrame, features=NUMERIC_FEATURES) -> DataFrame:
     """Long-form model inputs: TF-IDF weights and the unscaled numerics, with the label."""
-    text = tfidf_weights(training, vocabulary).select("job_id", F.col("term").alias("feature"), F.col("weight").alias("value"))
-    labels = training.select("job_id", "fraudulent")
-    text = text.join(labels, "job_id")
+    weights = tfidf_weights(training, vocabulary, keep=("fraudulent",))
+    text = weights.select("job_id", "fraudulent", F.col("term").alias("feature"), F.col("weight").alias("value"))
     nums = numeric_feature_rows(training, features, keep=("fraudulent",))
-    return text.unionByName(nums)
+    return text.unionByName(nums).select("job_id", "feature", "value", "fraudulent")

@@ -133,10 +133,10 @@ def publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Check every distinct request; append rejected ones with their errors to the quarantine table."""
-    requests = rules.distinct_requests(Tables(spark, tables_dir).check_requests)
-    checked = rules.validate_requests(requests).select(
+    checked = rules.validate_requests(Tables(spark, tables_dir).check_requests).select(
         "request_id", "is_valid", "errors", "title_chars", "descr_chars", "received_at", "submitted_at"
     )
+    checked = rules.distinct_requests(checked)
     target = quarantine_dir or os.path.join(shared_dir(spark), "quarantine", "check_requests")
     append_run(checked.where(~F.col("is_valid")), target)
     return checked.select("request_id", "is_valid", "errors", "title_chars", "descr_chars")

@@ -216,5 +216,4 @@ def approx_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checker requests
 
 def request_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests = rules.distinct_requests(Tables(spark, tables_dir).check_requests)
-    return rules.request_completeness(requests)
+    return rules.distinct_requests(rules.request_completeness(Tables(spark, tables_dir).check_requests))

@@ -82,7 +82,9 @@ def model_feature_set(spark: SparkSession, tables_dir: str, name: str) -> Featur
 # ---------------------------------------------------------------- split
 
 def stratified_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    rows = training_postings(spark, tables_dir).select("job_id", "fraudulent")
+    """Train or test per training posting; labels are stored first, so that the text is read once."""
+    labels = text_features.training_labels(Tables(spark, tables_dir).job_ads)
+    rows = spark.read.parquet(write_snapshot(labels, _work_dir(spark, "labels")))
     return sampling.stratified_split(rows, test_size, seed).select("job_id", "fraudulent", "split")
 
 
