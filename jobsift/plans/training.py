@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.frames import top_ranked
-from jobsift.operators import evaluation, models, sampling, scoring, smote, text_features
+from jobsift.operators import evaluation, models, newton, sampling, scoring, smote, text_features
 from jobsift.operators.curate import NUMERIC_FEATURES
 from jobsift.sources.postings import load_curated
 from jobsift.sources.tables import Tables
@@ -64,6 +64,7 @@ class FeatureSet:
         long_rows = text_features.feature_rows(rows, vocabulary, numeric)
         vectors = models.with_all_rows(models.assemble_vectors(long_rows, self.index, self.size), rows, self.size)
         path = write_snapshot(vectors, _work_dir(spark, name))
+        self.path = path
         self.vectors = models.labelled(spark.read.parquet(path))
 
 
@@ -91,12 +92,19 @@ def stratified_split(spark: SparkSession, tables_dir: str, test_size: float = 0.
 # ---------------------------------------------------------------- single models
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the L2 logistic regression on all training postings; save it; return coefficients by feature."""
+    """Fit the L2 logistic regression on all training postings; save it; return coefficients by feature.
+
+    It is saved as a model table (``feature, kind, idf, coefficient``), which the scoring jobs take as it is.
+    """
     fs = model_feature_set(spark, tables_dir, "logistic")
-    n = fs.vectors.count()
-    model = models.logistic(n).fit(fs.vectors)
-    model.write().save(_model_dir(spark, "logistic"))
-    return models.coefficient_table(spark, fs.names, model.coefficients.toArray().tolist(), model.intercept)
+    numeric = [fs.names.index(name) for name in fs.numeric]
+    weights = newton.fit_logistic(newton.read_rows(spark, fs.path), fs.size, numeric)
+    fitted = models.coefficient_table(spark, fs.names, weights[:-1].tolist(), float(weights[-1]))
+    kinds = Tables(spark, tables_dir).model_terms.where("kind <> 'intercept'").select("feature", "kind", "idf")
+    table = fitted.join(kinds, "feature", "left").select("feature", F.coalesce("kind", F.lit("intercept")).alias("kind"), "idf", "coefficient")
+    path = _model_dir(spark, "logistic")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select("feature", "coefficient")
 
 
 def train_naive_bayes(spark: SparkSession, tables_dir: str, smoothing: float = 0.1) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from jobsift.operators import explain, sampling, scoring, smote, text_features
@@ -78,8 +79,9 @@ def test_smote_plan_size_and_interpolation(spark):
     assert sorted(plan.collect()) == sorted(again.collect())
 
 
-def test_logistic_matches_newton_solution(spark):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_logistic_matches_dense_solution(spark, size):
+    folder = data_dir(size)
     got = {r["feature"]: r["coefficient"] for r in training.train_logistic(spark, folder).collect()}
     rows, long_rows = _long_rows(spark, folder)
     names = [f for f in got if f != "(intercept)"]
