@@ -120,8 +120,8 @@ def with_scores(postings: DataFrame, model_terms: DataFrame) -> DataFrame:
     )
 
 
-def score_postings(curated: DataFrame, model_terms: DataFrame) -> DataFrame:
-    """``job_id, probability, is_fraud, risk_level, red_flag_count`` for every posting, in one pass.
+def score_postings(curated: DataFrame, model_terms: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``job_id, probability, is_fraud, risk_level, red_flag_count`` (plus ``keep`` columns) for every posting, in one pass.
 
     The numeric part of the margin and the flag count ride along with each
     posting's terms; terms outside the model fold into one empty term, so a
@@ -132,17 +132,18 @@ def score_postings(curated: DataFrame, model_terms: DataFrame) -> DataFrame:
     terms = term_model(model_terms)
     texted = postings_text(curated).select(
         "job_id",
+        *keep,
         numeric_margin(intercept, numerics).alias("_base"),
         red_flag_count().alias("red_flag_count"),
         tokens(F.col("text")).alias("_toks"),
     )
     occurrences = texted.select(
-        "job_id", "_base", "red_flag_count", F.explode_outer(F.concat(F.col("_toks"), bigrams(F.col("_toks")))).alias("term")
+        "job_id", *keep, "_base", "red_flag_count", F.explode_outer(F.concat(F.col("_toks"), bigrams(F.col("_toks")))).alias("term")
     )
     matched = occurrences.join(terms, "term", "left").withColumn("term", F.when(F.col("idf").isNotNull(), F.col("term")))
-    counts = matched.groupBy("job_id", "_base", "red_flag_count", "term", "idf", "coefficient").agg(F.count(F.lit(1)).alias("_n"))
+    counts = matched.groupBy("job_id", *keep, "_base", "red_flag_count", "term", "idf", "coefficient").agg(F.count(F.lit(1)).alias("_n"))
     raw = (F.log(F.col("_n").cast("double")) + 1.0) * F.col("idf")
-    per = counts.groupBy("job_id", "_base", "red_flag_count").agg(
+    per = counts.groupBy("job_id", *keep, "_base", "red_flag_count").agg(
         F.sum(F.col("coefficient") * raw).alias("_dot"), F.sum(raw * raw).alias("_sq")
     )
     margin = F.col("_base") + F.coalesce(F.col("_dot") / F.sqrt("_sq"), F.lit(0.0))
@@ -153,6 +154,7 @@ def score_postings(curated: DataFrame, model_terms: DataFrame) -> DataFrame:
         (probability >= FLAG_THRESHOLD).alias("is_fraud"),
         verdict(probability).alias("risk_level"),
         "red_flag_count",
+        *keep,
     )
 
 

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.functions.frames import top_ranked
 from jobsift.functions.numeric import ratio_half_up
 from jobsift.operators import evaluation, explain, reports, rules, scoring, text_features
 from jobsift.sources.postings import load_curated
@@ -80,17 +79,23 @@ def attribution_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_scored_postings(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
-    """The ``k`` highest-probability postings with red flags and keywords (computed for those ``k`` only)."""
+    """The ``k`` highest-probability postings with red flags and keywords.
+
+    All postings are scored once. Titles, flags and keywords are then looked up for the ``k`` chosen ids only.
+    """
     t = Tables(spark, tables_dir)
     curated = load_curated(spark, tables_dir)
-    scored = scoring.with_scores(curated, t.model_terms).select("job_id", "title", "probability", "risk_level")
-    top = top_ranked(scored, [F.col("probability").desc(), F.col("job_id").asc()], k)
-    chosen = curated.join(top.select("job_id"), "job_id", "left_semi")
-    flags = rules.red_flags(chosen).select("job_id", "triggered")
+    scores = scoring.score_postings(curated, t.model_terms).select("job_id", "probability", "risk_level")
+    best = scores.orderBy(F.col("probability").desc(), "job_id").limit(k).collect()
+    top = spark.createDataFrame(
+        [(rank, *row) for rank, row in enumerate(best, 1)], "rank int, job_id long, probability double, risk_level string"
+    )
+    chosen = curated.where(F.col("job_id").isin([row["job_id"] for row in best]))
+    details = chosen.select("job_id", "title").join(rules.red_flags(chosen).select("job_id", "triggered"), "job_id")
     words = explain.posting_keywords(chosen, t.model_terms).groupBy("job_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "keyword"))), lambda s: s["keyword"]).alias("keywords")
     )
-    out = top.join(flags, "job_id", "left").join(words, "job_id", "left")
+    out = top.join(details, "job_id").join(words, "job_id", "left")
     return out.select(
         "rank", "job_id", "title", "probability", "risk_level", "triggered",
         F.coalesce(F.col("keywords"), F.array().cast("array<string>")).alias("keywords"),
@@ -99,10 +104,9 @@ def top_scored_postings(spark: SparkSession, tables_dir: str, k: int = 25) -> Da
 
 def model_vs_rules_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    curated = load_curated(spark, tables_dir)
-    scored = scoring.with_scores(curated, t.model_terms)
-    joined = scored.select("job_id", "risk_level", "fraudulent", rules.risk_tier().alias("risk_category"))
-    out = joined.groupBy("risk_category", "risk_level").agg(
+    curated = load_curated(spark, tables_dir).withColumn("risk_category", rules.risk_tier())
+    scored = scoring.score_postings(curated, t.model_terms, keep=("fraudulent", "risk_category"))
+    out = scored.groupBy("risk_category", "risk_level").agg(
         F.count(F.lit(1)).alias("postings"), F.count_if(F.col("fraudulent") == 1).alias("fraud_jobs")
     )
     return out.withColumn("fraud_rate_pct", ratio_half_up("fraud_jobs", "postings", 2)).orderBy(
@@ -112,7 +116,7 @@ def model_vs_rules_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flagged_rate_by_industry(spark: SparkSession, tables_dir: str, min_rows: int = 30) -> DataFrame:
     t = Tables(spark, tables_dir)
-    scored = scoring.with_scores(load_curated(spark, tables_dir), t.model_terms)
+    scored = scoring.score_postings(load_curated(spark, tables_dir), t.model_terms, keep=("fraudulent", "industry"))
     out = (
         scored.groupBy(reports.label("industry", "Unknown").alias("industry"))
         .agg(
