@@ -3,8 +3,11 @@
 Each micro-batch runs the same batch functions as the table jobs through
 ``foreachBatch``. Writes are keyed by the batch id, so a batch replayed after a
 restart rewrites exactly its own output: together with the checkpointed source
-offsets, every row lands once. Rows already handled by earlier batches are
-removed with an anti-join against the committed output.
+offsets, every row lands once.
+
+Redelivered requests are identical, so the stream's own state, partitioned by
+request id, drops them. Repeated postings differ, and the first row of a batch
+counts: those of earlier batches are found among the ids already scored.
 """
 
 from __future__ import annotations
@@ -128,19 +131,15 @@ def daily_tallies(scored: DataFrame) -> DataFrame:
 
 
 def requests_handler(model_terms: DataFrame, out_dir: str, quarantine_dir: str, daily_dir: str | None = None):
-    """foreachBatch handler: distinct new requests, invalid ones quarantined, valid ones scored.
+    """foreachBatch handler for requests that are not repeated: invalid ones quarantined, valid ones scored.
 
-    With ``daily_dir``, each batch also leaves its daily tallies there.
+    With ``daily_dir``, each batch also leaves its daily tallies there. The batch is kept while it is written, so that
+    the stream's state is worked through once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = rules.distinct_requests(batch)
-        for seen_dir in (out_dir, quarantine_dir):
-            before = _committed(spark, seen_dir, batch_id, ["request_id"])
-            if before is not None:
-                fresh = fresh.join(before, "request_id", "left_anti")
-        checked = rules.validate_requests(fresh)
+        batch.persist()
+        checked = rules.validate_requests(batch)
         invalid = checked.where(~F.col("is_valid")).select(
             "request_id", "received_at", "submitted_at", "errors", "title_chars", "descr_chars"
         )
@@ -149,8 +148,9 @@ def requests_handler(model_terms: DataFrame, out_dir: str, quarantine_dir: str,
         scored = scoring.with_scores(valid, model_terms)
         write_batch(scored.select(*REQUEST_SCORE_COLUMNS), out_dir, batch_id)
         if daily_dir:
-            written = spark.read.parquet(os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}"))
+            written = batch.sparkSession.read.parquet(os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}"))
             write_batch(daily_tallies(written), daily_dir, batch_id)
+        batch.unpersist()
 
     return handle
 
@@ -165,7 +165,7 @@ def score_requests_stream_job(
     files_per_batch: int | None = None,
     daily_dir: str | None = None,
 ) -> DataFrame:
-    stream = read_stream(spark, requests_path, CHECK_REQUESTS_SCHEMA, files_per_batch)
+    stream = read_stream(spark, requests_path, CHECK_REQUESTS_SCHEMA, files_per_batch).dropDuplicates(["request_id"])
     run_available(stream, requests_handler(model_terms, out_dir, quarantine_dir, daily_dir), checkpoint_dir, "score_requests_stream")
     return spark.read.parquet(out_dir).select(*REQUEST_SCORE_COLUMNS)
 
