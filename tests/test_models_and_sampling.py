@@ -67,7 +67,36 @@ def test_smote_neighbours_are_exact(spark):
             assert true_d <= third[base] + 1e-6
 
 
-def test_smote_plan_size_and_interpolation(spark):
+def test_smote_neighbours_among_equal_lengths(spark):
+    rng = np.random.default_rng(3)
+    x = rng.random((300, 4))
+    lengths = np.where(np.arange(300) < 200, 50, 50 + np.arange(300) % 90)
+    rows = [(i, f"t{j}", float(x[i, j]), 1) for i in range(300) for j in range(4)]
+    rows += [(i, "desc_length", float(lengths[i]), 1) for i in range(300)]
+    long_rows = spark.createDataFrame(rows, "job_id long, feature string, value double, fraudulent int")
+    got = smote.nearest_neighbours(long_rows, k=3, block_rows=25).collect()
+    whole = np.column_stack([x, lengths])
+    dist = np.sqrt(((whole[:, None, :] - whole[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(dist, np.inf)
+    assert len(got) == 900
+    for r in got:
+        expected = np.argsort(dist[r["base_job_id"]])[r["nn_rank"]]
+        assert r["neighbour_job_id"] == expected
+
+
+def test_balanced_rows_lie_between_base_and_neighbour(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", 2.0, 1), (1, "b", 4.0, 1), (2, "b", 8.0, 1), (2, "c", 1.0, 1), (3, "a", 5.0, 0)],
+        "job_id long, feature string, value double, fraudulent int",
+    )
+    plan = spark.createDataFrame([(0, 1, 2, 0.25)], "synth_id long, base_job_id long, neighbour_job_id long, u double")
+    balanced = smote.balanced_rows(rows, plan)
+    assert balanced.count() == 8
+    made = {r["feature"]: r["value"] for r in balanced.where("job_id = -1").collect()}
+    assert made == {"a": 1.5, "b": 5.0, "c": 0.25}
+
+
+def test_smote_plan_size_and_stability(spark):
     rows, long_rows = _long_rows(spark, data_dir("sf0.001"))
     labels = rows.select("job_id", "fraudulent")
     counts = {r["fraudulent"]: r["count"] for r in labels.groupBy("fraudulent").count().collect()}
