@@ -73,6 +73,7 @@ def test_smote_neighbours_among_equal_lengths(spark):
     lengths = np.where(np.arange(300) < 200, 50, 50 + np.arange(300) % 90)
     rows = [(i, f"t{j}", float(x[i, j]), 1) for i in range(300) for j in range(4)]
     rows += [(i, "desc_length", float(lengths[i]), 1) for i in range(300)]
+    rows += [(i, "no value", None, 1) for i in range(0, 300, 7)]
     long_rows = spark.createDataFrame(rows, "job_id long, feature string, value double, fraudulent int")
     got = smote.nearest_neighbours(long_rows, k=3, block_rows=25).collect()
     whole = np.column_stack([x, lengths])
