@@ -1,17 +1,21 @@
 """Quality rules: word statistics of a text, and how well public tokenizer vocabularies fit it.
 
 Text that is not fluent prose in its language costs more tokens per character, falls back to single bytes, or repeats
-few tokens over and over. Each measure has a band per language, set around the quartiles of that language's own
-documents, and a document outside a band is rejected.
+few tokens over and over. Each measure has a band per language and script, set around the quartiles of its own documents,
+and a document outside a band is rejected. Vocabularies cover scripts very differently, so fixed limits also go by script.
 
 Edge cases: a null or empty text has no words and fails the base rules. Repeated ids are judged row by row. A null
-language is a language of its own. Languages with few documents only have the fixed outer limits.
+language is a language of its own. A text without letters counts as Latin. Languages with
+few documents only have the fixed outer limits.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
+from collections import Counter
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +31,9 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 
 # Whatever its language, text outside these limits is no prose: characters per token, share of byte pieces, bits.
-OUTER_LIMITS = {"chars_per_token": (1.0, 15.0), "byte_share": (0.0, 0.5), "token_entropy": (1.5, 20.0)}
+OUTER_LIMITS = {"chars_per_token": (0.0, 15.0), "byte_share": (0.0, 1.0), "token_entropy": (1.5, 20.0)}
+# The vocabularies hold pieces for all letters of Latin text. Prose in other scripts may fall back to bytes throughout.
+LATIN_LIMITS = OUTER_LIMITS | {"chars_per_token": (1.0, 15.0), "byte_share": (0.0, 0.5)}
 # A band reaches this many interquartile ranges beyond the quartiles, and at least this share of the median.
 BAND_RANGES = 3.0
 BAND_LEAST = {"chars_per_token": 0.15, "byte_share": 0.15, "token_entropy": 0.2}
@@ -35,14 +41,34 @@ BAND_LEAST = {"chars_per_token": 0.15, "byte_share": 0.15, "token_entropy": 0.2}
 BAND_DOCUMENTS = 100
 # Words whose tokens a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+# Scripts that one language mixes.
+JOINED_SCRIPTS = {"HIRAGANA": "CJK", "KATAKANA": "CJK"}
 
 MEASURES = tuple(OUTER_LIMITS)
 SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "chars_per_token double, byte_share double, token_entropy double"
+    "chars_per_token double, byte_share double, token_entropy double, script string"
 )
 
 
+@cache
+def script_of(letter: str) -> str:
+    """Script of a letter, as its Unicode name begins; empty for other characters."""
+    name = unicodedata.name(letter, "").split(" ")[0] if letter.isalpha() else ""
+    return JOINED_SCRIPTS.get(name, name)
+
+
+def main_script(text: str) -> str:
+    """The script that most letters of a text are in."""
+    if text.isascii():
+        return "LATIN"
+    letters: Counter[str] = Counter()
+    for letter, count in Counter(text).items():
+        letters[script_of(letter)] += count
+    del letters[""]
+    return max(letters, key=lambda name: (letters[name], name), default="LATIN")
+
+
 def repeated_words(words: list[bytes], size: int = WINDOW) -> int:
     """Words inside windows of ``size`` words that occur twice or more; windows are compared by 64-bit hashes."""
     if len(words) <= size:
@@ -114,7 +140,7 @@ def text_measures(docs: DataFrame, id_col: str, text_col: str, language_col: str
             for text, words in zip(texts, documents, strict=True):
                 chars = len(text) - sum(map(text.count, BLANKS))
                 counts = (len(words), chars, sum(map(text.count, SYMBOLS)), duplicate_lines(text), repeated_words(words))
-                rows.append(counts + fertility.measure(words, chars))
+                rows.append((*counts, *fertility.measure(words, chars), main_script(text)))
             return list(map(list, zip(*rows, strict=True)))
 
         return apply
@@ -124,8 +150,8 @@ def text_measures(docs: DataFrame, id_col: str, text_col: str, language_col: str
 
 
 def language_bands(measures: DataFrame) -> DataFrame:
-    """Lowest and highest accepted value of each measure per language, from the quartiles of all its documents."""
-    quartiles = measures.groupBy("language").agg(
+    """Lowest and highest accepted value of each measure per language and script, from the quartiles of all its documents."""
+    quartiles = measures.groupBy("language", "script").agg(
         F.count("chars_per_token").alias("documents"),
         *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES],
     )
@@ -137,6 +163,7 @@ def language_bands(measures: DataFrame) -> DataFrame:
     enough = F.col("documents") >= BAND_DOCUMENTS
     return quartiles.select(
         F.col("language").alias("band_language"),
+        F.col("script").alias("band_script"),
         *[F.when(enough, F.col(name)[0] - reach(name)).alias(f"{name}_low") for name in MEASURES],
         *[F.when(enough, F.col(name)[2] + reach(name)).alias(f"{name}_high") for name in MEASURES],
     )
@@ -147,15 +174,16 @@ def judge(measures: DataFrame) -> DataFrame:
     bands = language_bands(measures)
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     fits = F.lit(True)
-    for name, (low, high) in OUTER_LIMITS.items():
-        fits &= F.col(name).between(
-            F.greatest(F.lit(low), F.col(f"{name}_low")), F.least(F.lit(high), F.col(f"{name}_high"))
-        )
+    latin = F.col("script") == "LATIN"
+    for name in MEASURES:
+        low, high = (F.when(latin, a).otherwise(b) for a, b in zip(LATIN_LIMITS[name], OUTER_LIMITS[name], strict=True))
+        fits &= F.col(name).between(F.greatest(low, F.col(f"{name}_low")), F.least(high, F.col(f"{name}_high")))
     return (
-        measures.join(bands, F.col("language").eqNullSafe(F.col("band_language")), "left")
+        measures.join(bands, F.col("language").eqNullSafe(F.col("band_language")) & (F.col("script") == F.col("band_script")), "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
         .select(*measures.columns, "base_failed", "kept")
+        .drop("script")
     )
 
 

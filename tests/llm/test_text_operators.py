@@ -56,6 +56,16 @@ def test_quality_bands_reject_text_that_fits_no_vocabulary(spark):
     assert all(kept[i] for i in range(150)) and not any(kept[i] for i in range(150, 155))
 
 
+def test_prose_in_scripts_that_vocabularies_barely_cover_is_kept(spark):
+    generator = random.Random(8)
+    rows = []
+    for language, first in {"hi": 0x0915, "ka": 0x10D0, "km": 0x1780, "am": 0x1208, None: 0x0A95}.items():
+        words = ["".join(chr(first + generator.randrange(20)) for _ in range(5)) for _ in range(200)]
+        rows += [(len(rows) + i, " ".join(generator.choices(words, k=80)), language) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert [r["id"] for r in quality_rules.quality_rules(docs).where("not kept").collect()] == []
+
+
 def test_long_and_odd_texts_encode_as_a_whole_and_decode_back(spark):
     encoding = byte_encoding(VOCABULARY)
     ids = [*range(len(ODD) - 1), 3]  # one id repeats
