@@ -5,8 +5,8 @@ few tokens over and over. Each measure has a band per language and script, set a
 and a document outside a band is rejected. Vocabularies cover scripts very differently, so fixed limits also go by script.
 
 Edge cases: a null or empty text has no words and fails the base rules. Repeated ids are judged row by row. A null
-language is a language of its own. A text without letters counts as Latin. Languages with
-few documents only have the fixed outer limits.
+language is a language of its own. A text without letters counts as Latin. Of fewer than
+five documents no quartile leaves one out, so their language only has the fixed limits.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm.common import map_texts, read_corpus, stored
@@ -37,8 +37,10 @@ LATIN_LIMITS = OUTER_LIMITS | {"chars_per_token": (1.0, 15.0), "byte_share": (0.
 # A band reaches this many interquartile ranges beyond the quartiles, and at least this share of the median.
 BAND_RANGES = 3.0
 BAND_LEAST = {"chars_per_token": 0.15, "byte_share": 0.15, "token_entropy": 0.2}
-# Languages with fewer documents have no band of their own.
-BAND_DOCUMENTS = 100
+# A single emoji in a language without other byte pieces is no reason to reject a text.
+LEAST_BYTE_SHARE = 0.02
+# The interquartile range of a few documents says little: the usual one of the script counts as much as so many documents.
+SCRIPT_WEIGHT = 100
 # Words whose tokens a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 # Scripts that one language mixes.
@@ -156,16 +158,20 @@ def language_bands(measures: DataFrame) -> DataFrame:
         *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES],
     )
 
+    script, documents = Window.partitionBy("script"), F.col("documents")
+
     def reach(name: str) -> Column:
         low, middle, high = (F.col(name)[i] for i in range(3))
-        return F.greatest(BAND_RANGES * (high - low), BAND_LEAST[name] * middle)
+        usual = F.sum(documents * (high - low)).over(script) / F.sum(documents).over(script)
+        between = (documents * (high - low) + SCRIPT_WEIGHT * usual) / (documents + SCRIPT_WEIGHT)
+        least = F.lit(LEAST_BYTE_SHARE if name == "byte_share" else 0.0)
+        return F.greatest(BAND_RANGES * between, BAND_LEAST[name] * middle, least)
 
-    enough = F.col("documents") >= BAND_DOCUMENTS
     return quartiles.select(
         F.col("language").alias("band_language"),
         F.col("script").alias("band_script"),
-        *[F.when(enough, F.col(name)[0] - reach(name)).alias(f"{name}_low") for name in MEASURES],
-        *[F.when(enough, F.col(name)[2] + reach(name)).alias(f"{name}_high") for name in MEASURES],
+        *[(F.col(name)[0] - reach(name)).alias(f"{name}_low") for name in MEASURES],
+        *[(F.col(name)[2] + reach(name)).alias(f"{name}_high") for name in MEASURES],
     )
 
 

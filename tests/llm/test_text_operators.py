@@ -66,6 +66,17 @@ def test_prose_in_scripts_that_vocabularies_barely_cover_is_kept(spark):
     assert [r["id"] for r in quality_rules.quality_rules(docs).where("not kept").collect()] == []
 
 
+def test_rare_languages_have_bands_too(spark):
+    # Made-up German, and the same corrupted by symbols.
+    generator = random.Random(9)
+    common = "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat".split()
+    prose = [" ".join(generator.choices(common, k=80)) for _ in range(20)]
+    junk = [re.sub("[ei]", lambda _: generator.choice(["%%%", "$$$"]), text) for text in prose[:2]]
+    rows = [(i, text, "de") for i, text in enumerate(prose + junk)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert sorted(r["id"] for r in quality_rules.quality_rules(docs).where("not kept").collect()) == [20, 21]
+
+
 def test_long_and_odd_texts_encode_as_a_whole_and_decode_back(spark):
     encoding = byte_encoding(VOCABULARY)
     ids = [*range(len(ODD) - 1), 3]  # one id repeats
