@@ -1,7 +1,7 @@
 """Toxicity of texts by two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
 A word's probability in a class comes from the number of different words it follows there, so copied passages count once,
-and a text counts for a word only once.
+and a text counts for a word pair only once.
 A word pair has counts of its own where one class uses it more than its last word explains. Expressions that are rare, or
 that both classes use about alike, have no counts of their own: they share the back-off distribution, which is the
 share of all documents that hold the word. A text's evidence is the difference of its two log-likelihoods divided by its
@@ -55,10 +55,7 @@ def sample_labels(labels: DataFrame, id_col: str, label_col: str, per_class: int
 
 
 def pair_counts(texts: DataFrame) -> DataFrame:
-    """In how many toxic and ordinary texts (columns ``toxic``, ``text``) each word first occurs after each other word.
-
-    Counting a word once per text keeps a single text that dwells on a word from making the word telling.
-    """
+    """In how many toxic and ordinary texts (columns ``toxic``, ``text``) each word occurs after each other word."""
     schema = pa.schema([("before", pa.string()), ("word", pa.string()), ("toxic", pa.int64()), ("ordinary", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,8 +65,7 @@ def pair_counts(texts: DataFrame) -> DataFrame:
                 for label, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                     if label == toxic:
                         words = words_of((text.as_py() or "").lower())
-                        firsts = {word: before for before, word in reversed(list(zip(["", *words], words, strict=False)))}
-                        pairs.update((before, word) for word, before in firsts.items())
+                        pairs.update(set(zip(["", *words], words, strict=False)))
                 if pairs:
                     before, word = zip(*pairs, strict=True)
                     counts, none = list(pairs.values()), [0] * len(pairs)
@@ -140,25 +136,26 @@ def learn(docs: DataFrame, text_col: str, counts: DataFrame) -> Evidence:
         return Evidence({}, {}, 0.0)
     share = F.lit(float(totals[0] / totals.sum()))
     own = {row["word"]: np.array(row[1:], float) for row in follows.where(stands_out("toxic_before", "ordinary_before", share)).collect()}
-    shared = document_shares(docs, text_col, frozenset(own))
-    kept = {word: np.maximum(count - DISCOUNT, 0) for word, count in own.items()}
-    free = 1 - sum(kept.values(), np.zeros(2)) / totals
-    likelihood = {word: count / totals + free * shared[word] for word, count in kept.items()}
-    rest = float(np.log(free[0] / free[1]))
 
     # A pair is expected to be as toxic as its last word.
     expected = (F.col("toxic_before") + share) / (F.col("toxic_before") + F.col("ordinary_before") + 1)
     frequent = counts.where(F.col("toxic") + F.col("ordinary") >= MIN_COUNT)
     telling = frequent.join(follows, "word").where(stands_out("toxic", "ordinary", expected)).select("before", "word", "toxic", "ordinary")
     befores = counts.groupBy("before").agg(F.sum("toxic").alias("all_toxic"), F.sum("ordinary").alias("all_ordinary"))
-    pairs = {}
     rows = telling.join(befores, "before").collect()
+
+    shared = document_shares(docs, text_col, frozenset(own) | {row["word"] for row in rows})
+    kept = {word: np.maximum(count - DISCOUNT, 0) for word, count in own.items()}
+    free = 1 - sum(kept.values(), np.zeros(2)) / totals
+    likelihood = {word: count / totals + free * shared[word] for word, count in kept.items()}
+    rest = float(np.log(free[0] / free[1]))
+    pairs = {}
     used: dict[str, np.ndarray] = {}
     for row in rows:
         used[row["before"]] = used.get(row["before"], np.zeros(2)) + np.maximum(np.array([row["toxic"], row["ordinary"]], float) - DISCOUNT, 0)
     for row in rows:
         size = np.array([row["all_toxic"], row["all_ordinary"]], float) + 1
-        lower = likelihood.get(row["word"], free / totals.sum())
+        lower = likelihood.get(row["word"], free * shared[row["word"]])
         count = np.maximum(np.array([row["toxic"], row["ordinary"]], float) - DISCOUNT, 0)
         both = (count + (size - used[row["before"]]) * lower) / size
         pairs[row["before"], row["word"]] = float(np.log(both[0] / both[1]))

@@ -101,6 +101,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert [r["score"] for r in unlabelled] == [0.0]
 
 
+def test_back_off_uses_the_share_of_documents_with_the_word(spark):
+    counts = [("then", "be", 12, 0), *[(f"t{i}", "be", 1, 0) for i in range(20)], *[(f"o{i}", "be", 0, 1) for i in range(20)]]
+    counts += [("then", f"x{i}", 0, 1) for i in range(30)]
+    known = spark.createDataFrame(counts, "before string, word string, toxic bigint, ordinary bigint")
+    evidence = toxicity.learn(table(spark, ["be a b c"] * 10), "text", known)
+    # A quarter of all words in documents is "be", so ordinary texts are expected to hold "then be" too.
+    assert 1 < evidence.pairs["then", "be"] < 1.6
+
+
+def test_every_pair_of_a_text_counts_once(spark):
+    texts = spark.createDataFrame([(1, "a x b x a x")], "toxic int, text string")
+    pairs = {(r["before"], r["word"]): r["toxic"] for r in toxicity.pair_counts(texts).collect()}
+    assert pairs == {("", "a"): 1, ("a", "x"): 1, ("x", "b"): 1, ("b", "x"): 1, ("x", "a"): 1}
+
+
 def test_neighbours_against_all_pairs(spark):
     generator = np.random.default_rng(3)
     vectors = generator.normal(size=(1500, 16)) * generator.uniform(0.5, 2, (1500, 1))
