@@ -138,9 +138,11 @@ def test_neighbours_against_all_pairs(spark):
     assert vector_search.nearest_neighbours(table_.limit(0), "id % 20 = 0").count() == 0
 
 
+CALLS = "array<struct<id: string, name: string, arguments: string>>"
+MESSAGES = f"conversation bigint, turn int, role string, text string, tool_calls {CALLS}, call_id string"
+
+
 def test_tool_calls_are_linked_checked_and_ordered(spark):
-    call = "array<struct<id: string, name: string, arguments: string>>"
-    schema = f"conversation bigint, turn int, role string, text string, tool_calls {call}, call_id string"
     rows = [
         (1, 0, "assistant", None, [("b", "add", '{"y": {"$ref": "a"}, "x": 1}'), ("a", "add", '{"y":2,  "x":1}')], None),
         (1, 1, "tool", "3", None, "a"),
@@ -151,7 +153,7 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
         (2, 1, None, None, None, None),
     ]
     tools = [("add", '{"properties": {"x": {"type": "integer"}, "y": {"type": "integer"}}, "required": ["x", "y"]}')]
-    linked = tool_calls.link_tool_calls(spark.createDataFrame(rows, schema), spark.createDataFrame(tools, "name string, parameters string"))
+    linked = tool_calls.link_tool_calls(spark.createDataFrame(rows, MESSAGES), spark.createDataFrame(tools, "name string, parameters string"))
     found = {r["call_id"]: r for r in linked.collect()}
     assert {name: r["problem"] for name, r in found.items()} == {
         "a": None, "b": None, "c": "arguments break the schema", "d": "unknown tool", "e": "arguments are no object",
@@ -160,3 +162,39 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert (found["a"]["level"], found["b"]["level"]) == (0, 1)
     assert found["a"]["record"] == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
     assert list(json.loads(found["b"]["record"])["arguments"]) == ["x", "y"]
+
+
+def test_arguments_are_checked_at_every_depth(spark):
+    schema = {
+        "properties": {
+            "unit": {"enum": ["km", 1, None]},
+            "size": {"type": ["integer", "null"]},
+            "place": {"type": "object", "properties": {"zip": {"type": "string"}}, "required": ["zip"], "additionalProperties": False},
+            "tags": {"type": "array", "items": {"type": "array", "items": {"type": "string"}}},
+        },
+        "additionalProperties": {"type": "boolean"},
+    }
+    good = [
+        {}, {"unit": "km"}, {"unit": 1}, {"unit": None}, {"size": None}, {"size": 3}, {"place": {"zip": "1"}}, {"tags": [["a"], []]}, {"more": True},
+        {"tags": [[{"$ref": "0"}]]},
+    ]
+    bad = [
+        {"unit": "m"}, {"size": "3"}, {"place": {}}, {"place": {"zip": 1}}, {"place": {"zip": "1", "x": 1}}, {"tags": ["a"]}, {"tags": [["a", 1]]}, {"more": 1},
+    ]
+    calls = [(str(i), "find", json.dumps(arguments)) for i, arguments in enumerate(good + bad)]
+    rows = [(1, 0, "assistant", None, calls, None)] + [(1, i + 1, "tool", "", None, str(i)) for i in range(len(calls))]
+    messages = spark.createDataFrame(rows, MESSAGES)
+    tools = spark.createDataFrame([("find", json.dumps(schema))], "name string, parameters string")
+    found = {int(r["call_id"]): r["problem"] for r in tool_calls.link_tool_calls(messages, tools).collect()}
+    assert found == {i: None if i < len(good) else "arguments break the schema" for i in range(len(calls))}
+
+
+def test_calls_that_repeat_an_id_have_levels_of_their_own(spark):
+    arguments = ["{}", '{"x": {"$ref": "a"}}', '{"x": {"$ref": "b"}}', '{"x": {"$ref": "gone"}}']
+    calls = [("a", "f", arguments[0]), ("b", "f", arguments[1]), ("a", "f", arguments[2]), ("b", "f", arguments[1]), ("a", "f", arguments[3])]
+    rows = [(1, i, "assistant", None, [call], None) for i, call in enumerate(calls)]
+    rows += [(1, 10 + i, "tool", "", None, call[0]) for i, call in enumerate(calls)]
+    tools = spark.createDataFrame([("f", "{}")], "name string, parameters string")
+    found = tool_calls.link_tool_calls(spark.createDataFrame(rows, MESSAGES), tools).orderBy("turn").collect()
+    assert [r["level"] for r in found] == [0, 1, 2, 3, None]
+    assert [r["problem"] for r in found] == [None] * 4 + ["waits for a missing call"]
