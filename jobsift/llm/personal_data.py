@@ -1,7 +1,7 @@
 """Personal data in texts: patterned identifiers, and others found by the words that lead up to them.
 
 Emails, addresses of machines, payment cards and phone numbers are found by their form. They are the seeds: the two words
-before a seed are a lexical pattern. Patterns and the tokens that follow them form a graph, which is scored in turns. A
+before a seed, or the only one on its line, are a lexical pattern. Patterns and the tokens that follow them form a graph, which is scored in turns. A
 pattern scores by the share of its tokens that are known to be personal, a token by the patterns it follows. Tokens
 behind patterns with a high score and enough seeds are personal data too, whatever their form.
 
@@ -27,8 +27,9 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Tokens that may be identifiers: four digits or more and no blank.
-CANDIDATE = r"(?<!\S)\S*?[0-9]\S*+"
+# Tokens that may be identifiers: four digits or more, in groups between single blanks or in one token.
+DIGIT_GROUP = r"[(+]?[0-9][0-9()/.-]*+"
+CANDIDATE = rf"(?<!\S)(?:{DIGIT_GROUP}(?:\x20{DIGIT_GROUP}(?![^\s,;:!?]))++[,;:!?]*+(?!\S)|\S*?[0-9]\S*+)"
 CANDIDATE_DIGITS = 4
 # Characters before a token that are searched for the words that lead up to it.
 CUE_CHARS = 64
@@ -48,11 +49,12 @@ def matches(text: Column, pattern: str) -> Column:
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        cue = F.right(pair["gap"], F.lit(CUE_CHARS))
-        found = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), cue.alias("before"))
-        return F.struct(end.alias("at"), F.array_append(done["found"], found).alias("found"))
+        before = F.right(F.concat(done["tail"], pair["gap"]), F.lit(CUE_CHARS))
+        found = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
+        tail = F.right(F.concat(done["tail"], pair["gap"], pair["value"]), F.lit(CUE_CHARS))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.array_append(done["found"], found).alias("found"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("found")), add, lambda done: done["found"])
 
 
 def digits(value: Column) -> Column:
@@ -104,15 +106,16 @@ def patterned(text: Column) -> Column:
 
 
 def cue(before: Column) -> Column:
-    """The last two words before a token, lower-cased; empty if there are fewer on its line."""
-    return F.lower(F.regexp_extract(before, r"(?:^|\s)(\S+[\x20\t]+\S+)[\x20\t]*$", 1))
+    """The last two words before a token, or the only one on its line, lower-cased and with all numbers alike."""
+    words = F.regexp_extract(before, r"(?:(?:^|\s)(?=\S+[\x20\t]+\S)|(?:^|[\r\n])[\x20\t]*)(\S+(?:[\x20\t]+\S+)?)[\x20\t]*$", 1)
+    return F.regexp_replace(F.lower(words), "[0-9]+", "0")
 
 
 def scan_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc``, patterned identifiers (``base``) and other ``candidates`` of every document, without its text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     read = docs.select(text_key(id_col, text_col).alias("doc"), text.alias("text"))
-    found = read.select("doc", patterned(F.col("text")).alias("base"), F.when(F.col("text").rlike("[0-9]{2}"), matches(F.col("text"), CANDIDATE)).alias("tokens"))
+    found = read.select("doc", patterned(F.col("text")).alias("base"), F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), CANDIDATE)).alias("tokens"))
     free = lambda token: ~F.exists("base", lambda hit: (hit["start"] < token["end"]) & (token["start"] < hit["end"]))
     enough = lambda token: F.length(digits(token["value"])) >= CANDIDATE_DIGITS
     return found.select("doc", "base", F.filter("tokens", lambda token: enough(token) & free(token)).alias("candidates"))

@@ -179,6 +179,16 @@ def test_cues_of_known_identifiers_find_unseen_ones(spark):
     assert found[9] == texts[9]
 
 
+@pytest.mark.parametrize(
+    ("lead", "number"), [("Hello\nPhone: ", "0301234567"), ("flat 12 phone ", "0301234567"), ("call me on ", "030 123 4567"), ("call me on ", "(030) 123-4567,")]
+)
+def test_labels_numbers_and_groups_of_digits_lead_to_identifiers(spark, lead, number):
+    # Made-up phone numbers.
+    texts = [f"{lead}+49 30 {i}234567" for i in range(1, 9)] + [f"{lead}{number} thanks", f"in the year {number}"]
+    found = [r["text"] for r in personal_data.redact(table(spark, texts)).orderBy("doc_id").collect()]
+    assert found[-2:] == [f"{lead}[PHONE] thanks", texts[-1]]
+
+
 @pytest.mark.parametrize("operator", [quality_rules.quality_rules, packing.pack_documents, personal_data.redact, personal_data.find_personal_data])
 def test_empty_tables(spark, operator):
     assert operator(table(spark, [])).count() == 0
