@@ -56,8 +56,8 @@ def test_phrases_equal_a_plain_count(spark):
 
 def test_repeated_passages_are_cut_alike():
     passage = " ".join(f"word{i}" for i in range(200))
-    alone = {row["chunk"] for row in phrases.parse(passage)}
-    inside = {row["chunk"] for row in phrases.parse(f"something before {passage} and after")}
+    alone = set(phrases.parse(passage.encode())[0].to_pylist())
+    inside = set(phrases.parse(f"something before {passage} and after".encode())[0].to_pylist())
     assert len(alone) > 5 and len(alone - inside) <= 2
 
 
