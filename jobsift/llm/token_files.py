@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from jobsift.llm.common import map_texts, read_corpus, stored
-from jobsift.llm.vocabularies import UnitEncoder, byte_encoding, tokenizer_dir
+from jobsift.llm.common import ROWS_AT_ONCE, map_texts, read_corpus, stored
+from jobsift.llm.vocabularies import byte_encoding, tokenizer_dir
 from jobsift.sources.writers import new_run_id, shared_dir
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -107,10 +108,9 @@ def document_ids(docs: DataFrame, id_col: str, text_col: str, vocabulary: str) -
     """``id`` and ``packed``: the little-endian 32-bit ids of every whole text and its end token, compressed for the way."""
 
     def make():
-        encoder = UnitEncoder(byte_encoding(vocabulary))
-        end = np.array([END_TOKEN], "<u4").tobytes()
+        encode = byte_encoding(vocabulary).encode_ordinary
         compress = zstandard.ZstdCompressor(level=1).compress
-        return lambda texts: [[compress(encoder.encode(text) + end) for text in texts]]
+        return lambda texts: [[compress(array("I", [*encode(text), END_TOKEN]).tobytes()) for text in texts]]
 
     return map_texts(docs, id_col, text_col, "packed binary", make)
 
@@ -126,7 +126,9 @@ def token_frequencies(packed: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in unpacked(batch.column(0)):
+            # Counts are as long as the vocabulary, so documents are counted many at a time.
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                ids = np.concatenate(list(unpacked(batch.column(0).slice(at, ROWS_AT_ONCE))))
                 found = np.bincount(ids, minlength=len(total))
                 found[: len(total)] += total
                 total = found
