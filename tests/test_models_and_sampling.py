@@ -85,6 +85,19 @@ def test_smote_neighbours_among_equal_lengths(spark):
         assert r["neighbour_job_id"] == expected
 
 
+def test_smote_compares_few_of_many_equal_lengths(spark):
+    """Thousands of rows of one length: other numerics and groups of shared terms keep most blocks apart."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(3000):
+        kind = i % 60
+        rows += [(i, "desc_length", 700.0, 1), (i, "profile_completeness", float(kind % 7), 1), (i, "has_salary", float(kind % 2), 1)]
+        rows += [(i, f"t{kind}", 0.8, 1), (i, f"t{kind + 1}", 0.6 - 0.01 * rng.random(), 1)]
+    vectors = smote._in_blocks(smote._vectors(spark.createDataFrame(rows, "job_id long, feature string, value double, fraudulent int")), 42, 50)
+    judged = vectors.withColumn("radius", F.lit(0.05))
+    assert smote._blocks_in_reach(judged).count() < 60 * 60 / 10
+
+
 def test_balanced_rows_lie_between_base_and_neighbour(spark):
     rows = spark.createDataFrame(
         [(1, "a", 2.0, 1), (1, "b", 4.0, 1), (2, "b", 8.0, 1), (2, "c", 1.0, 1), (3, "a", 5.0, 0)],
