@@ -43,16 +43,24 @@ def term_model(model_terms: DataFrame) -> DataFrame:
     return t
 
 
-def text_margin(postings: DataFrame, model_terms: DataFrame) -> DataFrame:
-    """Per posting with any model term: ``job_id, text_margin`` = sum of coefficient * weight."""
+def text_margin(postings: DataFrame, model_terms: DataFrame, keywords: int = 0) -> DataFrame:
+    """Per posting with any model term: ``job_id, text_margin`` = sum of coefficient * weight.
+
+    With ``keywords``, also that many terms with the largest positive products, largest first, ties by term.
+    """
     terms = term_model(model_terms)
     occurrences = posting_terms(postings).join(terms.select("term"), "term", "left_semi")
     counts = occurrences.groupBy("job_id", "term").agg(F.count(F.lit(1)).alias("count"))
     raw = counts.join(terms, "term").withColumn("_raw", (F.log(F.col("count").cast("double")) + 1.0) * F.col("idf"))
+    towards_fraud = F.struct((F.col("coefficient") * F.col("_raw")).alias("push"), "term")
+    found = [F.collect_list(F.when(F.col("coefficient") > 0, towards_fraud)).alias("_terms")] if keywords else []
     per = raw.groupBy("job_id").agg(
-        F.sum(F.col("coefficient") * F.col("_raw")).alias("_dot"), F.sum(F.col("_raw") * F.col("_raw")).alias("_sq")
+        F.sum(F.col("coefficient") * F.col("_raw")).alias("_dot"), F.sum(F.col("_raw") * F.col("_raw")).alias("_sq"), *found
     )
-    return per.select("job_id", (F.col("_dot") / F.sqrt("_sq")).alias("text_margin"))
+    # A posting has few terms, so its own list is sorted in place.
+    ranked = F.array_sort(F.transform("_terms", lambda t: F.struct((-t["push"] / F.sqrt("_sq")).alias("minus"), t["term"].alias("term"))))
+    best = [F.slice(ranked, 1, keywords)["term"].alias("keywords")] if keywords else []
+    return per.select("job_id", (F.col("_dot") / F.sqrt("_sq")).alias("text_margin"), *best)
 
 
 def numeric_margin(intercept: float, numerics: dict[str, float]) -> Column:
@@ -86,7 +94,7 @@ def verdict_reason(probability: Column, flag_count: Column) -> Column:
         )
         .when(
             probability >= FLAG_THRESHOLD,
-            F.format_string("%s%% fraud probability, above the %d%% threshold with %d red flag(s); the wording weighed most",
+            F.format_string("%s%% fraud probability, above the %d%% threshold with %d red flag(s); the text contributed strongly",
                             pct, F.lit(int(FLAG_THRESHOLD * 100)), flag_count),
         )
         .when(
@@ -99,16 +107,17 @@ def verdict_reason(probability: Column, flag_count: Column) -> Column:
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:
-    """Add ``triggered`` red-flag names and ``reason`` to scored postings (needs curated flag columns)."""
+    """Add the names of ``triggered`` and ``clear`` red flags and the ``reason`` to scored postings (needs curated flag columns)."""
     triggered = F.array_compact(F.array(*[F.when(F.expr(c), F.lit(n)) for n, _, c in RED_FLAGS]))
-    out = scored.withColumn("triggered", triggered)
+    clear = F.array_compact(F.array(*[F.when(~F.expr(c), F.lit(ok)) for _, ok, c in RED_FLAGS]))
+    out = scored.withColumns({"triggered": triggered, "clear": clear})
     return out.withColumn("reason", verdict_reason(F.col("probability"), F.col("red_flag_count")))
 
 
-def with_scores(postings: DataFrame, model_terms: DataFrame) -> DataFrame:
-    """Add ``margin, probability, is_fraud, risk_level, red_flag_count`` to postings with curated features."""
+def with_scores(postings: DataFrame, model_terms: DataFrame, keywords: int = 0) -> DataFrame:
+    """Add ``margin, probability, is_fraud, risk_level, red_flag_count`` (and ``keywords``) to postings with curated features."""
     intercept, numerics = numeric_coefficients(model_terms)
-    text = text_margin(postings, model_terms)
+    text = text_margin(postings, model_terms, keywords)
     joined = postings.join(text, "job_id", "left")
     margin = numeric_margin(intercept, numerics) + F.coalesce(F.col("text_margin"), F.lit(0.0))
     return (

@@ -14,16 +14,25 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from jobsift.operators import rules
-from jobsift.operators.curate import CURATED_COLUMNS, curated_postings
+from jobsift.operators.curate import (
+    CURATED_COLUMNS,
+    backfill_features,
+    curated_postings,
+    first_per_key,
+)
+from jobsift.operators.geo import resolve_country
 from jobsift.plans.view_definitions import REPORT_VIEWS
+from jobsift.sources.csv import read_postings_csv
 from jobsift.sources.postings import CURATED_TABLE, SOURCE_PROPERTY, is_current, scan_postings, source_files
-from jobsift.sources.tables import Tables
-from jobsift.sources.writers import append_run, latest_snapshot, shared_dir, write_snapshot
+from jobsift.sources.tables import JOB_ADS_SCHEMA, Tables
+from jobsift.sources.writers import append_run, replace_folder, shared_dir, write_snapshot
 
 log = logging.getLogger(__name__)
 
+IMPORTED_TABLE = "imported_postings"
 
 
 def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> str:
@@ -44,6 +53,20 @@ def point_table(spark: SparkSession, name: str, path: str, source: str, fmt: str
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = :source)", args={"source": source})
 
 
+def _store_curated(spark: SparkSession, raw: DataFrame, table: str, files: str, warehouse_dir: str | None) -> DataFrame:
+    """Curate ``raw``, write it as a new snapshot of ``table``, check its row count and point the table at it."""
+    path = write_snapshot(curated_postings(raw), os.path.join(_warehouse(spark, warehouse_dir), table))
+    stored = spark.read.parquet(path)
+    written = stored.count()
+    # Both counts read only job_id (a pruned scan) and aggregate map-side.
+    counts = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("job_id").alias("ids")).first()
+    if written != counts["ids"]:
+        raise RuntimeError(f"curated snapshot {path} holds {written} rows for {counts['ids']} distinct job_ids")
+    log.warning("%s: %d raw rows, %d repeated job_id rows dropped, %d written to %s", table, counts["rows"], counts["rows"] - written, written, path)
+    point_table(spark, table, path, files)
+    return stored.select(*CURATED_COLUMNS)
+
+
 def curate_postings(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Curate job_ads into the ``job_postings`` table and return the stored rows.
 
@@ -52,22 +75,29 @@ def curate_postings(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     that it holds one row per distinct job_id, then points the table at it. The
     number of repeated job_id rows dropped is logged.
     """
-    files = source_files(spark, Tables(spark, tables_dir).path("job_ads"))
-    raw = Tables(spark, tables_dir).job_ads
-    curated = curated_postings(raw)
-    table_dir = os.path.join(_warehouse(spark, warehouse_dir), CURATED_TABLE)
-    path = write_snapshot(curated, table_dir)
-    stored = spark.read.parquet(path)
-    written = stored.count()
-    # Both counts read only job_id (a pruned scan) and aggregate map-side.
-    counts = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("job_id").alias("ids")).first()
-    raw_rows, distinct_ids = counts["rows"], counts["ids"]
-    if written != distinct_ids:
-        raise RuntimeError(f"curated snapshot {path} holds {written} rows for {distinct_ids} distinct job_ids")
-    dropped = raw_rows - written
-    log.warning("curate_postings: %d raw rows, %d repeated job_id rows dropped, %d written to %s", raw_rows, dropped, written, path)
-    point_table(spark, CURATED_TABLE, path, files)
-    return stored.select(*CURATED_COLUMNS)
+    tables = Tables(spark, tables_dir)
+    return _store_curated(spark, tables.job_ads, CURATED_TABLE, source_files(spark, tables.path("job_ads")), warehouse_dir)
+
+
+def import_postings_csv(spark: SparkSession, path: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Curate a CSV export of raw postings into the ``imported_postings`` table, in place of an earlier import; return its rows.
+
+    Repeated jobs keep their first row, by ``line_no`` or else by the order of the file.
+    """
+    raw = read_postings_csv(spark, path).where("job_id IS NOT NULL")
+    return _store_curated(spark, raw, IMPORTED_TABLE, source_files(spark, path), warehouse_dir).drop("inserted_at")
+
+
+def prepare_dashboard_data(postings: DataFrame, geo_codes: DataFrame) -> DataFrame:
+    """First row per job of exported postings (see ``read_csv_columns``), with the columns they lack derived.
+
+    Columns they have keep their values, except ``country``, which always follows from the location.
+    """
+    first = first_per_key(postings).drop("line_no", "country")
+    kinds = {field.name: field.dataType for field in JOB_ADS_SCHEMA if field.name not in first.columns}
+    lacking = {name: F.lit(None).cast(kinds[name]) for name in kinds if isinstance(kinds[name], StringType) or name == "fraudulent"}
+    whole = backfill_features(first.withColumns(lacking))
+    return resolve_country(whole, geo_codes).withColumn("country", F.col("country_name")).select(*[name for name in CURATED_COLUMNS if name != "inserted_at"])
 
 
 # CSV options that keep text intact: quotes escaped by doubling, white space and
@@ -99,21 +129,19 @@ CSV_READ_OPTIONS = {
 
 
 def export_postings_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Write curated postings (no ``inserted_at``) as a CSV snapshot with a header; return it read back.
+    """Write curated postings (no ``inserted_at``) as one CSV folder with a header; return it read back.
 
-    Each run writes a new ``version=`` folder under ``folder``; :func:`read_postings_export`
-    reads the newest one, so writing twice leaves one current copy.
+    An earlier export in the same folder is replaced (see ``replace_folder``).
     """
     curated = scan_postings(spark, tables_dir, None).drop("inserted_at")
     target = folder or os.path.join(shared_dir(spark), "exports", "postings_csv")
-    path = write_snapshot(curated, target, fmt="csv", **CSV_WRITE_OPTIONS)
-    return spark.read.schema(curated.schema).options(**CSV_READ_OPTIONS).csv(path)
+    replace_folder(curated, target, "csv", **CSV_WRITE_OPTIONS)
+    return read_postings_export(spark, target, curated.schema)
 
 
-def read_postings_export(spark: SparkSession, folder: str, schema) -> DataFrame | None:
-    """The newest CSV snapshot under ``folder`` read with ``schema``, or None."""
-    path = latest_snapshot(spark, folder)
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path) if path else None
+def read_postings_export(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The CSV export in ``folder`` read with ``schema``."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(folder)
 
 
 def publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,17 +2,20 @@
 
 A production run curates job_ads once into the stored ``job_postings`` table
 (see :mod:`jobsift.plans.curation`); reports then read that table. When no
-stored table is given, or it is empty, postings are derived lazily from raw
-job_ads in the same plan.
+stored table is given, or it is out of date, postings are derived lazily from raw
+job_ads in the same plan: the Parquet table, or a CSV export where there is none.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.curate import curated_postings, enriched_postings, first_per_key
-from jobsift.sources.tables import Tables
+from jobsift.sources.csv import read_postings_csv
+from jobsift.sources.tables import Tables, read_job_ads
 
 
 # Catalog name of the stored curated table, and the table property that says which files it was built from.
@@ -20,6 +23,21 @@ CURATED_TABLE = "job_postings"
 SOURCE_PROPERTY = "jobsift.source"
 
 
+def job_ads_path(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the raw postings in ``tables_dir``: the Parquet table, or else ``job_ads.csv`` (a file or a folder)."""
+    for path in (Tables(spark, tables_dir).path("job_ads"), os.path.join(tables_dir, "job_ads.csv")):
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+            return path
+    raise FileNotFoundError(f"no job_ads.parquet or job_ads.csv in {tables_dir}")
+
+
+def raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw postings as exported, with repeated jobs, from the Parquet table or a CSV export."""
+    path = job_ads_path(spark, tables_dir)
+    return read_postings_csv(spark, path) if path.endswith(".csv") else read_job_ads(spark, path)
+
+
 def source_files(spark: SparkSession, path: str) -> str:
     """Names a table's files with their sizes and times, so that any change of the input shows."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
@@ -32,26 +50,26 @@ def is_current(spark: SparkSession, tables_dir: str, table: str) -> bool:
     if not spark.catalog.tableExists(table):
         return False
     rows = spark.sql(f"SHOW TBLPROPERTIES {table}").where(f"key = '{SOURCE_PROPERTY}'").collect()
-    return bool(rows) and rows[0]["value"] == source_files(spark, Tables(spark, tables_dir).path("job_ads"))
+    return bool(rows) and rows[0]["value"] == source_files(spark, job_ads_path(spark, tables_dir))
 
 
 def scan_postings(spark: SparkSession, tables_dir: str, curated_table: str | None = None) -> DataFrame:
     """Curated postings: the stored table while job_ads is as it was then, else derived from job_ads."""
     if curated_table and is_current(spark, tables_dir, curated_table):
         return spark.table(curated_table)
-    return curated_postings(Tables(spark, tables_dir).job_ads)
+    return curated_postings(raw_postings(spark, tables_dir))
 
 
 def load_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated postings derived from the job_ads table in ``tables_dir``."""
-    return curated_postings(Tables(spark, tables_dir).job_ads)
+    return curated_postings(raw_postings(spark, tables_dir))
 
 
 def load_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched postings (first row per job, derived columns, NULLs kept)."""
-    return enriched_postings(Tables(spark, tables_dir).job_ads)
+    return enriched_postings(raw_postings(spark, tables_dir))
 
 
 def load_first_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw job_ads columns of the first row per job_id."""
-    return first_per_key(Tables(spark, tables_dir).job_ads).drop("line_no")
+    return first_per_key(raw_postings(spark, tables_dir)).drop("line_no")

@@ -1,6 +1,6 @@
 """Writing results: append-only runs and versioned snapshots.
 
-Nothing here deletes data. An "append" adds a new ``run=<id>`` folder under the
+Nothing here deletes data. A folder that must keep its name is swapped for a new one, and the earlier copy stays beside it. An "append" adds a new ``run=<id>`` folder under the
 output folder; a "replace" writes a new ``version=<id>`` snapshot, and readers
 take the newest one. Each write goes to a folder that does not exist yet, so a
 failed or repeated attempt never clobbers finished output, and a rerun of the
@@ -64,16 +64,23 @@ def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet", **option
     return path
 
 
-def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest version under ``table_dir``, or None when there is none."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, n, "_SUCCESS"))))
-    return os.path.join(table_dir, versions[-1]) if versions else None
+def replace_folder(df: DataFrame, folder: str, fmt: str, **options) -> None:
+    """Write ``df`` to ``folder`` in place of what an earlier run wrote there.
+
+    The new copy is written beside the folder and takes its place only when it is complete, so a failed run leaves the
+    earlier one. That one is renamed to ``<folder>.before-<id>``, not deleted. A folder with other contents is refused.
+    """
+    spark, folder, run = df.sparkSession, folder.rstrip("/"), new_run_id()
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    target, fresh = path(folder), path(f"{folder}.new-{run}")
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(target) and len(fs.listStatus(target)) and not fs.exists(path(target, "_SUCCESS")):
+        raise FileExistsError(f"{folder} holds files that no finished export wrote")
+    df.write.format(fmt).options(**options).mode("errorifexists").save(fresh.toString())
+    if fs.exists(target) and not fs.rename(target, path(f"{folder}.before-{run}")):
+        raise OSError(f"cannot set the earlier copy of {folder} aside")
+    if not fs.rename(fresh, target):
+        raise OSError(f"cannot move the new copy to {folder}")
 
 
 def count_rows(df: DataFrame) -> int:

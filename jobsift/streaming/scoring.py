@@ -5,23 +5,27 @@ Each micro-batch runs the same batch functions as the table jobs through
 restart rewrites exactly its own output: together with the checkpointed source
 offsets, every row lands once.
 
-Redelivered requests are identical, so the stream's own state, partitioned by
-request id, drops them. Repeated postings differ, and the first row of a batch
-counts: those of earlier batches are found among the ids already scored.
+The streams' own state, partitioned by id, drops what was seen before. Redelivered
+requests are identical, so any one counts; of the rows of a posting, which differ,
+the first does. The state lies in RocksDB, on disk, as it grows with the number of ids.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Iterator
+from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from jobsift.functions.numeric import ratio_half_up
-from jobsift.operators import rules, scoring
-from jobsift.operators.curate import conform, derive_features, first_per_key
+from jobsift.operators import evaluation, rules, scoring
+from jobsift.operators.curate import conform, derive_features
 from jobsift.sources.tables import CHECK_REQUESTS_SCHEMA, JOB_ADS_SCHEMA, Tables
 from jobsift.sources.writers import new_run_id, shared_dir
 
@@ -29,6 +33,8 @@ log = logging.getLogger(__name__)
 
 SCORE_COLUMNS = ("job_id", "probability", "is_fraud", "risk_level", "red_flag_count")
 BATCH_COLUMN = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,23 +53,6 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(path)
 
 
-def _committed(spark: SparkSession, out_dir: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    """Rows of the output written by batches before ``batch_id`` (None when there are none)."""
-    jpath, fs = _fs(spark, out_dir)
-    if not fs.exists(jpath):
-        return None
-    done = [
-        s.getPath().getName()
-        for s in fs.listStatus(jpath)
-        if s.isDirectory() and s.getPath().getName().startswith(f"{BATCH_COLUMN}=")
-        and int(s.getPath().getName().split("=", 1)[1]) < batch_id
-        and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    if not done:
-        return None
-    return spark.read.option("basePath", out_dir).parquet(*[os.path.join(out_dir, d) for d in done]).select(*columns)
-
-
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``batch_id=<id>`` under ``out_dir``; a replay rewrites only that folder."""
     path = os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}")
@@ -76,30 +65,38 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def run_available(stream: DataFrame, handler, checkpoint_dir: str, name: str) -> None:
     """Process everything available now in micro-batches, then stop."""
-    query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.queryName(name).foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    # A query keeps the store it was started with; the session's own setting comes back at once.
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
 # ---------------------------------------------------------------- postings
 
+def first_rows(postings: DataFrame) -> DataFrame:
+    """The first row of each job in the stream, by ``line_no``; the state keeps one mark per job that was seen."""
+
+    def first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if not state.exists:
+            best = reduce(lambda a, b: a if a["line_no"].iloc[0] <= b["line_no"].iloc[0] else b, (c.nsmallest(1, "line_no") for c in chunks))
+            state.update((True,))
+            yield best
+
+    return postings.groupBy("job_id").applyInPandasWithState(first, postings.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+
 def postings_handler(model_terms: DataFrame, out_dir: str):
-    """foreachBatch handler: first row per new job_id, curated, scored, written by batch id."""
+    """foreachBatch handler: rows of jobs not seen before, curated, scored, written by batch id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = first_per_key(batch)
-        before = _committed(spark, out_dir, batch_id, ["job_id"])
-        if before is not None:
-            first = first.join(before, "job_id", "left_anti")
-        curated = conform(derive_features(first.drop("line_no")))
-        scores = scoring.score_postings(curated, model_terms)
-        write_batch(scores, out_dir, batch_id)
+        curated = conform(derive_features(batch.drop("line_no")))
+        write_batch(scoring.score_postings(curated, model_terms), out_dir, batch_id)
 
     return handle
 
@@ -108,7 +105,7 @@ def score_postings_stream_job(
     spark: SparkSession, job_ads_path: str, model_terms: DataFrame, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Score raw postings read as a stream; restartable from ``checkpoint_dir``. Returns all scores so far."""
-    stream = read_stream(spark, job_ads_path, JOB_ADS_SCHEMA, files_per_batch)
+    stream = first_rows(read_stream(spark, job_ads_path, JOB_ADS_SCHEMA, files_per_batch))
     run_available(stream, postings_handler(model_terms, out_dir), checkpoint_dir, "score_postings_stream")
     return spark.read.parquet(out_dir).select(*SCORE_COLUMNS)
 
@@ -116,6 +113,8 @@ def score_postings_stream_job(
 # ---------------------------------------------------------------- checker requests
 
 REQUEST_SCORE_COLUMNS = ("request_id", "submitted_at", "probability", "is_fraud", "risk_level", "red_flag_count")
+REPORT_COLUMNS = ("request_id", "probability", "is_fraud", "risk_level", "red_flag_count", "reason", "triggered", "clear", "keywords")
+REPORT_KEYWORDS = 8
 
 
 def utc_date(ts) -> "F.Column":
@@ -130,23 +129,33 @@ def daily_tallies(scored: DataFrame) -> DataFrame:
     )
 
 
-def requests_handler(model_terms: DataFrame, out_dir: str, quarantine_dir: str, daily_dir: str | None = None):
+def explained(valid: DataFrame, model_terms: DataFrame) -> DataFrame:
+    """Scores of valid requests with the verdict's reason, red flags and the keywords that push most toward fraud."""
+    scored = scoring.with_verdict(scoring.with_scores(valid, model_terms, REPORT_KEYWORDS))
+    return scored.withColumn("keywords", F.coalesce("keywords", F.array().cast("array<string>")))
+
+
+def requests_handler(
+    model_terms: DataFrame, out_dir: str, quarantine_dir: str, daily_dir: str | None = None, columns: tuple[str, ...] = REQUEST_SCORE_COLUMNS
+):
     """foreachBatch handler for requests that are not repeated: invalid ones quarantined, valid ones scored.
 
+    ``columns`` are those written of the scored requests; full reports take one pass, as plain scores do.
     With ``daily_dir``, each batch also leaves its daily tallies there. The batch is kept while it is written, so that
     the stream's state is worked through once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        checked = rules.validate_requests(batch)
+        # Features carry the request's own id as job_id; the posting that it checks again keeps another name.
+        checked = rules.validate_requests(batch.withColumn("checked_job_id", F.col("job_id")))
         invalid = checked.where(~F.col("is_valid")).select(
             "request_id", "received_at", "submitted_at", "errors", "title_chars", "descr_chars"
         )
         write_batch(invalid, quarantine_dir, batch_id)
         valid = scoring.request_features(checked.where(F.col("is_valid")))
-        scored = scoring.with_scores(valid, model_terms)
-        write_batch(scored.select(*REQUEST_SCORE_COLUMNS), out_dir, batch_id)
+        scored = explained(valid, model_terms) if "reason" in columns else scoring.with_scores(valid, model_terms)
+        write_batch(scored.select(*columns), out_dir, batch_id)
         if daily_dir:
             written = batch.sparkSession.read.parquet(os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}"))
             write_batch(daily_tallies(written), daily_dir, batch_id)
@@ -164,10 +173,11 @@ def score_requests_stream_job(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     daily_dir: str | None = None,
+    columns: tuple[str, ...] = REQUEST_SCORE_COLUMNS,
 ) -> DataFrame:
     stream = read_stream(spark, requests_path, CHECK_REQUESTS_SCHEMA, files_per_batch).dropDuplicates(["request_id"])
-    run_available(stream, requests_handler(model_terms, out_dir, quarantine_dir, daily_dir), checkpoint_dir, "score_requests_stream")
-    return spark.read.parquet(out_dir).select(*REQUEST_SCORE_COLUMNS)
+    run_available(stream, requests_handler(model_terms, out_dir, quarantine_dir, daily_dir, columns), checkpoint_dir, "score_requests_stream")
+    return spark.read.parquet(out_dir).select(*columns)
 
 
 # ---------------------------------------------------------------- daily reports
@@ -209,6 +219,26 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_requests_stream_job(spark, t.path("check_requests"), t.model_terms, out, out + "_quarantine", ckpt)
 
 
+def checker_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full fraud report of every valid request: verdict, reason, red flags and fraud keywords."""
+    t = Tables(spark, tables_dir)
+    out, ckpt = _stream_dirs(spark, "checker_reports")
+    return score_requests_stream_job(
+        spark, t.path("check_requests"), t.model_terms, out, out + "_quarantine", ckpt, columns=REPORT_COLUMNS
+    )
+
+
+def recheck_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well verdicts on re-checked postings agree with their labels, by month of submission (UTC)."""
+    t = Tables(spark, tables_dir)
+    out, ckpt = _stream_dirs(spark, "score_requests")
+    columns = ("request_id", "checked_job_id", "submitted_at", "is_fraud")
+    scored = score_requests_stream_job(spark, t.path("check_requests"), t.model_terms, out, out + "_quarantine", ckpt, columns=columns)
+    month = F.trunc(utc_date(F.col("submitted_at")), "month")
+    labelled = evaluation.labelled_scores(scored.select(F.col("checked_job_id").alias("job_id"), "is_fraud", month.alias("month")), t.job_ads)
+    return evaluation.metrics_of_flags(labelled, "is_fraud", "month")
+
+
 def _stream_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out, ckpt = _stream_dirs(spark, "score_requests")

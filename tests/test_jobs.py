@@ -6,12 +6,15 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from jobsift.operators import reports as report_operators
-from jobsift.operators import rules, scoring
+from jobsift.operators import explain, rules, scoring
+from jobsift.operators.curate import curated_postings, first_per_key
 from jobsift.plans import curation, reports
 from jobsift.plans.view_definitions import REPORT_VIEWS
+from jobsift.sources.csv import NA_TOKENS, read_postings_csv
 from jobsift.sources.postings import load_curated
 from jobsift.sources.tables import Tables
 from jobsift.streaming import scoring as streams
@@ -43,8 +46,61 @@ def test_csv_export_round_trip(spark):
     expected = load_curated(spark, folder).drop("inserted_at")
     assert back.columns == expected.columns
     assert _rows(back) == _rows(expected)
-    latest = curation.read_postings_export(spark, target, expected.schema)
-    assert latest.count() == expected.count()
+    # The second export took the place of the first.
+    assert _rows(curation.read_postings_export(spark, target, expected.schema)) == _rows(expected)
+    assert not [name for name in os.listdir(target) if os.path.isdir(os.path.join(target, name))]
+
+
+def test_export_refuses_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        curation.export_postings_csv(spark, data_dir("sf0.001"), str(tmp_path))
+    assert os.listdir(tmp_path) == ["notes.txt"]
+
+
+def _written_csv(spark, folder: str, path: str, drop: str = "") -> str:
+    Tables(spark, folder).job_ads.drop(drop).write.options(**curation.CSV_WRITE_OPTIONS).csv(path)
+    return path
+
+
+def test_imported_csv_equals_curated_table(spark, tmp_path):
+    folder = data_dir("odd")
+    path = _written_csv(spark, folder, str(tmp_path / "csv"))
+    imported = curation.import_postings_csv(spark, path)
+    missing = F.udf(lambda text: None if text in NA_TOKENS else text)
+    raw = Tables(spark, folder).job_ads
+    raw = raw.select(*[missing(c).alias(c) if kind == "string" else c for c, kind in raw.dtypes])
+    assert _rows(imported) == _rows(curated_postings(raw))
+    assert _rows(curation.import_postings_csv(spark, path)) == _rows(spark.table(curation.IMPORTED_TABLE))
+
+
+def test_rows_without_line_numbers_keep_the_order_of_their_files(spark, tmp_path):
+    # Made-up rows: the larger file comes later by name, and Spark reads larger files first.
+    os.makedirs(tmp_path / "csv")
+    (tmp_path / "csv/a.csv").write_text('title,job_id\n"first\nrow",1\nfirst,2\n')
+    (tmp_path / "csv/b c.csv").write_text("title,job_id\n" + "later,1\n" * 3000 + "later,3\nlast,3\n")
+    found = {r["job_id"]: r["title"] for r in first_per_key(read_postings_csv(spark, str(tmp_path / "csv"))).collect()}
+    assert found == {1: "first\nrow", 2: "first", 3: "later"}
+
+
+def test_reports_run_from_a_folder_with_only_a_csv(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    _written_csv(spark, folder, str(tmp_path / "job_ads.csv"), "line_no")
+    assert reports.fraud_overview(spark, str(tmp_path)).collect() == reports.fraud_overview(spark, folder).collect()
+
+
+def test_dashboard_columns_are_derived_only_where_they_lack(spark):
+    # Made-up rows.
+    rows = [(7, " US, NY, New York ", None, " ", "pay 100%", None, 1, 5), (7, "DE", "x", "x", "x", "x", 0, 6), (8, None, "1-2", None, None, "HR", None, 7)]
+    columns = "job_id bigint, location string, salary_range string, benefits string, description string, department string, has_questions int, line_no bigint"
+    geo = Tables(spark, data_dir("sf0.001")).geo_codes
+    prepared = curation.prepare_dashboard_data(spark.createDataFrame(rows, columns), geo)
+    found = {r["job_id"]: r for r in prepared.collect()}
+    us, unknown = found[7], found[8]
+    assert (us["country"], us["has_benefits"], us["has_salary"], us["has_urgency_words"], us["profile_completeness"]) == ("United States", 1, 0, 1, 2)
+    assert (unknown["country"], unknown["has_questions"], unknown["has_department"], unknown["profile_completeness"]) == ("Unknown", None, 1, 1)
+    again = curation.prepare_dashboard_data(prepared.withColumn("line_no", F.lit(1)), geo)
+    assert _rows(again) == _rows(prepared) and again.columns == prepared.columns
 
 
 def test_views_serve_other_sessions_and_equal_their_reports(spark):
@@ -118,6 +174,10 @@ def test_posting_stream_restart_equals_batch(spark):
     assert joined.count() == batch.count()
     assert joined.where(F.abs(F.col("s.probability") - F.col("b.probability")) > 1e-12).count() == 0
     assert joined.where(F.col("s.red_flag_count") != F.col("b.red_flag_count")).count() == 0
+    # What was scored is known from the stream's state, not from its output.
+    pq.write_table(pq.read_table(os.path.join(source, "part-0.parquet")), os.path.join(source, "part-9.parquet"))
+    elsewhere = streams.score_postings_stream_job(spark, source, model_terms, os.path.join(work, "elsewhere"), ckpt)
+    assert elsewhere.count() == 0
 
 
 def test_request_stream_and_daily_counts_after_restart(spark):
@@ -144,3 +204,30 @@ def test_request_stream_and_daily_counts_after_restart(spark):
         scored.groupBy(F.to_date("submitted_at").alias("submit_date"), "risk_level").agg(F.count("*").alias("requests"))
     )
     assert sorted(counts.collect()) == sorted(expected.select("submit_date", "risk_level", "requests").collect())
+
+
+def test_reports_explain_every_valid_request(spark):
+    folder = data_dir("sf0.001")
+    found = streams.checker_reports(spark, folder).collect()
+    t = Tables(spark, folder)
+    requests = rules.validate_requests(rules.distinct_requests(t.check_requests)).where("is_valid")
+    features = scoring.request_features(requests)
+    scores = {r["request_id"]: r for r in scoring.with_scores(features, t.model_terms).collect()}
+    keywords = {}
+    for r in explain.posting_keywords(features, t.model_terms).orderBy("rank").collect():
+        keywords.setdefault(r["job_id"], []).append(r["keyword"])
+    assert sorted(r["request_id"] for r in found) == sorted(scores)
+    for r in found:
+        assert abs(r["probability"] - scores[r["request_id"]]["probability"]) < 1e-12
+        assert r["keywords"] == keywords.get(r["request_id"], [])
+        assert len(r["triggered"]) == r["red_flag_count"] == 6 - len(r["clear"])
+        assert f"{100 * r['probability']:.1f}%" in r["reason"] and str(r["red_flag_count"]) in r["reason"]
+        if r["is_fraud"] and r["red_flag_count"] >= 3:
+            assert ", ".join(r["triggered"][:2]) in r["reason"]
+    months = streams.recheck_accuracy(spark, folder).collect()
+    labels = {r["job_id"]: r["fraudulent"] for r in t.job_ads.collect()}
+    known = [(r["submitted_at"].strftime("%Y-%m"), scores[r["request_id"]]["is_fraud"], labels[r["job_id"]]) for r in requests.collect() if r["job_id"] in labels]
+    for r in months:
+        here = [(flag, label) for month, flag, label in known if month == r["month"].strftime("%Y-%m")]
+        assert (r["tp"], r["fp"], r["fn"], r["tn"]) == tuple(here.count(pair) for pair in ((True, 1), (True, 0), (False, 1), (False, 0)))
+    assert sum(r["tp"] + r["fp"] + r["fn"] + r["tn"] for r in months) == len(known) > 0
