@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import clean_text, has_text, joined_text, urgency_flag
 from jobsift.operators.curate import NUMERIC_FEATURES
 from jobsift.operators.rules import RED_FLAGS, red_flag_count
-from jobsift.functions.text import bigrams, tokens
-from jobsift.operators.text_features import posting_terms, with_text as postings_text
+from jobsift.functions.text import bigrams
+from jobsift.operators.text_features import posting_terms, posting_tokens
 
 # Production cut-off: a posting is flagged from this probability on.
 FLAG_THRESHOLD = 0.35
@@ -139,12 +139,12 @@ def score_postings(curated: DataFrame, model_terms: DataFrame, keep: tuple[str,
     """
     intercept, numerics = numeric_coefficients(model_terms)
     terms = term_model(model_terms)
-    texted = postings_text(curated).select(
+    texted = curated.select(
         "job_id",
         *keep,
         numeric_margin(intercept, numerics).alias("_base"),
         red_flag_count().alias("red_flag_count"),
-        tokens(F.col("text")).alias("_toks"),
+        posting_tokens(curated).alias("_toks"),
     )
     occurrences = texted.select(
         "job_id", *keep, "_base", "red_flag_count", F.explode_outer(F.concat(F.col("_toks"), bigrams(F.col("_toks")))).alias("term")

@@ -8,7 +8,7 @@ vocabulary is a bounded table (its size is a parameter) and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import bigrams, combined_text, tokens
@@ -40,11 +40,17 @@ def training_labels(job_ads: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> Data
     return first_per_key(flagged).where("_long").select("job_id", "fraudulent")
 
 
+def posting_tokens(postings: DataFrame) -> Column:
+    """Words of each posting: its ``tokens`` column, or else those of its ``text``, or of its combined text."""
+    if "tokens" in postings.columns:
+        return F.col("tokens")
+    return tokens(F.col("text") if "text" in postings.columns else combined_text())
+
+
 def posting_terms(postings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per term occurrence: ``job_id, term`` (plus ``keep`` columns)."""
-    texted = postings if "text" in postings.columns else with_text(postings)
     # Tokens are computed once per posting; unigrams and bigrams both read them.
-    toks = texted.select("job_id", *keep, tokens(F.col("text")).alias("_toks"))
+    toks = postings.select("job_id", *keep, posting_tokens(postings).alias("_toks"))
     return toks.select("job_id", *keep, F.explode(F.concat(F.col("_toks"), bigrams(F.col("_toks")))).alias("term"))
 
 
@@ -57,18 +63,20 @@ def term_counts(postings: DataFrame) -> DataFrame:
     )
 
 
-def fit_vocabulary(rows: DataFrame, size: int = 5000, min_df: int = 2, max_df: float = 0.95) -> DataFrame:
-    """Learn ``term, index, df, total, idf`` from training postings.
+def term_statistics(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``term, df, total``: postings with the term and its occurrences, for each combination of the ``keep`` columns."""
+    counts = posting_terms(rows, keep).groupBy("job_id", *keep, "term").agg(F.count(F.lit(1)).alias("count"))
+    return counts.groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("total"))
+
+
+def vocabulary(statistics: DataFrame, n: int, size: int = 5000, min_df: int = 2, max_df: float = 0.95) -> DataFrame:
+    """``term, index, df, total, idf`` of the terms to learn from ``n`` postings with the given term ``statistics``.
 
     Keeps terms with ``min_df <= df <= max_df * n``, takes the ``size`` with the
     highest total count (ties by term), indexes them alphabetically and sets
-    ``idf = ln((1 + n) / (1 + df)) + 1``. Only the row count ``n`` and the final
-    vocabulary (at most ``size`` rows) reach the driver.
+    ``idf = ln((1 + n) / (1 + df)) + 1``.
     """
-    n = rows.count()
-    counts = term_counts(rows)
-    stats = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("total"))
-    kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * n)))
+    kept = statistics.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * n)))
     top = kept.orderBy(F.col("total").desc(), F.col("term").asc()).limit(size)
     return top.select(
         "term",
@@ -79,6 +87,11 @@ def fit_vocabulary(rows: DataFrame, size: int = 5000, min_df: int = 2, max_df: f
     )
 
 
+def fit_vocabulary(rows: DataFrame, size: int = 5000, min_df: int = 2, max_df: float = 0.95) -> DataFrame:
+    """Learn the :func:`vocabulary` of training postings."""
+    return vocabulary(term_statistics(rows), rows.count(), size, min_df, max_df)
+
+
 def model_vocabulary(model_terms: DataFrame) -> DataFrame:
     """``term, idf, coefficient, index`` of the term rows of a model table (index alphabetical)."""
     t = model_terms.where(F.col("kind") == "term")

@@ -168,6 +168,11 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.compare_models(_labelled(spark, tables_dir))
 
 
+def choose_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's whole precision-recall curve, with the cut-off that balances both best."""
+    return evaluation.threshold_curve(_labelled(spark, tables_dir))
+
+
 def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each model's probabilities can be read as percentages."""
     return evaluation.calibration(_labelled(spark, tables_dir))

@@ -13,13 +13,14 @@ import logging
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.frames import top_ranked
-from jobsift.operators import evaluation, models, newton, sampling, scoring, smote, text_features
+from jobsift.functions.numeric import round_half_even
+from jobsift.operators import evaluation, explain, models, newton, sampling, scoring, smote, text_features
 from jobsift.operators.curate import NUMERIC_FEATURES
 from jobsift.sources.postings import load_curated
 from jobsift.sources.tables import Tables
@@ -31,9 +32,8 @@ LOGISTIC = "Logistic Regression"
 NAIVE_BAYES = "Naive Bayes"
 RANDOM_FOREST = "Random Forest"
 DROPPED_ROWS_WARNING = 500
-VALIDATION_TOL = 1e-6
 # Folds fitted at the same time; each fits three models at once. More would let
-# small jobs (broadcasts, L-BFGS passes) queue behind forest levels for long.
+# small jobs (broadcasts, Newton passes) queue behind forest levels for long.
 FOLD_PARALLELISM = 2
 
 
@@ -124,7 +124,8 @@ def train_naive_bayes(spark: SparkSession, tables_dir: str, smoothing: float = 0
 def _split_vectors(spark: SparkSession, tables_dir: str, name: str, seed: int = 42):
     fs = model_feature_set(spark, tables_dir, name)
     split = sampling.stratified_split(fs.vectors.select("job_id", "fraudulent"), 0.2, seed).select("job_id", "split")
-    tagged = fs.vectors.join(split, "job_id")
+    # Trees depend on the order of the rows, so it is fixed: the same postings always give the same forest.
+    tagged = fs.vectors.join(split, "job_id").repartition("job_id").sortWithinPartitions("job_id")
     return fs, tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test")
 
 
@@ -150,6 +151,16 @@ def forest_importance(spark: SparkSession, tables_dir: str, k: int = 12) -> Data
     return top_ranked(table, [F.col("importance").desc(), F.col("feature").asc()], k)
 
 
+def forest_posting_keywords(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Per posting, the terms that weigh most in the trained forest: 1000 * importance * weight (4 places, half to even)."""
+    fs, model, _ = _fit_forest(spark, tables_dir)
+    importances = model.featureImportances.toArray().tolist()
+    terms = fs.names[: len(fs.names) - len(fs.numeric)]
+    table = spark.createDataFrame(list(zip(terms, importances)), "term string, importance double")
+    vocabulary = fs.vocabulary.join(table.where("importance > 0"), "term", "left")
+    return explain.weighted_keywords(load_curated(spark, tables_dir), vocabulary, "importance", k, 1000.0)
+
+
 # ---------------------------------------------------------------- oversampling
 
 def smote_oversample(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
@@ -171,83 +182,148 @@ def smote_oversample(spark: SparkSession, tables_dir: str, k: int = 3, seed: int
 
 # ---------------------------------------------------------------- full training with validation
 
-def _fit_three(spark: SparkSession, train_long: DataFrame, train_rows: DataFrame, vocab: DataFrame, numeric: list[str], name: str, seed: int = 42):
-    """Oversample the training rows, assemble vectors and fit the three classifiers."""
-    plan = smote.smote_plan(train_long, train_rows.select("job_id", "fraudulent"), k=3, seed=seed)
-    plan = spark.read.parquet(write_snapshot(plan, _work_dir(spark, f"{name}_smote_plan")))
-    balanced = smote.balanced_rows(train_long, plan)
-    index = models.feature_index(vocab, numeric)
-    size = index.count()
-    labels = balanced.select("job_id", "fraudulent").distinct()
-    vectors = models.with_all_rows(models.assemble_vectors(balanced, index, size), labels, size)
-    vectors = models.labelled(spark.read.parquet(write_snapshot(vectors, _work_dir(spark, f"{name}_vectors"))))
-    n = vectors.count()
-    # Held-out F1 at a fixed cut-off does not move with the last digits of the
-    # optimum, so these fits stop at a looser tolerance than train_logistic.
-    estimators = {
-        LOGISTIC: models.logistic(n, tol=VALIDATION_TOL),
-        NAIVE_BAYES: models.naive_bayes(),
-        RANDOM_FOREST: models.random_forest(seed=seed),
-    }
-    inputs = {LOGISTIC: vectors}
-    fits = in_parallel([lambda name=name, e=e: e.fit(inputs.get(name, vectors)) for name, e in estimators.items()])
-    saved = {m: models.save_and_reload(f, _model_dir(spark, f"{name}_{m.lower().replace(' ', '_')}")) for m, f in zip(estimators, fits)}
-    return saved, index, size, plan
+def tokenised_postings(spark: SparkSession, tables_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Training postings as every fit needs them: label, numerics and tokens, with ``split`` and, in 'train', ``fold``.
+
+    They are stored, so the text is read, cleaned and tokenised once, whatever number of models is fitted.
+    """
+    texted = training_postings(spark, tables_dir)
+    tokenised = texted.select("job_id", "fraudulent", *NUMERIC_FEATURES, text_features.posting_tokens(texted).alias("tokens"))
+    rows = spark.read.parquet(write_snapshot(tokenised, _work_dir(spark, "tokens")))
+    split = sampling.stratified_split(rows.select("job_id", "fraudulent"), 0.2, seed).select("job_id", "fraudulent", "split")
+    fold = sampling.assign_folds(split.where("split = 'train'"), folds, seed).select("job_id", "fold")
+    dealt = rows.join(split.drop("fraudulent").join(fold, "job_id", "left"), "job_id")
+    return spark.read.parquet(write_snapshot(dealt, _work_dir(spark, "training_rows")))
 
 
 def in_parallel(tasks: list, max_workers: int | None = None) -> list:
-    """Run independent Spark jobs from driver threads, so small jobs (an L-BFGS pass,
+    """Run independent Spark jobs from driver threads, so small jobs (a Newton pass,
     a tree level) of one fit fill the cores another fit leaves idle."""
     with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), max_workers or len(tasks)))) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
 
 
-def _test_vectors(test_long: DataFrame, test_rows: DataFrame, index: DataFrame, size: int) -> DataFrame:
-    vectors = models.assemble_vectors(test_long, index, size)
-    return models.labelled(models.with_all_rows(vectors, test_rows.select("job_id", "fraudulent"), size))
+class TrainedModels:
+    """Classifiers fitted on balanced training rows over a vocabulary of their own.
 
+    The logistic regression is a model table (``feature, kind, idf, coefficient``), which the scoring jobs take as it is;
+    the others are MLlib models over the same features.
+    """
 
-def _scored(fitted: dict, test: DataFrame) -> DataFrame:
-    out = None
-    for name, model in fitted.items():
-        s = models.fraud_probability(model.transform(test)).select(
-            F.lit(name).alias("model"), "job_id", F.col("probability_fraud").alias("probability"), "fraudulent"
-        )
-        out = s if out is None else out.unionByName(s)
-    return out
+    def __init__(self, spark: SparkSession, rows: DataFrame, vocabulary: DataFrame, numeric: list[str], name: str, only: tuple[str, ...] = (), seed: int = 42):
+        self.spark, self.numeric, self.name = spark, numeric, name
+        self.vocabulary = spark.read.parquet(write_snapshot(vocabulary, _work_dir(spark, f"{name}_vocabulary")))
+        self.index = models.feature_index(self.vocabulary, numeric)
+        names = [row["feature"] for row in self.index.orderBy("index").collect()]
+        self.size = len(names)
+        long_rows = text_features.feature_rows(rows, self.vocabulary, numeric)
+        long_rows = spark.read.parquet(write_snapshot(long_rows, _work_dir(spark, f"{name}_features")))
+        plan = smote.smote_plan(long_rows, rows.select("job_id", "fraudulent"), k=3, seed=seed)
+        plan = spark.read.parquet(write_snapshot(plan, _work_dir(spark, f"{name}_smote_plan")))
+        path, vectors = self._vectors(smote.balanced_rows(long_rows, plan), f"{name}_vectors")
+
+        def fit_linear() -> DataFrame:
+            weights = newton.fit_logistic(newton.read_rows(spark, path), self.size, [names.index(n) for n in numeric])
+            fitted = models.coefficient_table(spark, names, weights[:-1].tolist(), float(weights[-1]))
+            kind = F.when(F.col("feature") == "(intercept)", "intercept").when(F.col("feature").isin(numeric), "numeric").otherwise("term")
+            idf = self.vocabulary.select(F.col("term").alias("feature"), "idf")
+            table = fitted.withColumn("kind", kind).join(idf, "feature", "left").select("feature", "kind", "idf", "coefficient")
+            out = _model_dir(spark, f"{name}_logistic")
+            table.coalesce(1).write.parquet(out)
+            return spark.read.schema(table.schema).parquet(out)
+
+        def fit_other(estimator, model: str):
+            return models.save_and_reload(estimator.fit(vectors), _model_dir(spark, f"{name}_{model.lower().replace(' ', '_')}"))
+
+        fits = {
+            LOGISTIC: fit_linear,
+            NAIVE_BAYES: lambda: fit_other(models.naive_bayes(), NAIVE_BAYES),
+            RANDOM_FOREST: lambda: fit_other(models.random_forest(seed=seed), RANDOM_FOREST),
+        }
+        chosen = [model for model in fits if not only or model in only]
+        self.models = dict(zip(chosen, in_parallel([fits[model] for model in chosen]), strict=True))
+
+    def _vectors(self, long_rows: DataFrame, name: str) -> tuple[str, DataFrame]:
+        labels = long_rows.select("job_id", "fraudulent").distinct()
+        vectors = models.with_all_rows(models.assemble_vectors(long_rows, self.index, self.size), labels, self.size)
+        path = write_snapshot(vectors, _work_dir(self.spark, name))
+        # Trees depend on the order of the rows, so it is fixed.
+        return path, models.labelled(self.spark.read.parquet(path)).repartition("job_id").sortWithinPartitions("job_id")
+
+    def scores(self, rows: DataFrame) -> DataFrame:
+        """``model, job_id, probability, fraudulent`` of tokenised ``rows`` under every model, stored."""
+        linear = scoring.score_postings(rows, self.models[LOGISTIC], keep=("fraudulent",)).withColumn("model", F.lit(LOGISTIC))
+        found = [linear.select("model", "job_id", "probability", "fraudulent")]
+        others = {model: fitted for model, fitted in self.models.items() if model != LOGISTIC}
+        if others:
+            _, vectors = self._vectors(text_features.feature_rows(rows, self.vocabulary, self.numeric), f"{self.name}_test")
+            for model, fitted in others.items():
+                scored = models.fraud_probability(fitted.transform(vectors))
+                found.append(scored.select(F.lit(model).alias("model"), "job_id", F.col("probability_fraud").alias("probability"), "fraudulent"))
+        return self.spark.read.parquet(write_snapshot(reduce(DataFrame.unionByName, found), _work_dir(self.spark, f"{self.name}_scores")))
+
+
+def cross_fitted_scores(rows: DataFrame, numeric: list[str], name: str, only: tuple[str, ...] = (), seed: int = 42) -> DataFrame:
+    """Scores of every row by models that never saw its ``fold``: ``fold, model, job_id, probability, fraudulent``.
+
+    Terms are counted once per fold; the vocabulary of the other folds comes from their sums. Oversampling is also done
+    on the other folds only, so nothing of a fold reaches the models that score it.
+    """
+    spark = rows.sparkSession
+    statistics = text_features.term_statistics(rows, ("fold",))
+    statistics = spark.read.parquet(write_snapshot(statistics, _work_dir(spark, f"{name}_terms")))
+    sizes = {row["fold"]: row["count"] for row in rows.groupBy("fold").count().collect()}
+
+    def run_fold(fold: int) -> DataFrame:
+        others = statistics.where(F.col("fold") != fold).groupBy("term").agg(F.sum("df").alias("df"), F.sum("total").alias("total"))
+        vocabulary = text_features.vocabulary(others, sum(sizes.values()) - sizes[fold]).select("term", "idf")
+        trained = TrainedModels(spark, rows.where(F.col("fold") != fold), vocabulary, numeric, f"{name}{fold}", only, seed)
+        return trained.scores(rows.where(F.col("fold") == fold)).withColumn("fold", F.lit(fold))
+
+    return reduce(DataFrame.unionByName, in_parallel([lambda fold=fold: run_fold(fold) for fold in sorted(sizes)], FOLD_PARALLELISM))
+
+
+def fold_scores(rows: DataFrame, numeric: list[str], seed: int = 42) -> DataFrame:
+    """F1 of each model on each fold of the training split, with the model's mean and deviation."""
+    scored = cross_fitted_scores(rows.where("split = 'train'"), numeric, "cv", seed=seed)
+    keyed = scored.withColumn("model", F.concat_ws("|", "model", "fold"))
+    parts = F.split("model", r"\|")
+    table = evaluation.classification_metrics(keyed).select(parts[0].alias("model"), parts[1].cast("int").alias("fold"), F.col("f1_score").alias("f1"))
+    stats = table.groupBy("model").agg(F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1"))
+    return table.join(stats, "model").orderBy("model", "fold")
 
 
 def cross_validate_models(spark: SparkSession, tables_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Stratified k-fold F1 of the three classifiers on the training split.
+    """Stratified k-fold F1 of the three classifiers on the training split."""
+    return fold_scores(tokenised_postings(spark, tables_dir, folds, seed), model_features(Tables(spark, tables_dir).model_terms), seed)
 
-    Vocabulary and oversampling are fitted on the other folds each time, so no
-    information from the held-out fold leaks into training.
-    """
-    rows = training_postings(spark, tables_dir)
-    split = sampling.stratified_split(rows.select("job_id", "fraudulent"), 0.2, seed)
-    train = rows.join(split.where(F.col("split") == "train").select("job_id"), "job_id", "left_semi")
-    fold_of = sampling.assign_folds(train.select("job_id", "fraudulent"), folds, seed).select("job_id", "fold")
-    train = train.join(fold_of, "job_id")
+
+def validation_predictions(spark: SparkSession, tables_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Fraud probability of every labelled posting by a logistic regression that never saw its fold; stored as a table."""
+    rows = tokenised_postings(spark, tables_dir, folds, seed).drop("split", "fold")
+    fold = sampling.assign_folds(rows.select("job_id", "fraudulent"), folds, seed).select("job_id", "fold")
     numeric = model_features(Tables(spark, tables_dir).model_terms)
-    train = spark.read.parquet(write_snapshot(train, _work_dir(spark, "cv_rows")))
-
-    def run_fold(f: int) -> list:
-        fit_rows = train.where(F.col("fold") != f)
-        held = train.where(F.col("fold") == f)
-        vocab = text_features.fit_vocabulary(fit_rows).select("term", "idf")
-        vocab = spark.read.parquet(write_snapshot(vocab, _work_dir(spark, f"cv{f}_vocabulary")))
-        fit_long = text_features.feature_rows(fit_rows, vocab, numeric)
-        fitted, index, size, _ = _fit_three(spark, fit_long, fit_rows, vocab, numeric, f"cv{f}", seed)
-        test = _test_vectors(text_features.feature_rows(held, vocab, numeric), held, index, size)
-        metrics = evaluation.classification_metrics(_scored(fitted, test))
-        return [(r["model"], f, float(r["f1_score"])) for r in metrics.collect()]
-
-    tasks = [lambda f=f: run_fold(f) for f in range(folds)]
-    results = [row for rows in in_parallel(tasks, FOLD_PARALLELISM) for row in rows]
-    table = spark.createDataFrame(results, "model string, fold int, f1 double")
-    stats = table.groupBy("model").agg(F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1"))
-    return table.join(stats, "model").orderBy("model", "fold")
+    scored = cross_fitted_scores(rows.join(fold, "job_id"), numeric, "validation", (LOGISTIC,), seed)
+    path = write_snapshot(scored.select("job_id", "fold", "fraudulent", "probability"), os.path.join(shared_dir(spark), "validation_predictions"))
+    return spark.read.parquet(path)
+
+
+def fit_final_models(rows: DataFrame, numeric: list[str], only: tuple[str, ...] = (), seed: int = 42) -> tuple[TrainedModels, DataFrame]:
+    """The classifiers fitted on the training split of tokenised postings, and their scores of the test split."""
+    train = rows.where("split = 'train'")
+    vocabulary = text_features.fit_vocabulary(train).select("term", "idf")
+    trained = TrainedModels(rows.sparkSession, train, vocabulary, numeric, "final", only, seed)
+    return trained, trained.scores(rows.where("split = 'test'"))
+
+
+def compare_trained_models(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Train the three classifiers and compare them on the same held-out postings; metrics to 4 places, half to even."""
+    rows = tokenised_postings(spark, tables_dir, seed=seed)
+    _, scores = fit_final_models(rows, model_features(Tables(spark, tables_dir).model_terms), seed=seed)
+    metrics = evaluation.classification_metrics(scores).join(evaluation.roc_auc(scores), "model")
+    rounded = [round_half_even(name, 4).alias(name) for name in ("accuracy", "precision", "recall", "f1_score", "auc_roc")]
+    return metrics.select("model", "tp", "fp", "fn", "tn", *rounded, (F.col("model") == LOGISTIC).alias("chosen")).orderBy("model")
 
 
 def train_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with_cv: bool = True) -> DataFrame:
@@ -261,44 +337,31 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with
 
 def fit_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with_cv: bool = True) -> tuple[DataFrame, str]:
     """The work of :func:`train_fraud_model`; also returns the folder the model was saved in."""
-    curated = load_curated(spark, tables_dir)
-    rows = text_features.training_rows(curated)
-    seen = curated.count()
-    total = rows.count()
-    dropped = seen - total
+    labels = load_curated(spark, tables_dir).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fraudulent") == 1).alias("f")).first()
+    rows = tokenised_postings(spark, tables_dir, seed=seed)
+    sizes = {row["split"]: row["count"] for row in rows.groupBy("split").count().collect()}
+    total = sum(sizes.values())
+    dropped = labels["n"] - total
     log.info("train_fraud_model: %d postings dropped for short text", dropped)
     if dropped > DROPPED_ROWS_WARNING:
         log.warning("train_fraud_model: %d postings dropped for short text (more than %d)", dropped, DROPPED_ROWS_WARNING)
     numeric = model_features(Tables(spark, tables_dir).model_terms)
-    split = sampling.stratified_split(rows.select("job_id", "fraudulent"), 0.2, seed).select("job_id", "split")
-    tagged = rows.join(split, "job_id")
-    train = tagged.where(F.col("split") == "train")
-    test = tagged.where(F.col("split") == "test")
-    # Cross-validation is independent of the final fit: run it alongside.
-    cv_pool = ThreadPoolExecutor(max_workers=1)
-    cv_future = cv_pool.submit(cross_validate_models, spark, tables_dir, 5, seed) if with_cv else None
-    vocab = text_features.fit_vocabulary(train)
+    # Cross-validation is independent of the final fit: they run side by side.
+    tasks = [lambda: fit_final_models(rows, numeric, seed=seed)]
+    if with_cv:
+        tasks.append(lambda: fold_scores(rows, numeric, seed).where(F.col("model") == LOGISTIC).first())
+    (trained, scores), *validated = in_parallel(tasks)
+    cv = validated[0] if validated else {"mean_f1": None, "std_f1": None}
+    chosen = scores.where(F.col("model") == LOGISTIC)
+    m = evaluation.classification_metrics(chosen).first()
+    auc = evaluation.roc_auc(chosen).first()["auc_roc"]
+
     out_dir = _model_dir(spark, "fraud_classifier")
-    vocab.write.parquet(os.path.join(out_dir, "vocabulary"))
-    vocab = spark.read.parquet(os.path.join(out_dir, "vocabulary")).select("term", "idf")
-    fitted, index, size, _ = _fit_three(spark, text_features.feature_rows(train, vocab, numeric), train, vocab, numeric, "final", seed)
-    for name, model in fitted.items():
-        model.write().save(os.path.join(out_dir, name.lower().replace(" ", "_")))
-    fitted = {name: models.reload(model, os.path.join(out_dir, name.lower().replace(" ", "_"))) for name, model in fitted.items()}
-    spark.createDataFrame([(i, f) for i, f in enumerate(numeric)], "position int, feature string").write.parquet(
-        os.path.join(out_dir, "numeric_columns")
-    )
-    test_vec = _test_vectors(text_features.feature_rows(test, vocab, numeric), test, index, size)
-    scored = _scored({LOGISTIC: fitted[LOGISTIC]}, test_vec)
-    m = evaluation.classification_metrics(scored).first()
-    auc = evaluation.roc_auc(scored).first()["auc_roc"]
-    cv_mean = cv_std = None
-    if cv_future is not None:
-        cv = cv_future.result().where(F.col("model") == LOGISTIC).first()
-        cv_mean, cv_std = cv["mean_f1"], cv["std_f1"]
-    cv_pool.shutdown()
-    n_train = train.count()
-    fraud = curated.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fraudulent") == 1).alias("f")).first()
+    trained.vocabulary.write.parquet(os.path.join(out_dir, "vocabulary"))
+    trained.models[LOGISTIC].write.parquet(os.path.join(out_dir, "logistic_regression"))
+    for name in (NAIVE_BAYES, RANDOM_FOREST):
+        trained.models[name].write().save(os.path.join(out_dir, name.lower().replace(" ", "_")))
+    spark.createDataFrame(list(enumerate(numeric)), "position int, feature string").write.parquet(os.path.join(out_dir, "numeric_columns"))
     card = {
         "best_model": LOGISTIC,
         "threshold": 0.35,
@@ -307,13 +370,13 @@ def fit_fraud_model(spark: SparkSession, tables_dir: str, seed: int = 42, with_c
         "f1_score": float(m["f1_score"]),
         "accuracy": float(m["accuracy"]),
         "auc_roc": float(auc) if auc is not None else None,
-        "cv_mean_f1": cv_mean,
-        "cv_std_f1": cv_std,
+        "cv_mean_f1": cv["mean_f1"],
+        "cv_std_f1": cv["std_f1"],
         "total_records": int(total),
-        "train_samples": int(n_train),
-        "test_samples": int(total - n_train),
-        "fraud_rate_pct": (math.floor((20000 * fraud["f"] + fraud["n"]) / (2 * fraud["n"])) / 100) if fraud["n"] else None,
-        "tfidf_features": int(size - len(numeric)),
+        "train_samples": sizes.get("train", 0),
+        "test_samples": sizes.get("test", 0),
+        "fraud_rate_pct": (math.floor((20000 * labels["f"] + labels["n"]) / (2 * labels["n"])) / 100) if labels["n"] else None,
+        "tfidf_features": trained.size - len(numeric),
         "numeric_features": len(numeric),
         "smote_applied": True,
         "numeric_features_list": list(numeric),
@@ -334,10 +397,10 @@ CARD_SCHEMA = (
 
 
 def load_fraud_model(spark: SparkSession, model_dir: str) -> dict:
-    """Reload a saved fraud classifier folder: the logistic model, vocabulary, numeric column order and card."""
+    """Reload a saved fraud classifier folder: the logistic model as a model table, vocabulary, numeric column order and card."""
     numeric = [r["feature"] for r in spark.read.parquet(os.path.join(model_dir, "numeric_columns")).orderBy("position").collect()]
     return {
-        "model": LogisticRegressionModel.load(os.path.join(model_dir, "logistic_regression")),
+        "model": spark.read.parquet(os.path.join(model_dir, "logistic_regression")),
         "vocabulary": spark.read.parquet(os.path.join(model_dir, "vocabulary")),
         "numeric": numeric,
         "card": spark.read.json(os.path.join(model_dir, "model_card")),
@@ -346,12 +409,4 @@ def load_fraud_model(spark: SparkSession, model_dir: str) -> dict:
 
 def score_with_saved_model(spark: SparkSession, model_dir: str, postings: DataFrame) -> DataFrame:
     """Fraud probability of curated postings under a saved classifier: ``job_id, probability``."""
-    saved = load_fraud_model(spark, model_dir)
-    vocab = saved["vocabulary"].select("term", "idf")
-    index = models.feature_index(vocab, saved["numeric"])
-    size = index.count()
-    rows = text_features.with_text(postings)
-    long_rows = text_features.feature_rows(rows, vocab, saved["numeric"])
-    vectors = models.labelled(models.with_all_rows(models.assemble_vectors(long_rows, index, size), rows, size))
-    scored = models.fraud_probability(saved["model"].transform(vectors))
-    return scored.select("job_id", F.col("probability_fraud").alias("probability"))
+    return scoring.score_postings(postings, load_fraud_model(spark, model_dir)["model"]).select("job_id", "probability")
