@@ -31,6 +31,10 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 DIGIT_GROUP = r"[(+]?[0-9][0-9()/.-]*+"
 CANDIDATE = rf"(?<!\S)(?:{DIGIT_GROUP}(?:\x20{DIGIT_GROUP}(?![^\s,;:!?]))++[,;:!?]*+(?!\S)|\S*?[0-9]\S*+)"
 CANDIDATE_DIGITS = 4
+# Items that are gone through before their results are put away.
+SCAN_BLOCK = 32
+# Characters of a piece of text; a place in a text is looked up in its piece.
+PIECE_CHARS = 512
 # Characters before a token that are searched for the words that lead up to it.
 CUE_CHARS = 64
 
@@ -40,21 +44,53 @@ MIN_SCORE = 0.8
 ROUNDS = 3
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def scan(items: Column, state: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through an array from the left; ``step(state, item)`` gives the next state and the item's result, of type ``kind``.
+
+    Appending to an array copies it. So the state at the start of each block of items is found first, and results are
+    then collected block by block: the time grows with the number of items, not with its square.
+    """
+    numbers = lambda found: F.sequence(F.lit(0), F.floor(F.greatest(F.size(found) - 1, F.lit(0)) / SCAN_BLOCK).cast("int"))
+    cut = lambda found: F.transform(numbers(found), lambda number: F.slice(found, number * SCAN_BLOCK + 1, F.lit(SCAN_BLOCK)))
+
+    def note_start(done: Column, block: Column) -> Column:
+        starts = F.array_append(done["starts"], done["state"])
+        return F.aggregate(block, done["state"], lambda now, item: step(now, item)[0], lambda after: F.struct(after.alias("state"), starts.alias("starts")))
+
+    def add(done: Column, item: Column) -> Column:
+        after, result = step(done["state"], item)
+        return F.struct(after.alias("state"), F.array_append(done["results"], result).alias("results"))
+
+    def results(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("state"), F.array().cast(f"array<{kind}>").alias("results")), add, lambda done: done["results"])
+
+    def through(blocks: Column) -> Column:
+        begin = F.struct(state.alias("state"), F.slice(F.array(state), 1, 0).alias("starts"))
+        return F.flatten(F.zip_with(blocks, F.aggregate(blocks, begin, note_start, lambda done: done["starts"]), results))
+
+    return once(once(items, cut), through)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Non-overlapping matches with their places and the text before them: array of ``start, end, value, before``."""
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    none = F.array().cast("array<struct<start: int, end: int, value: string, before: string>>")
 
-    def add(done: Column, pair: Column) -> Column:
+    def add(done: Column, pair: Column) -> tuple[Column, Column]:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         before = F.right(F.concat(done["tail"], pair["gap"]), F.lit(CUE_CHARS))
         found = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
         tail = F.right(F.concat(done["tail"], pair["gap"], pair["value"]), F.lit(CUE_CHARS))
-        return F.struct(end.alias("at"), tail.alias("tail"), F.array_append(done["found"], found).alias("found"))
+        return F.struct(end.alias("at"), tail.alias("tail")), found
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("found")), add, lambda done: done["found"])
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"))
+    return scan(pairs, start, "struct<start: int, end: int, value: string, before: string>", add)
 
 
 def digits(value: Column) -> Column:
@@ -111,14 +147,32 @@ def cue(before: Column) -> Column:
     return F.regexp_replace(F.lower(words), "[0-9]+", "0")
 
 
+def apart_from(tokens: Column, base: Column) -> Column:
+    """The ``tokens`` that overlap no span of ``base``, in order. Both are gone through once each way, sorted by place."""
+    as_event = lambda hit, known: F.struct(hit["start"], F.lit(known).alias("known"), hit["end"], hit["value"], hit["before"], F.lit(True).alias("free"))
+    events = F.sort_array(F.concat(F.transform(base, lambda hit: as_event(hit, 0)), F.transform(tokens, lambda hit: as_event(hit, 1))))
+    kind = "struct<start: int, known: int, end: int, value: string, before: string, free: boolean>"
+
+    def forward(covered: Column, hit: Column) -> tuple[Column, Column]:
+        free = hit.withField("free", hit["start"] >= covered)
+        return F.when(hit["known"] == 0, F.greatest(covered, hit["end"])).otherwise(covered), free
+
+    def backward(next_start: Column, hit: Column) -> tuple[Column, Column]:
+        free = hit.withField("free", hit["free"] & (hit["end"] <= next_start))
+        return F.when(hit["known"] == 0, hit["start"]).otherwise(next_start), free
+
+    judged = scan(F.reverse(scan(events, F.lit(0), kind, forward)), F.lit(2**31 - 1), kind, backward)
+    free = F.filter(judged, lambda hit: (hit["known"] == 1) & hit["free"])
+    return F.transform(F.reverse(free), lambda hit: F.struct(hit["start"], hit["end"], hit["value"], hit["before"]))
+
+
 def scan_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc``, patterned identifiers (``base``) and other ``candidates`` of every document, without its text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     read = docs.select(text_key(id_col, text_col).alias("doc"), text.alias("text"))
     found = read.select("doc", patterned(F.col("text")).alias("base"), F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), CANDIDATE)).alias("tokens"))
-    free = lambda token: ~F.exists("base", lambda hit: (hit["start"] < token["end"]) & (token["start"] < hit["end"]))
-    enough = lambda token: F.length(digits(token["value"])) >= CANDIDATE_DIGITS
-    return found.select("doc", "base", F.filter("tokens", lambda token: enough(token) & free(token)).alias("candidates"))
+    enough = F.filter("tokens", lambda token: F.length(digits(token["value"])) >= CANDIDATE_DIGITS)
+    return found.select("doc", "base", F.when(F.size("base") == 0, enough).otherwise(apart_from(enough, F.col("base"))).alias("candidates"))
 
 
 def discover(scanned: DataFrame, min_seeds: int = MIN_SEEDS, min_score: float = MIN_SCORE, rounds: int = ROUNDS) -> DataFrame:
@@ -164,21 +218,35 @@ def written(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda hit: F.concat_ws(":", names[hit["kind"]], hit["start"], hit["end"])), ",")
 
 
+def between(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, given in ``pieces`` of ``PIECE_CHARS`` characters each."""
+    first, last = F.floor(start / PIECE_CHARS).cast("int"), F.floor(end / PIECE_CHARS).cast("int")
+    piece = lambda number: F.coalesce(F.get(pieces, number), F.lit(""))
+    inside = F.substring(piece(first), start % PIECE_CHARS + 1, end - start)
+    whole = F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    across = F.concat(F.substring(piece(first), start % PIECE_CHARS + 1, F.lit(PIECE_CHARS)), whole, F.substring(piece(last), F.lit(1), end % PIECE_CHARS))
+    return F.when(first == last, inside).otherwise(across)
+
+
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets, such as ``[EMAIL]``; of overlapping spans, the first."""
     found = find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0).select("doc", "spans").dropDuplicates(["doc"])
     rows = docs.select(F.struct("*").alias("row"), text_key(id_col, text_col).alias("doc")).join(found, "doc", "left")
     text = F.col("row").getField(text_col)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
     marks = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+    # Behind the last span, the rest of the text is cut out like the text between spans, with no mark.
+    end = F.struct(F.length(text).alias("start"), F.lit(-1).alias("kind"), F.length(text).alias("end"))
+
+    def masked(pieces: Column) -> Column:
+        def add(at: Column, hit: Column) -> tuple[Column, Column]:
+            mark = F.coalesce(F.get(marks, hit["kind"]), F.lit(""))
+            part = F.when(hit["start"] >= at, F.concat(between(pieces, at, hit["start"]), mark)).otherwise(F.lit(""))
+            return F.when(hit["start"] >= at, hit["end"]).otherwise(at), part
 
-    def add(done: Column, hit: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, hit["start"] - done["at"])
-        more = F.struct(hit["end"].alias("at"), F.array_append(F.array_append(done["parts"], gap), marks[hit["kind"]]).alias("parts"))
-        return F.when(hit["start"] >= done["at"], more).otherwise(done)
+        return F.array_join(scan(F.array_append("spans", end), F.lit(0), "string", add), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", start, add, rest))
+    clean = F.when(F.col("spans").isNull(), text).otherwise(once(pieces, masked))
     return rows.select(*[(clean if name == text_col else F.col("row").getField(name)).alias(name) for name in docs.columns])
 
 

@@ -170,6 +170,13 @@ def test_patterned_personal_data_equals_plain_search(spark):
     assert {r["id"]: r["base"] for r in rows.collect()} == {i: plain_spans(text or "") for i, text in enumerate(texts)}
 
 
+def test_texts_of_very_many_numbers_and_addresses(spark):
+    # Invented addresses and numbers; the time must not grow with the square of their number.
+    texts = ["".join(f"{i + 10_000}, " for i in range(200_000)), "".join(f"a{i}@b.co, +49 30 {i % 900 + 100}4567; " for i in range(20_000))]
+    rows = {r["doc_id"]: r["text"] for r in personal_data.redact(table(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "[EMAIL], [PHONE]; " * 20_000}
+
+
 def test_cues_of_known_identifiers_find_unseen_ones(spark):
     # Invented addresses and numbers.
     texts = [f"so write my contact u{i}@example.com now" for i in range(8)]
