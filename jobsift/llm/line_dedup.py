@@ -4,7 +4,8 @@ Each line names the earliest document that holds it (documents are ordered by id
 repeated lines, one partner that has it: the work grows with the number of lines, not with pairs of documents. The lines
 shared with a partner are aligned as patience diff does it: the n-th occurrence of a line matches the n-th, and the
 longest run of matches that are in the same order in both documents counts as aligned. Neighbouring aligned lines form a
-block, and blocks with enough words are deleted. A line's earliest holder always keeps it.
+block, and blocks with enough words are deleted. A line's earliest holder always keeps it. A passage that only the later
+document repeats is matched each time with the one copy that the earlier document has.
 
 Edge cases: null and empty texts, and lines without words, stay as they are. Copies of a document lose their whole text
 but keep their row. Rows that repeat both id and text count as one document. A null id comes first in order.
@@ -27,22 +28,27 @@ MIN_BLOCK_WORDS = 8
 
 
 def numbered_lines(text: str) -> list[dict]:
-    """Place, hash and word count of every line with a word; the hash also covers how often the line occurred before."""
+    """Place, hash and word count of every line with a word; the hash also covers how often the line occurred before.
+
+    ``again`` is the hash of the line's first occurrence, for the later ones.
+    """
+    signed = lambda code: code - (1 << 64) if code >> 63 else code
+    code = lambda times, line: signed(xxhash.xxh64_intdigest(f"{times}\n{line}".encode()))
     seen: Counter[str] = Counter()
     rows = []
     for place, line in enumerate(text.split("\n")):
         words = len(line.split())
         if words:
-            code = xxhash.xxh64_intdigest(f"{seen[line]}\n{line}".encode())
+            times = seen[line]
             seen[line] += 1
-            rows.append({"place": place, "line": code - (1 << 64) if code >> 63 else code, "words": words})
+            rows.append({"place": place, "line": code(times, line), "words": words, "again": code(0, line) if times else None})
     return [row | {"nth": nth} for nth, row in enumerate(rows)]
 
 
 def document_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc``, ``place``, ``nth`` (among lines with words), ``line`` (hash) and ``words`` of every line with a word."""
+    """``doc``, ``place``, ``nth`` (among lines with words), ``line`` and ``again`` (hashes) and ``words`` of every line with a word."""
     keyed = docs.select(text_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    kind = "lines array<struct<place: int, line: bigint, words: int, nth: int>>"
+    kind = "lines array<struct<place: int, line: bigint, words: int, again: bigint, nth: int>>"
     found = map_texts(keyed, "doc", "text", kind, lambda: lambda texts: [[numbered_lines(text) for text in texts]])
     return found.select(F.col("id").alias("doc"), F.inline("lines"))
 
@@ -102,15 +108,17 @@ def repeated_blocks(docs: DataFrame, id_col: str, text_col: str, min_words: int
     lines = stored(document_lines(docs, id_col, text_col).distinct(), "lines")
     holder = F.struct("doc", "nth")
     firsts = lines.groupBy("line").agg(F.min(holder).alias("first"), F.max("doc").alias("last")).where("first.doc < last")
-    shared = (
-        lines.join(firsts.select("line", "first"), "line")
-        .where("doc > first.doc")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("nth", "place", "words", F.xxhash64("first.doc").alias("partner"), F.col("first.nth").alias("partner_nth")))).alias("shared"))
-    )
+    # Stored apart from the join, so that Spark can split the rows of a very common line over several tasks.
+    firsts = stored(firsts.select("line", "first"), "holders")
+    repeats = lines.where("again IS NOT NULL").drop("line").withColumnRenamed("again", "line")
+    met = lines.drop("again").join(firsts, "line").withColumn("same_time", F.lit(0)).unionByName(repeats.join(firsts, "line").withColumn("same_time", F.lit(1)))
+    partner = F.struct("nth", "same_time", "place", "words", F.xxhash64("first.doc").alias("partner"), F.col("first.nth").alias("partner_nth"))
+    shared = met.where("doc > first.doc").groupBy("doc").agg(F.sort_array(F.collect_list(partner)).alias("shared"))
 
     @F.udf(T.ArrayType(T.IntegerType()), useArrow=True)
     def places(rows):
+        # A repeated line meets the same occurrence in another document, or else the first one.
+        rows = list({row["nth"]: row for row in reversed(rows)}.values())[::-1]
         columns = [[row[name] for row in rows] for name in ("nth", "partner", "partner_nth", "words")]
         return [int(rows[i]["place"]) for i in common_blocks(*columns, min_words)]
 

@@ -198,3 +198,10 @@ def test_calls_that_repeat_an_id_have_levels_of_their_own(spark):
     found = tool_calls.link_tool_calls(spark.createDataFrame(rows, MESSAGES), tools).orderBy("turn").collect()
     assert [r["level"] for r in found] == [0, 1, 2, 3, None]
     assert [r["problem"] for r in found] == [None] * 4 + ["waits for a missing call"]
+
+
+def test_a_passage_pasted_twice_goes_both_times(spark):
+    passage = "one two three four five\nsix seven eight nine ten"
+    texts = [f"first\n{passage}", f"own words here\n{passage}\nmore of its own\n{passage}\nthe end", f"{passage}\n{passage}"]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(table(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "own words here\nmore of its own\nthe end", 2: ""}
