@@ -199,7 +199,7 @@ def test_verdict_reason_names_first_two_flags(spark):
     got = {r["job_id"]: r["reason"] for r in scoring.with_verdict(df).collect()}
     assert "3 of 6 red flags, including No salary disclosed, No company profile provided" in got[1]
     assert got[1].startswith("90.0% fraud probability")
-    assert "the wording weighed most" in got[2]
+    assert "the text contributed strongly" in got[2]
     assert got[3] == "5.0% fraud probability; 0 of 6 red flags"
 
 
