@@ -17,7 +17,7 @@ import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.llm.common import map_texts, read_corpus
-from jobsift.llm.vocabularies import piece_processor, tokenizer_dir
+from jobsift.llm.vocabularies import UNIT_CHARS, piece_processor, tokenizer_dir
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_MARK = "▁"
@@ -69,9 +69,12 @@ class PieceCounter(dict):
         return best[-1]
 
     def __missing__(self, word: str) -> tuple[float, int]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = found = self.segment(WORD_MARK + word)
+        found = self.segment(WORD_MARK + word)
+        # Text without blanks is one long word, which hardly comes again.
+        if len(word) <= UNIT_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
 

@@ -8,7 +8,8 @@ chosen on the sample the centroids are fitted to, where true neighbours are know
 Equal vectors are searched once: only the smallest ids among them can be among the nearest.
 
 Edge cases: vectors that are null, zero or hold null or non-finite components take no part, nor do vectors of another
-length than most. With fewer candidates than asked for, all are returned. An empty table gives an empty result.
+length than most. Rows that repeat both id and vector count once. With fewer candidates than asked for, all are returned.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -149,7 +150,7 @@ def nearest_neighbours(
     ``is_query`` is a condition on ``id`` that chooses the queries; all vectors are candidates.
     """
     spark = vectors.sparkSession
-    rows = usable(vectors, id_col, vector_col)
+    rows = usable(vectors, id_col, vector_col).distinct()
     firsts = rows.groupBy("vector").agg(F.min("id").alias("first"))
     rows = stored(rows.join(firsts, "vector").select("id", "first", "vector"), "vectors")
     equal = Window.partitionBy("first").orderBy("id")

@@ -205,3 +205,13 @@ def test_a_passage_pasted_twice_goes_both_times(spark):
     texts = [f"first\n{passage}", f"own words here\n{passage}\nmore of its own\n{passage}\nthe end", f"{passage}\n{passage}"]
     found = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(table(spark, texts)).collect()}
     assert found == {0: texts[0], 1: "own words here\nmore of its own\nthe end", 2: ""}
+
+
+def test_repeated_rows_take_no_places_among_the_nearest(spark):
+    vectors = np.random.default_rng(8).normal(size=(120, 6)).tolist()
+    once = [(i, vector) for i, vector in enumerate(vectors)]
+    found = [
+        sorted(map(tuple, vector_search.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "id % 20 = 0").collect()))
+        for rows in (once, once * 3)
+    ]
+    assert found[0] == found[1] and len(found[0]) == 6 * 20
