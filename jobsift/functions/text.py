@@ -23,6 +23,9 @@ TAG_PATTERN = r"<[^>\n]*>"
 URL_PATTERN = r"(?:http|www\.)" + NON_WHITE_SPACE_CLASS + "+"
 NON_LETTER_PATTERN = r"[^a-z]+"
 
+# Where a web link starts: at its scheme, or at a free-standing "www.". The host after it is only looked at, so that links may overlap.
+LINK_PATTERN = r"(?i)(?:https?://|(?<![a-z0-9.-])(?=www\.))(?=([a-z0-9.-]*))"
+
 # Phrases that mark urgent or too-good-to-be-true wording. Matching is a plain
 # substring test on lower-cased text, so "unlimited" matches "limited".
 URGENCY_PHRASES = (
@@ -101,6 +104,13 @@ def urgency_flag(*cols, phrases=URGENCY_PHRASES) -> Column:
     return contains_any(F.lower(joined_text(*cols)), phrases)
 
 
+def link_hosts(*cols) -> Column:
+    """Distinct hosts that the links in the given fields lead to, in lower case and without ``www.``; a host has a dot."""
+    found = F.flatten(F.array(*[F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(LINK_PATTERN), F.lit(1)) for c in cols]))
+    trimmed = F.transform(found, lambda host: F.regexp_replace(F.lower(host), r"^[.-]+|[.-]+$", ""))
+    return F.array_distinct(F.filter(F.transform(trimmed, lambda host: F.regexp_replace(host, r"^www\.", "")), lambda host: host.contains(".")))
+
+
 def tokens(cleaned: Column) -> Column:
     """Words of two or more letters of an already cleaned text."""
     return F.filter(F.split(cleaned, " "), lambda t: F.length(t) >= 2)

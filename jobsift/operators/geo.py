@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import strip_ws
 
-# geo_codes is a fixed lookup table (about a hundred codes); anything far
-
 
 def code_lookup(geo_codes: DataFrame) -> DataFrame:
     """One row per code: its country name (if it is a country code) and whether it is a US state."""

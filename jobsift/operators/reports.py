@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.frames import top_ranked
 from jobsift.functions.numeric import mean_half_up, ratio_half_up, round_half_even
+from jobsift.functions.text import COMBINED_TEXT_FIELDS, link_hosts
 from jobsift.operators.rules import MATRIX_TIER_NAMES, TIER_NAMES, risk_tier, risk_tiers, tier_severity, with_risk_score
 
 
@@ -322,3 +323,18 @@ def risk_ranking(curated: DataFrame, k: int = 25) -> DataFrame:
     )
     order = [F.col("fraud_risk_score").desc(), F.col("profile_completeness").asc(), F.col("job_id").asc()]
     return top_ranked(scored, order, k, rank_name="risk_rank").drop("profile_completeness")
+
+
+# ---------------------------------------------------------------- links
+
+def link_host_report(curated: DataFrame, requests: DataFrame) -> DataFrame:
+    """Postings, fraudulent ones and checker requests that link to each web host; one posting or request counts once.
+
+    Redelivered requests are dropped by hashing hosts and ids only, so no text is shuffled for them.
+    """
+    linked = curated.select("fraudulent", F.explode(link_hosts(*COMBINED_TEXT_FIELDS)).alias("host"))
+    postings = linked.groupBy("host").agg(F.count(F.lit(1)).alias("postings"), F.count_if(F.col("fraudulent") == 1).alias("fraud_jobs"))
+    asked = requests.select("request_id", F.explode(link_hosts("title", "company", "descr", "reqs")).alias("host")).distinct()
+    counts = postings.join(asked.groupBy("host").agg(F.count(F.lit(1)).alias("requests")), "host", "full")
+    counts = counts.na.fill(0, ["postings", "fraud_jobs", "requests"])
+    return counts.select("host", "postings", "fraud_jobs", ratio_half_up("fraud_jobs", "postings", 2).alias("fraud_rate_pct"), "requests")

@@ -3,8 +3,7 @@
 A model is a table of ``feature, kind, idf, coefficient`` rows: one per term, one
 per numeric feature and one intercept. Term weights are sublinear TF times IDF,
 L2-normalised per posting; numerics enter unscaled. Only the eleven numeric and
-intercept coefficients reach the driver; the term table is broadcast (its size
-is checked) and joined to the postings' terms, which stay partitioned by
+intercept coefficients reach the driver; the term table is joined to the postings' terms, which stay partitioned by
 ``job_id`` from curation.
 """
 
@@ -38,9 +37,8 @@ def numeric_coefficients(model_terms: DataFrame) -> tuple[float, dict[str, float
 
 
 def term_model(model_terms: DataFrame) -> DataFrame:
-    """``term, idf, coefficient`` of the term rows, broadcast when of bounded size."""
-    t = model_terms.where(F.col("kind") == "term").select(F.col("feature").alias("term"), "idf", "coefficient")
-    return t
+    """``term, idf, coefficient`` of the term rows."""
+    return model_terms.where(F.col("kind") == "term").select(F.col("feature").alias("term"), "idf", "coefficient")
 
 
 def text_margin(postings: DataFrame, model_terms: DataFrame, keywords: int = 0) -> DataFrame:

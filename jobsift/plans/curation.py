@@ -53,8 +53,8 @@ def point_table(spark: SparkSession, name: str, path: str, source: str, fmt: str
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = :source)", args={"source": source})
 
 
-def _store_curated(spark: SparkSession, raw: DataFrame, table: str, files: str, warehouse_dir: str | None) -> DataFrame:
-    """Curate ``raw``, write it as a new snapshot of ``table``, check its row count and point the table at it."""
+def curated_snapshot(spark: SparkSession, raw: DataFrame, table: str, warehouse_dir: str | None) -> str:
+    """Curate ``raw``, write it as a new snapshot of ``table`` and check its row count; return its path."""
     path = write_snapshot(curated_postings(raw), os.path.join(_warehouse(spark, warehouse_dir), table))
     stored = spark.read.parquet(path)
     written = stored.count()
@@ -63,8 +63,14 @@ def _store_curated(spark: SparkSession, raw: DataFrame, table: str, files: str,
     if written != counts["ids"]:
         raise RuntimeError(f"curated snapshot {path} holds {written} rows for {counts['ids']} distinct job_ids")
     log.warning("%s: %d raw rows, %d repeated job_id rows dropped, %d written to %s", table, counts["rows"], counts["rows"] - written, written, path)
+    return path
+
+
+def _store_curated(spark: SparkSession, raw: DataFrame, table: str, files: str, warehouse_dir: str | None) -> DataFrame:
+    """Point ``table`` at a new snapshot of curated ``raw`` once that is complete; return its rows."""
+    path = curated_snapshot(spark, raw, table, warehouse_dir)
     point_table(spark, table, path, files)
-    return stored.select(*CURATED_COLUMNS)
+    return spark.read.parquet(path).select(*CURATED_COLUMNS)
 
 
 def curate_postings(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -79,13 +85,17 @@ def curate_postings(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     return _store_curated(spark, tables.job_ads, CURATED_TABLE, source_files(spark, tables.path("job_ads")), warehouse_dir)
 
 
+def exported_postings(spark: SparkSession, path: str) -> DataFrame:
+    """Raw postings of a CSV export that have a ``job_id``."""
+    return read_postings_csv(spark, path).where("job_id IS NOT NULL")
+
+
 def import_postings_csv(spark: SparkSession, path: str, warehouse_dir: str | None = None) -> DataFrame:
     """Curate a CSV export of raw postings into the ``imported_postings`` table, in place of an earlier import; return its rows.
 
     Repeated jobs keep their first row, by ``line_no`` or else by the order of the file.
     """
-    raw = read_postings_csv(spark, path).where("job_id IS NOT NULL")
-    return _store_curated(spark, raw, IMPORTED_TABLE, source_files(spark, path), warehouse_dir).drop("inserted_at")
+    return _store_curated(spark, exported_postings(spark, path), IMPORTED_TABLE, source_files(spark, path), warehouse_dir).drop("inserted_at")
 
 
 def prepare_dashboard_data(postings: DataFrame, geo_codes: DataFrame) -> DataFrame:
@@ -144,6 +154,12 @@ def read_postings_export(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(folder)
 
 
+def create_views(spark: SparkSession, table: str) -> None:
+    """Create or replace the report views over a curated ``table``."""
+    for name, body in REPORT_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body.format(postings=table)}")
+
+
 def publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create or replace the six report views in the catalog; return ``view_name, row_count`` as they then read.
 
@@ -153,8 +169,7 @@ def publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     if not is_current(spark, tables_dir, CURATED_TABLE):
         curate_postings(spark, tables_dir)
-    for name, body in REPORT_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body.format(postings=CURATED_TABLE)}")
+    create_views(spark, CURATED_TABLE)
     counts = [spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count")) for name in REPORT_VIEWS]
     return reduce(DataFrame.unionByName, counts)
 

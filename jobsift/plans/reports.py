@@ -215,5 +215,10 @@ def approx_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- checker requests
 
+def link_host_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web hosts that postings and checker requests link to, with the fraud rate of those postings."""
+    return reports.link_host_report(_curated(spark, tables_dir), Tables(spark, tables_dir).check_requests)
+
+
 def request_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.distinct_requests(rules.request_completeness(Tables(spark, tables_dir).check_requests))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.numeric import ratio_half_up
-from jobsift.operators import evaluation, explain, reports, rules, scoring, text_features
+from jobsift.operators import evaluation, explain, geo, reports, rules, scoring, text_features
 from jobsift.sources.postings import load_curated
 from jobsift.sources.tables import Tables
 from jobsift.sources.writers import append_run, shared_dir, write_snapshot
@@ -137,6 +137,18 @@ def flagged_rate_by_industry(spark: SparkSession, tables_dir: str, min_rows: int
     ).orderBy(F.col("flagged_pct").desc(), "industry")
 
 
+def bias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For which industries, countries and employment types the model wrongly flags or misses postings most."""
+    t = Tables(spark, tables_dir)
+    named = {
+        "industry": reports.label("industry", "Unknown"),
+        "employment_type": reports.label("employment_type", "Not Specified"),
+        "country": F.col("country_name"),
+    }
+    postings = geo.resolve_country(load_curated(spark, tables_dir), t.geo_codes).withColumns(named)
+    return evaluation.verdict_errors(scoring.score_postings(postings, t.model_terms, keep=("fraudulent", *named)), tuple(named))
+
+
 # ---------------------------------------------------------------- evaluation of stored scores
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:

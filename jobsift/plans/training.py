@@ -410,3 +410,65 @@ def load_fraud_model(spark: SparkSession, model_dir: str) -> dict:
 def score_with_saved_model(spark: SparkSession, model_dir: str, postings: DataFrame) -> DataFrame:
     """Fraud probability of curated postings under a saved classifier: ``job_id, probability``."""
     return scoring.score_postings(postings, load_fraud_model(spark, model_dir)["model"]).select("job_id", "probability")
+
+
+# ---------------------------------------------------------------- deployment
+
+def _deployments(spark: SparkSession) -> str:
+    return os.path.join(shared_dir(spark), "models", "deployments")
+
+
+def save_version(model: DataFrame, numeric: list[str], trained_on: str | None) -> str:
+    """Save a linear model with its vocabulary, numeric column order and training date as one version; return its path."""
+    spark = model.sparkSession
+    path = _model_dir(spark, "linear")
+    # The date is written last: a version without it is not complete.
+    model.write.parquet(os.path.join(path, "logistic_regression"))
+    model.where("kind = 'term'").select(F.col("feature").alias("term"), "idf").write.parquet(os.path.join(path, "vocabulary"))
+    spark.createDataFrame(list(enumerate(numeric)), "position int, feature string").write.parquet(os.path.join(path, "numeric_columns"))
+    spark.createDataFrame([(trained_on,)], "trained_on string").write.json(os.path.join(path, "model_card"))
+    return path
+
+
+def deploy(spark: SparkSession, model_dir: str) -> None:
+    """Make a saved version the active one. Earlier versions stay; deploying one again returns to it."""
+    row = spark.createDataFrame([(new_run_id(), model_dir)], "deployed_at string, path string")
+    row.write.mode("append").parquet(_deployments(spark))
+
+
+def active_version(spark: SparkSession) -> str:
+    """Folder of the version deployed last."""
+    return spark.read.parquet(_deployments(spark)).agg(F.max_by("path", "deployed_at")).first()[0]
+
+
+def score_with_active_model(spark: SparkSession, postings: DataFrame) -> DataFrame:
+    """Fraud probability of curated postings under the active version: ``job_id, probability``."""
+    return score_with_saved_model(spark, active_version(spark), postings)
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str, deployed: DataFrame | None = None, seed: int = 42) -> DataFrame:
+    """Retrain the logistic regression, measure it and the deployed one on the same held-out postings, deploy the better.
+
+    The higher recall at the production threshold wins, then the higher F1; where both are equal, the deployed model stays.
+    ``deployed`` is a model table, by default ``model_terms``. Both are saved as versions, so one can return to either.
+    """
+    deployed = Tables(spark, tables_dir).model_terms if deployed is None else deployed
+    rows = tokenised_postings(spark, tables_dir, seed=seed)
+    trained, new_scores = fit_final_models(rows, model_features(deployed), (LOGISTIC,), seed)
+    old_scores = scoring.score_postings(rows.where("split = 'test'"), deployed, keep=("fraudulent",))
+    columns = ["job_id", "probability", "fraudulent"]
+    scores = new_scores.select(F.lit("new").alias("model"), *columns).unionByName(old_scores.select(F.lit("deployed").alias("model"), *columns))
+    scores = spark.read.parquet(write_snapshot(scores, _work_dir(spark, "promotion_scores")))
+    table = evaluation.metrics_at_threshold(scores).join(evaluation.roc_auc(scores), "model")
+    measured = {row["model"]: row for row in table.collect()}
+    better = max(("deployed", "new"), key=lambda name: (measured[name]["recall"], measured[name]["f1_score"]))
+    versions = {
+        "new": save_version(trained.models[LOGISTIC], trained.numeric, dt.datetime.now(dt.timezone.utc).isoformat()),
+        "deployed": save_version(deployed, model_features(deployed), None),
+    }
+    deploy(spark, versions[better])
+    names = ["model", "tp", "fp", "fn", "tn", "precision", "recall", "f1_score", "auc_roc"]
+    return spark.createDataFrame(
+        [(*[row[name] for name in names], row["model"] == better) for row in measured.values()],
+        "model string, tp long, fp long, fn long, tn long, precision double, recall double, f1_score double, auc_roc double, active boolean",
+    )
