@@ -1,15 +1,17 @@
 """Prepares a text corpus for training a language model, stage by stage.
 
 Each stage takes the documents its predecessor kept and is written as Parquet before the next one starts, so a failed run
-can be taken up again. All stages but the last return the columns they were given.
+can be taken up again in the same working folder. All stages but the last return the columns they were given.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.common import read_corpus, stored, text_key
+from jobsift.llm.common import read_corpus, stored, stored_once, text_key
 from jobsift.llm.line_dedup import deduplicate_lines
 from jobsift.llm.packing import pack_documents
 from jobsift.llm.personal_data import redact
@@ -62,9 +64,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``tables_dir`` and return the packed pieces."""
+def run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``tables_dir`` and return the packed pieces.
+
+    With ``work_dir``, a shared folder of this one corpus, a later run goes on after the last stage that was finished there.
+    """
     docs = read_corpus(spark, tables_dir)
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        folder = name.replace(" ", "-")
+        docs = stored_once(spark, lambda: stage(spark, docs, tables_dir), os.path.join(work_dir, folder)) if work_dir else stored(stage(spark, docs, tables_dir), folder)
     return STAGES[-1][1](spark, docs, tables_dir)

@@ -37,6 +37,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_once(spark: SparkSession, make: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """The table that an earlier run finished in ``folder``, or else that of ``make``, written there and read back.
+
+    Each attempt has a folder of its own, so what a stopped run left behind is neither read nor removed.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    finished = path(folder).getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path(folder, "attempt-*/_SUCCESS"))
+    if finished:
+        return spark.read.parquet(finished[0].getPath().getParent().toString())
+    attempt = os.path.join(folder, f"attempt-{new_run_id()}")
+    make().write.parquet(attempt)
+    return spark.read.parquet(attempt)
+
+
 def map_texts(
     docs: DataFrame, id_col: str, text_col: str, schema: str, make: Callable[[], Callable[[list[str]], list[list]]]
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm.common import map_texts, read_corpus, stored
-from jobsift.llm.vocabularies import byte_encoding, piece_processor, tokenizer_dir
+from jobsift.llm.vocabularies import UNIT_CHARS, byte_encoding, piece_processor, tokenizer_dir
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -105,11 +105,16 @@ class Fertility:
         self.pieces = piece_processor(os.path.join(folder, "piece_bpe_32k.model"))
         self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.pieces.vocab_size())])
         self.known: dict[bytes, tuple[int, bytes]] = {}
+        self.long_words: list[bytes] = []
 
     def learn(self, documents: list[list[bytes]]) -> None:
+        # Text without blanks is one long word, which hardly comes again.
+        for word in self.long_words:
+            del self.known[word]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = list({word for words in documents for word in words if word not in self.known})
+        self.long_words = [word for word in new if len(word) > UNIT_CHARS]
         texts = [word.decode() for word in new]
         pieces = self.pieces.encode(texts, num_threads=1) if texts else []
         encode = self.bytewise.encode_ordinary

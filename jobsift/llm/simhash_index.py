@@ -7,7 +7,8 @@ one.
 
 The index is cut into pieces for a cluster: two fingerprints at most ``d`` bits apart agree on at least one of ``d + 1``
 blocks of bits. For each block the fingerprints are rotated until that block leads, and those that share it are indexed
-together. Where very many distinct fingerprints share a block, they are linked through the fingerprints one or zero bits
+together. Where very many distinct fingerprints share a block, their other bits are cut into blocks in the same way, and so on.
+Only fingerprints that are still crowded when most of their bits agree are linked through the fingerprints one or zero bits
 away from them, which no more than 65 can share; that is exact for a distance of two.
 
 Edge cases: a null or empty text, or one without words, has fingerprint zero and is linked like any other. Repeated ids
@@ -17,6 +18,7 @@ are linked row by row and each row gets its component. An empty table gives an e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ HASH_SEED = 42
 FANOUT = 8
 # Distinct fingerprints that share a block and are still indexed in one task.
 GROUP_SIZE = 2048
+# How often crowded groups are cut by further blocks; with blocks of a third, 45 of 64 bits agree after two cuts.
+FURTHER_CUTS = 2
 # Pairs of nodes compared at once; bounds a task's memory.
 PAIRS_AT_ONCE = 1 << 15
 
@@ -82,6 +86,30 @@ def blocks(distance: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:], strict=False)]
 
 
+def masks(free: int, distance: int) -> list[int]:
+    """Masks that deal the bits set in ``free`` out to ``distance + 1`` blocks."""
+    places = [i for i in range(64) if free >> i & 1]
+    edges = [round(len(places) * i / (distance + 1)) for i in range(distance + 2)]
+    return [sum(1 << i for i in places[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+
+
+def cut_further(crowded: DataFrame, free_bits: list[int], distance: int) -> tuple[DataFrame, list[int]]:
+    """Deal each fingerprint of the groups to the ``distance + 1`` groups that also share a block of its free bits.
+
+    ``path`` is the position in ``free_bits`` of the bits on which a group may still differ; the new list is returned too.
+    """
+    code = F.col("fingerprint")
+    signed = lambda mask: F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("bigint")
+    dealt = [masks(free, distance) for free in free_bits]
+    blocks_of_path = F.element_at(F.array(*[F.array(*map(signed, own)) for own in dealt]), F.col("path") + 1)
+    cut = crowded.select("fingerprint", "block", "path", F.posexplode(blocks_of_path).alias("number", "mask"))
+    # Two groups whose hashes agree would be indexed together, which finds no pair less.
+    block = F.xxhash64("block", "number", code.bitwiseAND(F.col("mask")))
+    path = F.col("path") * (distance + 1) + F.col("number")
+    left = [free & ~mask for free, own in zip(free_bits, dealt, strict=True) for mask in own]
+    return cut.select("fingerprint", block.alias("block"), gray_rank(code).alias("rank"), path.alias("path")), left
+
+
 def index_levels(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Levels of the index over codes in Gray order, from the codes up to one node: shared bits, and which bits are shared."""
     levels = [(codes, np.full(len(codes), ~np.uint64(0)))]
@@ -173,17 +201,22 @@ def near_links(codes: DataFrame, distance: int = MAX_BITS, group_size: int = GRO
         for rotated in [F.shiftleft(code, first).bitwiseOR(F.shiftrightunsigned(code, 64 - first)) if first else code]
     ]
     placed = codes.select("fingerprint", F.explode(F.array(*turned)).alias("at")).select("fingerprint", "at.*")
-    sizes = placed.groupBy("block").count()
-    shared = stored(placed.join(sizes.where("count > 1"), "block"), "blocks")
-    indexed = (
-        shared.where(F.col("count") <= group_size)
-        .repartition("block")
-        .sortWithinPartitions("block", "rank")
-        .select("block", "fingerprint")
-        .mapInArrow(_index_partition(distance), "a bigint, b bigint")
-    )
-    crowded = shared.where(F.col("count") > group_size).select("fingerprint").distinct()
-    return indexed.union(_links_through_neighbours(crowded, distance))
+    placed = placed.withColumn("path", F.pmod("block", F.lit(distance + 1)).cast("int"))
+    free_bits = [~(((1 << width) - 1) << (64 - first - width)) & ((1 << 64) - 1) for first, width in blocks(distance)]
+    links = []
+    for cuts in range(FURTHER_CUTS + 1):
+        sizes = placed.groupBy("block").count()
+        shared = stored(placed.join(sizes.where("count > 1"), "block"), "blocks")
+        indexed = shared.where(F.col("count") <= group_size).repartition("block").sortWithinPartitions("block", "rank")
+        links.append(indexed.select("block", "fingerprint").mapInArrow(_index_partition(distance), "a bigint, b bigint"))
+        crowded = shared.where(F.col("count") > group_size)
+        if crowded.isEmpty():
+            break
+        if cuts < FURTHER_CUTS:
+            placed, free_bits = cut_further(crowded, free_bits, distance)
+        else:
+            links.append(_links_through_neighbours(crowded.select("fingerprint").distinct(), distance))
+    return reduce(DataFrame.union, links)
 
 
 def _links_through_neighbours(codes: DataFrame, distance: int) -> DataFrame:

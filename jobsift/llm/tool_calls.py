@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from jobsift.llm.common import stored
 
 REFERENCE = r'"\$ref"\s*:\s*"([^"]+)"'
+LONGEST_CHAIN = 1 << 40
 # How a JSON schema's types show in the type of a parsed value.
 TYPE_PATTERNS = {
     "string": "^STRING$",
@@ -56,22 +57,48 @@ def dependency_levels(calls: DataFrame) -> DataFrame:
     all_calls = calls.select(*key, "turn", "place", F.coalesce(needs, F.array().cast("array<string>")).alias("needs"))
     user = F.struct("call_id", "occurrence").alias("user")
     asked = all_calls.where(F.size("needs") > 0).select(
-        "conversation", F.explode("needs").alias("call_id"), F.lit(None).cast("int").alias("occurrence"), "turn", "place", user, F.size("needs").alias("count")
+        "conversation", F.explode("needs").alias("call_id"), F.lit(None).cast("int").alias("occurrence"), "turn", "place", user
     )
-    made = all_calls.select(*key, "turn", "place").withColumns({"user": F.lit(None).cast(asked.schema["user"].dataType), "count": F.lit(None).cast("int")})
+    made = all_calls.select(*key, "turn", "place").withColumn("user", F.lit(None).cast(asked.schema["user"].dataType))
     before = Window.partitionBy("conversation", "call_id").orderBy("turn", "place", F.col("user").isNull())
     meant = F.coalesce(F.last("occurrence", True).over(before), F.lit(1))
     placed = made.unionByName(asked).withColumn("occurrence", meant)
-    uses = stored(placed.where(F.col("user").isNotNull()).select(*key, "user", "count"), "waiting")
-    levels = all_calls.where(F.size("needs") == 0).select(*key, F.lit(0).alias("level"))
+    uses = placed.where(F.col("user").isNotNull()).select("conversation", F.col("user").alias("call"), F.struct("call_id", "occurrence").alias("used"))
+    one_step = F.struct("used", F.lit(1).cast("bigint").alias("steps"))
+    waiting = stored(uses.groupBy("conversation", "call").agg(F.lit(0).cast("bigint").alias("least"), F.collect_set(one_step).alias("uses")), "waiting")
+    free = all_calls.where(F.size("needs") == 0)
+    levels = free.select("conversation", F.struct("call_id", "occurrence").alias("call"), F.lit(0).cast("bigint").alias("least"))
     while True:
-        ready = uses.join(levels, key).groupBy("conversation", "user")
-        solved = ready.agg((F.max("level") + 1).alias("level"), F.count("level").alias("found"), F.first("count").alias("count"))
-        complete = solved.where("found = count").select("conversation", "user.call_id", "user.occurrence", "level")
-        new = stored(complete.join(levels, key, "left_anti"), "levels")
-        if new.isEmpty():
-            return levels
-        levels = levels.unionByName(new)
+        waiting = stored(shortened(waiting, levels), "waiting")
+        solved = waiting.where(F.size("uses") == 0).select(*levels.columns)
+        if solved.isEmpty():
+            return levels.select("conversation", "call.*", F.col("least").cast("int").alias("level"))
+        levels, waiting = levels.unionByName(solved), waiting.where(F.size("uses") > 0)
+
+
+def shortened(waiting: DataFrame, levels: DataFrame) -> DataFrame:
+    """Let every waiting call look past the calls it uses.
+
+    A waiting call has a ``least`` level, and is so many ``steps`` above each call in ``uses``. A used call whose level is known
+    only raises ``least``. One that waits for a single other call is replaced by that one, so chains of such calls halve
+    each time; each call still holds no more calls than it named.
+    """
+    single = waiting.where(F.size("uses") == 1).select("conversation", F.col("call").alias("used"), F.col("least").alias("base"), F.col("uses")[0].alias("next"))
+    known = levels.select("conversation", F.col("call").alias("used"), F.col("least").alias("base")).unionByName(single, allowMissingColumns=True)
+    each = waiting.select("conversation", "call", "least", F.explode("uses").alias("use")).select("conversation", "call", "least", "use.*")
+    met = each.join(known, ["conversation", "used"], "left")
+    # Calls that wait for each other in a circle go round for as long as others are solved.
+    above = lambda steps: F.least(F.col("steps") + steps, F.lit(LONGEST_CHAIN))
+    ahead = (
+        F.when(F.col("base").isNull(), F.struct("used", "steps"))
+        .when(F.col("next").isNotNull(), F.struct(F.col("next.used").alias("used"), above(F.col("next.steps")).alias("steps")))
+    )
+    rows = met.groupBy("conversation", "call").agg(
+        F.greatest(F.max("least"), F.max(F.when(F.col("base").isNotNull(), above(F.col("base"))))).alias("least"), F.sort_array(F.collect_set(ahead)).alias("uses")
+    )
+    # Of several ways to the same call the longest counts, which comes last.
+    longest = F.filter("uses", lambda use, i: (i == F.size("uses") - 1) | (use["used"] != F.get("uses", i + 1)["used"]))
+    return rows.withColumn("uses", longest)
 
 
 def schema_depth(schema: object) -> int:

@@ -2,7 +2,7 @@
 
 Vectors are grouped around centroids; a vector near the border of several groups is written to the list of each. A query
 finds its nearest centroids by walking an in-memory graph of them, and drops lists whose centroid is much farther away
-than the nearest. Long lists are cut into blocks, so no task holds a whole list. The distance ratio that queries use is
+than the nearest, as long as the lists left hold enough vectors. Long lists are cut into blocks, so no task holds a whole list. The distance ratio that queries use is
 chosen on the sample the centroids are fitted to, where true neighbours are known.
 
 Equal vectors are searched once: only the smallest ids among them can be among the nearest.
@@ -15,6 +15,7 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -63,16 +64,17 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarra
 class CentroidGraph:
     """Finds the centroids around a query by walking from centroid to neighbouring centroid, nearest first."""
 
-    def __init__(self, centroids: np.ndarray):
+    def __init__(self, centroids: np.ndarray, sizes: np.ndarray):
         self.centroids = centroids
+        self.sizes = sizes
         total = len(centroids)
         near = squared_distances(centroids, centroids).argsort(1)[:, 1 : GRAPH_DEGREE + 1]
         # Links half-way and one step around the numbering keep the graph in one piece.
         places = np.arange(total)[:, None]
         self.links = np.concatenate([near, (places + 1) % total, (places + total // 2) % total], 1)
 
-    def around(self, query: np.ndarray, ratio: float) -> list[int]:
-        """Centroids at most ``ratio`` times as far from ``query`` as the nearest one found."""
+    def around(self, query: np.ndarray, ratio: float, least: int) -> list[int]:
+        """Centroids at most ``ratio`` times as far from ``query`` as the nearest one found, and more while their lists hold fewer than ``least``."""
         limit = ratio * ratio
         seen = np.zeros(len(self.centroids), bool)
         found: dict[int, float] = {}
@@ -87,7 +89,11 @@ class CentroidGraph:
                 heapq.heappush(ahead, (distance, place))
                 best = min(best, distance)
             if not ahead or ahead[0][0] > limit * best:
-                return [place for place, distance in found.items() if distance <= limit * best]
+                near = sorted(found, key=found.__getitem__)
+                within = sum(distance <= limit * best for distance in found.values())
+                enough = int(np.searchsorted(np.cumsum(self.sizes[near]), least)) + 1
+                if not ahead or enough <= len(near):
+                    return near[: max(within, enough)]
             links = np.unique(self.links[heapq.heappop(ahead)[1]])
             fresh = links[~seen[links]]
 
@@ -182,23 +188,30 @@ def nearest_neighbours(
     def posting_lists(block: pd.Series) -> pd.Series:
         return pd.Series(lists_of(lifted(np.stack(block).astype(np.float64)), centroids))
 
+    postings = stored(candidates.select("id", "vector", F.explode(posting_lists("vector")).alias("list")), "postings")
+    sizes = np.zeros(lists, np.int64)
+    for row in postings.groupBy("list").count().collect():  # no more rows than MAX_LISTS
+        sizes[row["list"]] = row["count"]
+
     @F.pandas_udf("array<int>")
-    def searched_lists(block: pd.Series) -> pd.Series:
-        graph = CentroidGraph(centroids)
-        return pd.Series([graph.around(query, ratio) for query in as_query(np.stack(block).astype(np.float64))])
+    def searched_lists(blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        graph = CentroidGraph(centroids, sizes)
+        # A vector can be in several of the lists, and one of them is the query itself.
+        least = (neighbours + 1) * MAX_COPIES
+        for block in blocks:
+            yield pd.Series([graph.around(query, ratio, least) for query in as_query(np.stack(block).astype(np.float64))])
 
-    postings = stored(candidates.select("id", "vector", F.explode(posting_lists("vector")).alias("list")), "postings")
     queries = rows.where(is_query).select("id", "first")
     asked = distinct.join(queries.select("first").distinct(), "first", "left_semi").select("id", "vector")
     asked = stored(asked.select("id", "vector", F.explode(searched_lists("vector")).alias("list")), "searches")
 
     # Long lists and popular ones are cut, and each part of one meets each part of the other.
     parts = lambda table, name: table.groupBy("list").agg(F.ceil(F.count("id") / BLOCK).cast("int").alias(name))
-    sizes = F.broadcast(parts(postings, "blocks").join(parts(asked, "turns"), "list"))  # no more rows than MAX_LISTS
+    counts = F.broadcast(parts(postings, "blocks").join(parts(asked, "turns"), "list"))  # no more rows than MAX_LISTS
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     part = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
-    left = asked.join(sizes, "list").select("list", each("blocks").alias("block"), part("turns").alias("turn"), "id", "vector")
-    right = postings.join(sizes, "list").select("list", part("blocks").alias("block"), each("turns").alias("turn"), "id", "vector")
+    left = asked.join(counts, "list").select("list", each("blocks").alias("block"), part("turns").alias("turn"), "id", "vector")
+    right = postings.join(counts, "list").select("list", part("blocks").alias("block"), each("turns").alias("turn"), "id", "vector")
     keys = ["list", "block", "turn"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
         lambda a, b: best_in_block(a, b, neighbours + 1), "query bigint, best array<struct<minus: double, id: bigint>>"

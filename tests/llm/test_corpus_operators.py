@@ -34,7 +34,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
-@pytest.mark.parametrize("group_size", [simhash_index.GROUP_SIZE, 3])
+@pytest.mark.parametrize("group_size", [simhash_index.GROUP_SIZE, 12, 3])
 def test_index_links_all_close_fingerprints(spark, group_size):
     generator = random.Random(1)
     codes = [generator.getrandbits(64) for _ in range(60)] + [0, (1 << 64) - 1]
@@ -215,3 +215,41 @@ def test_repeated_rows_take_no_places_among_the_nearest(spark):
         for rows in (once, once * 3)
     ]
     assert found[0] == found[1] and len(found[0]) == 6 * 20
+
+
+def test_crowded_groups_are_cut_until_the_index_takes_them(spark, monkeypatch):
+    # Made-up fingerprints that share their first block: all pairs would crowd one group.
+    generator = random.Random(4)
+    codes = sorted({(7 << 43) | generator.getrandbits(43) for _ in range(400)} | {(7 << 43) | 1 << i for i in range(30)})
+    monkeypatch.setattr(simhash_index, "_links_through_neighbours", lambda *_: pytest.fail("the index was left"))
+    links = simhash_index.near_links(spark.createDataFrame([(c,) for c in codes], "fingerprint bigint"), 2, 64).collect()
+    place = {code: i for i, code in enumerate(codes)}
+    close = [(i, j) for i, a in enumerate(codes) for j, b in enumerate(codes[:i]) if (a ^ b).bit_count() <= 2]
+    assert close and components(len(codes), [(place[r["a"]], place[r["b"]]) for r in links]) == components(len(codes), close)
+
+
+def test_long_chains_of_calls_take_few_rounds(spark, monkeypatch):
+    # Made-up calls: each uses the one before it; others use two, wait for each other, or for a call that is missing.
+    uses = {0: []} | {i: [i - 1] for i in range(1, 500)}
+    uses |= {500: [499, 3], 501: [500, 499], 502: [503], 503: [504], 504: [502], 505: [502, 1], 506: [999], 507: [506], 508: [508]}
+    levels: dict[int, int | None] = {}
+    for call in range(502):
+        levels[call] = max((levels[used] + 1 for used in uses[call]), default=0)
+    rounds = []
+    monkeypatch.setattr(tool_calls, "stored", lambda df, name, store=tool_calls.stored: (rounds.append(name), store(df, name))[1])
+    calls = [(1, 0, place, str(call), "f", json.dumps([{"$ref": str(used)} for used in uses[call]]), 1) for place, call in enumerate(uses)]
+    schema = "conversation bigint, turn int, place int, call_id string, name string, arguments string, occurrence int"
+    found = {int(r["call_id"]): r["level"] for r in tool_calls.dependency_levels(spark.createDataFrame(calls, schema)).collect()}
+    assert found == levels
+    assert len(rounds) <= 14
+
+
+def test_queries_beside_tiny_lists_get_all_their_neighbours(spark, monkeypatch):
+    # Made-up vectors: a few lie far from all others, so the lists around them are short.
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 20)
+    generator = np.random.default_rng(5)
+    vectors = generator.normal(size=(800, 8)) * 0.1 + np.eye(8)[0]
+    vectors[::200] = -5 * np.eye(8)[1] + 0.01 * generator.normal(size=(4, 8))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    counts = {r["query_id"]: r["count"] for r in vector_search.nearest_neighbours(rows, "id % 20 = 0").groupBy("query_id").count().collect()}
+    assert counts == dict.fromkeys(range(0, 800, 20), 20)
