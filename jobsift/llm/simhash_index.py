@@ -248,7 +248,8 @@ def near_duplicates(
     firsts = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("lowest", "first_id").alias("component")
     )
-    return printed.join(firsts, "fingerprint").select("id", "fingerprint", "component")
+    # Stored first, so that Spark can split the rows of a fingerprint that very many documents share.
+    return printed.join(stored(firsts, "components"), "fingerprint").select("id", "fingerprint", "component")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
