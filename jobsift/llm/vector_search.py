@@ -1,9 +1,11 @@
-"""Approximate nearest neighbours by largest inner product, over balanced posting lists.
+"""Nearest neighbours by largest inner product, over balanced posting lists.
 
-Vectors are grouped around centroids; a vector near the border of several groups is written to the list of each. A query
-finds its nearest centroids by walking an in-memory graph of them, and drops lists whose centroid is much farther away
-than the nearest, as long as the lists left hold enough vectors. Long lists are cut into blocks, so no task holds a whole list. The distance ratio that queries use is
-chosen on the sample the centroids are fitted to, where true neighbours are known.
+Vectors are dealt to the lists of their nearest centroids. A query first searches the list it lies in. Its neighbours there
+are a bound for the rest: by the distance of a list's farthest vector from its centroid, most lists cannot hold anything
+nearer and are left out, the others are searched. So no neighbour is missed, however the vectors lie. Where they have no
+groups at all, this means that most lists are searched; that is done block by block, as products of matrices.
+
+Long lists are cut into blocks, so no task holds a whole list.
 
 Equal vectors are searched once: only the smallest ids among them can be among the nearest.
 
@@ -14,31 +16,23 @@ An empty table gives an empty result.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm.common import read_corpus, stored
 
 NEIGHBOURS = 20
-# Vectors that centroids are fitted to, and how many of them also serve as queries to choose the ratio.
+# Vectors that centroids are fitted to.
 SAMPLE = 20_000
-SAMPLE_QUERIES = 400
-TARGET_RECALL = 0.97
-# Vectors aimed at per list, and the most lists.
-LIST_SIZE = 1000
-MAX_LISTS = 4096
-# A vector goes to every list whose centroid is at most this much farther than its nearest, up to so many.
-BORDER_RATIO = 1.05
-MAX_COPIES = 4
-# Nearest centroids that a centroid is linked to in the graph.
-GRAPH_DEGREE = 16
-# Vectors of a list, or queries of a list, that one task handles.
-BLOCK = 8192
+# Fewest vectors aimed at per list. Lists grow with the root of the table, and so does their number.
+LIST_SIZE = 4096
+LISTS_TO_ROOT = 0.06
+# Vectors of a list, or queries of a list, that one task handles, and queries whose products are held at once.
+BLOCK = 16_384
+QUERIES_AT_ONCE = 256
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -61,82 +55,36 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarra
     return centroids
 
 
-class CentroidGraph:
-    """Finds the centroids around a query by walking from centroid to neighbouring centroid, nearest first."""
-
-    def __init__(self, centroids: np.ndarray, sizes: np.ndarray):
-        self.centroids = centroids
-        self.sizes = sizes
-        total = len(centroids)
-        near = squared_distances(centroids, centroids).argsort(1)[:, 1 : GRAPH_DEGREE + 1]
-        # Links half-way and one step around the numbering keep the graph in one piece.
-        places = np.arange(total)[:, None]
-        self.links = np.concatenate([near, (places + 1) % total, (places + total // 2) % total], 1)
-
-    def around(self, query: np.ndarray, ratio: float, least: int) -> list[int]:
-        """Centroids at most ``ratio`` times as far from ``query`` as the nearest one found, and more while their lists hold fewer than ``least``."""
-        limit = ratio * ratio
-        seen = np.zeros(len(self.centroids), bool)
-        found: dict[int, float] = {}
-        ahead: list[tuple[float, int]] = []
-        best = np.inf
-        fresh = np.unique(np.linspace(0, len(self.centroids) - 1, GRAPH_DEGREE).astype(int))
-        while True:
-            seen[fresh] = True
-            steps = self.centroids[fresh] - query
-            for distance, place in zip((steps * steps).sum(1).tolist(), fresh.tolist(), strict=True):
-                found[place] = distance
-                heapq.heappush(ahead, (distance, place))
-                best = min(best, distance)
-            if not ahead or ahead[0][0] > limit * best:
-                near = sorted(found, key=found.__getitem__)
-                within = sum(distance <= limit * best for distance in found.values())
-                enough = int(np.searchsorted(np.cumsum(self.sizes[near]), least)) + 1
-                if not ahead or enough <= len(near):
-                    return near[: max(within, enough)]
-            links = np.unique(self.links[heapq.heappop(ahead)[1]])
-            fresh = links[~seen[links]]
-
-
-def lists_of(vectors: np.ndarray, centroids: np.ndarray) -> list[np.ndarray]:
-    """Lists each vector is written to: the nearest, and others about as near."""
-    distances = squared_distances(vectors, centroids)
-    nearest = distances.argsort(1)[:, :MAX_COPIES]
-    taken = np.take_along_axis(distances, nearest, 1)
-    close = taken <= BORDER_RATIO**2 * taken[:, :1]
-    return [row[mask] for row, mask in zip(nearest, close, strict=True)]
-
-
-def needed_ratio(sample: np.ndarray, scores: np.ndarray, centroids: np.ndarray, queries: np.ndarray, neighbours: int) -> float:
-    """Distance ratio at which sample queries reach their true neighbours in the sample with ``TARGET_RECALL``.
-
-    ``queries`` are the queries' vectors as searched for, ``scores`` their inner products with the sample.
-    """
-    to_lists = np.sqrt(squared_distances(queries, centroids))
-    to_lists /= np.maximum(to_lists.min(1, keepdims=True), 1e-12)
-    lists = lists_of(sample, centroids)
-    count = min(neighbours + 1, len(sample))
-    true = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-    ratios = [to_lists[i, lists[j]].min() for i, row in enumerate(true) for j in row]
-    return float(np.quantile(ratios, TARGET_RECALL)) * 1.001
-
-
-def best_in_block(queries: pd.DataFrame, vectors: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The ``count`` best vectors for each query, as lists of negated scores and ids."""
-    rows = []
-    if len(queries) and len(vectors):
-        ids = vectors["id"].to_numpy()
-        candidates = np.stack(vectors["vector"]).astype(np.float64)
-        for at in range(0, len(queries), 256):
-            part = np.stack(queries["vector"].iloc[at : at + 256]).astype(np.float64)
-            for query, products in zip(part, part @ candidates.T, strict=True):
-                least = np.partition(products, -min(count, len(ids)))[-min(count, len(ids))]
-                # Products of a matrix may differ in the last bits with the place; scores are summed one way only.
-                chosen = np.flatnonzero(products >= least - 1e-9 * max(1.0, abs(least)))
-                scores = (candidates[chosen] * query).sum(1)
-                order = np.lexsort((ids[chosen], -scores))[:count]
-                rows.append([{"minus": -a, "id": b} for a, b in zip(scores[order].tolist(), ids[chosen][order].tolist(), strict=True)])
-    return pd.DataFrame({"query": queries["id"].iloc[: len(rows)].to_numpy(), "best": pd.Series(rows, dtype=object)})
+def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """One row per vector; all are equally long."""
+    return vectors.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
+def best_in_block(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
+    """For each query, the ``count`` best vectors that reach its ``bound``, as a list of negated scores and ids."""
+    ids, candidates = vectors["id"].to_numpy(), matrix(vectors["vector"]) if len(vectors) else np.zeros((0, 1))
+    asked, bounds = matrix(queries["vector"]) if len(queries) else np.zeros((0, 1)), queries["bound"].to_numpy()
+    found = [(np.zeros(0, int), np.zeros(0), np.zeros(0, np.int64))]
+    for at in range(0, len(asked) if len(ids) else 0, QUERIES_AT_ONCE):
+        part = asked[at : at + QUERIES_AT_ONCE]
+        products = part @ candidates.T
+        least = bounds[at : at + QUERIES_AT_ONCE].copy()
+        # Products of a matrix may differ in the last bits with the place; scores are summed one way only.
+        slack = 1e-12 * np.linalg.norm(part, axis=1) * np.linalg.norm(candidates, axis=1).max()
+        crowded = np.flatnonzero((products >= (least - slack)[:, None]).sum(1) > count)
+        if len(crowded):
+            least[crowded] = np.maximum(least[crowded], np.partition(products[crowded], len(ids) - count, axis=1)[:, len(ids) - count])
+        query, place = np.nonzero(products >= (least - slack)[:, None])
+        scores = (candidates[place] * part[query]).sum(1)
+        order = np.lexsort((ids[place], -scores, query))
+        query, place, scores = query[order], place[order], scores[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < count
+        found.append((query[kept] + at, scores[kept], ids[place[kept]]))
+    query, scores, hits = map(np.concatenate, zip(*found, strict=True))
+    starts = np.searchsorted(query, np.arange(len(asked) + 1)).astype(np.int32)
+    best = pa.StructArray.from_arrays([pa.array(-scores), pa.array(hits)], ["minus", "id"])
+    table = pa.table({"query": queries["id"], "best": pa.ListArray.from_arrays(pa.array(starts), best)})
+    return table.filter(pa.array(np.diff(starts) > 0))
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -168,56 +116,52 @@ def nearest_neighbours(
     if not len(sampled):
         return spark.createDataFrame([], "query_id bigint, rank int, id bigint, score double")
     sample = np.stack(sampled).astype(np.float64)
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    total, longest = distinct.agg(F.count("id"), F.max(squares)).first()
-
-    def lifted(block: np.ndarray) -> np.ndarray:
-        """One more component makes all vectors equally long; the nearest are then those with the largest product."""
-        return np.concatenate([block, np.sqrt(np.maximum(longest - (block * block).sum(1), 0))[:, None]], 1)
+    total = distinct.count()
+    lists = int(np.clip(min(total // LIST_SIZE, LISTS_TO_ROOT * total**0.5), 1, len(sample)))
+    centroids = fit_centroids(sample, lists)
 
-    def as_query(block: np.ndarray) -> np.ndarray:
-        scaled = block * (np.sqrt(longest) / np.linalg.norm(block, axis=1))[:, None]
-        return np.concatenate([scaled, np.zeros((len(block), 1))], 1)
+    @F.pandas_udf("list int, gap double")
+    def posting_list(block: pd.Series) -> pd.DataFrame:
+        vectors = np.stack(block).astype(np.float64)
+        nearest = squared_distances(vectors, centroids).argmin(1)
+        return pd.DataFrame({"list": nearest, "gap": np.linalg.norm(vectors - centroids[nearest], axis=1)})
 
-    lists = int(np.clip(total // LIST_SIZE, 1, min(MAX_LISTS, len(sample))))
-    centroids = fit_centroids(lifted(sample), lists)
-    trial = sample[:SAMPLE_QUERIES]
-    ratio = needed_ratio(lifted(sample), trial @ sample.T, centroids, as_query(trial), neighbours)
+    postings = stored(candidates.select("id", "first", "vector", posting_list("vector").alias("in")).select("id", "first", "vector", "in.*"), "postings")
+    gaps = np.full(lists, -np.inf)  # an empty list is out of reach
+    for row in postings.groupBy("list").agg(F.max("gap").alias("gap")).collect():
+        gaps[row["list"]] = row["gap"]
 
     @F.pandas_udf("array<int>")
-    def posting_lists(block: pd.Series) -> pd.Series:
-        return pd.Series(lists_of(lifted(np.stack(block).astype(np.float64)), centroids))
-
-    postings = stored(candidates.select("id", "vector", F.explode(posting_lists("vector")).alias("list")), "postings")
-    sizes = np.zeros(lists, np.int64)
-    for row in postings.groupBy("list").count().collect():  # no more rows than MAX_LISTS
-        sizes[row["list"]] = row["count"]
-
-    @F.pandas_udf("array<int>")
-    def searched_lists(blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        graph = CentroidGraph(centroids, sizes)
-        # A vector can be in several of the lists, and one of them is the query itself.
-        least = (neighbours + 1) * MAX_COPIES
-        for block in blocks:
-            yield pd.Series([graph.around(query, ratio, least) for query in as_query(np.stack(block).astype(np.float64))])
+    def lists_in_reach(block: pd.Series, home: pd.Series, bound: pd.Series) -> pd.Series:
+        asked = np.stack(block).astype(np.float64)
+        lengths = np.linalg.norm(asked, axis=1)[:, None]
+        most = asked @ centroids.T + lengths * gaps
+        reached = most >= bound.to_numpy()[:, None] - 1e-9 * lengths * (np.linalg.norm(centroids, axis=1) + np.maximum(gaps, 0))
+        reached[np.arange(len(asked)), home] = False
+        return pd.Series([np.flatnonzero(row) for row in reached])
+
+    def searched(asked: DataFrame) -> DataFrame:
+        """Best vectors for each ``id`` in the ``list`` that it asks; long lists and popular ones are cut, and each part of one meets each part of the other."""
+        parts = lambda table, name: table.groupBy("list").agg(F.ceil(F.count("id") / BLOCK).cast("int").alias(name))
+        counts = F.broadcast(parts(postings, "blocks").join(parts(asked, "turns"), "list"))  # a row per list
+        each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        part = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+        left = asked.join(counts, "list").select("list", each("blocks").alias("block"), part("turns").alias("turn"), "id", "vector", "bound")
+        right = postings.join(counts, "list").select("list", part("blocks").alias("block"), each("turns").alias("turn"), "id", "vector")
+        keys = ["list", "block", "turn"]
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+            lambda a, b: best_in_block(a, b, neighbours + 1), "query bigint, best array<struct<minus: double, id: bigint>>"
+        )
 
     queries = rows.where(is_query).select("id", "first")
-    asked = distinct.join(queries.select("first").distinct(), "first", "left_semi").select("id", "vector")
-    asked = stored(asked.select("id", "vector", F.explode(searched_lists("vector")).alias("list")), "searches")
-
-    # Long lists and popular ones are cut, and each part of one meets each part of the other.
-    parts = lambda table, name: table.groupBy("list").agg(F.ceil(F.count("id") / BLOCK).cast("int").alias(name))
-    counts = F.broadcast(parts(postings, "blocks").join(parts(asked, "turns"), "list"))  # no more rows than MAX_LISTS
-    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    part = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
-    left = asked.join(counts, "list").select("list", each("blocks").alias("block"), part("turns").alias("turn"), "id", "vector")
-    right = postings.join(counts, "list").select("list", part("blocks").alias("block"), each("turns").alias("turn"), "id", "vector")
-    keys = ["list", "block", "turn"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
-        lambda a, b: best_in_block(a, b, neighbours + 1), "query bigint, best array<struct<minus: double, id: bigint>>"
-    )
-    merged = found.groupBy("query").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))).alias("best"))
-    best = merged.select(F.col("query").alias("first"), F.slice("best", 1, neighbours + 1).alias("best"))
+    merged = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))), 1, neighbours + 1).alias("best")
+    asked = postings.where("id = first").join(queries.select("first").distinct(), "first", "left_semi")
+    asked = stored(asked.select("id", "vector", "list"), "queries")
+    near = stored(searched(asked.withColumn("bound", F.lit(float("-inf")))).groupBy("query").agg(merged), "near")
+    bound = F.when(F.size("best") > neighbours, -F.col("best")[neighbours]["minus"]).otherwise(float("-inf"))
+    bounded = asked.join(near.select(F.col("query").alias("id"), bound.alias("bound")), "id")
+    others = stored(bounded.select("id", "vector", "bound", F.explode(lists_in_reach("vector", "list", "bound")).alias("list")), "searches")
+    best = near.unionByName(searched(others)).groupBy(F.col("query").alias("first")).agg(merged)
     own = queries.join(best, "first").select(F.col("id").alias("query_id"), "best")
     others = own.select("query_id", F.slice(F.filter("best", lambda hit: hit["id"] != F.col("query_id")), 1, neighbours).alias("best"))
     return others.select("query_id", F.posexplode("best").alias("place", "hit")).select(

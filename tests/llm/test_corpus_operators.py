@@ -253,3 +253,19 @@ def test_queries_beside_tiny_lists_get_all_their_neighbours(spark, monkeypatch):
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
     counts = {r["query_id"]: r["count"] for r in vector_search.nearest_neighbours(rows, "id % 20 = 0").groupBy("query_id").count().collect()}
     assert counts == dict.fromkeys(range(0, 800, 20), 20)
+
+
+def test_no_neighbour_is_missed_in_groups_of_very_different_size(spark, monkeypatch):
+    # Made-up vectors: a few large groups far apart, and many small ones.
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 20)
+    generator = np.random.default_rng(6)
+    groups = np.minimum(generator.zipf(1.5, 2000) - 1, 300)
+    vectors = 5 * generator.normal(size=(301, 12))[groups] + 0.2 * generator.normal(size=(2000, 12))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found: dict[int, list[int]] = {}
+    for r in vector_search.nearest_neighbours(rows, "id % 20 = 0").orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["id"])
+    for query in range(0, 2000, 20):
+        scores = (vectors * vectors[query]).sum(1)
+        scores[query] = -np.inf
+        assert found[query] == np.lexsort((np.arange(2000), -scores))[:20].tolist()
