@@ -82,3 +82,18 @@ def test_training_labels_are_those_of_training_rows(spark, folder):
     labels = text_features.training_labels(Tables(spark, data_dir(folder)).job_ads)
     rows = text_features.training_rows(load_curated(spark, data_dir(folder))).select("job_id", "fraudulent")
     assert sorted(labels.collect()) == sorted(rows.collect())
+
+
+def test_terms_are_never_sent_on_to_be_counted(spark):
+    rows = spark.createDataFrame([(1, 0, ["b", "a", "b", "a"]), (2, 1, []), (3, 0, ["a"])], "job_id long, fraudulent int, tokens array<string>")
+    counts = text_features.term_counts(rows)
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 2), (1, "a b", 1), (1, "b", 2), (1, "b a", 2), (3, "a", 1)]
+    vocabulary = spark.createDataFrame([("a", 1.0), ("b a", 2.0)], "term string, idf double")
+    weights = text_features.tfidf_weights(rows, vocabulary, ("fraudulent",))
+    tf = 1 + np.log(2)
+    expected = [(1, 0, "a", 2, tf / np.hypot(tf, 2 * tf)), (1, 0, "b a", 2, 2 * tf / np.hypot(tf, 2 * tf)), (3, 0, "a", 1, 1.0)]
+    for row, (*known, weight) in zip(sorted(map(tuple, weights.collect())), expected, strict=True):
+        assert row[:-1] == tuple(known) and row[-1] == pytest.approx(weight)
+    for table in (counts, weights):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Aggregate" not in plan and "Sort" not in plan
