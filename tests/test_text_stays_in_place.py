@@ -8,9 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.operators import text_features
+from jobsift.operators import models, smote, text_features
 from jobsift.operators.curate import curated_postings
-from jobsift.plans import scoring
+from jobsift.plans import scoring, training
 from jobsift.sources.postings import load_curated
 from jobsift.sources.tables import JOB_ADS_SCHEMA, Tables
 from tests.conftest import data_dir
@@ -63,3 +63,25 @@ def test_term_statistics_by_group(spark):
         df.update([(fold, None), *((fold, term) for term in terms)])
         total.update({(fold, term): n for term, n in terms.items()})
     assert got == {key: (df[key], total[key]) for key in df}
+
+
+def test_model_inputs_need_no_shuffle_and_equal_feature_rows(spark, many_files):
+    rows, model = training.training_postings(spark, many_files), Tables(spark, many_files).model_terms
+    vocabulary, numeric = text_features.model_vocabulary(model).select("term", "idf"), training.model_features(model)
+    weigher = text_features.Weigher(vocabulary)
+    vectors = models.posting_vectors(rows, weigher, numeric)
+    assert shuffles(vectors) == 0
+    expected = {}
+    for r in text_features.feature_rows(rows, vocabulary, numeric).where("value <> 0").collect():
+        expected.setdefault(r["job_id"], {})[r["feature"]] = r["value"]
+    names = [*weigher.terms, *numeric]
+    assert {r["job_id"]: dict(zip([names[i] for i in r["features"]["indices"]], r["features"]["values"])) for r in vectors.collect()} == expected
+
+
+def test_synthetic_vectors_lie_between_base_and_neighbour(spark):
+    # Made-up vectors: 1 is (2, 4, 0), 2 is (0, 8, 1).
+    rows = [(1, (0, 3, [0, 1], [2.0, 4.0])), (2, (0, 3, [1, 2], [8.0, 1.0]))]
+    fraud = spark.createDataFrame(rows, f"job_id long, features {models.STORED_VECTOR}")
+    plan = spark.createDataFrame([(0, 1, 2, 0.25), (1, 2, 1, 0.0)], "synth_id long, base_job_id long, neighbour_job_id long, u double")
+    made = {r["job_id"]: tuple(r["features"]) for r in smote.synthetic_vectors(fraud, plan).collect()}
+    assert made == {-1: (0, 3, [0, 1, 2], [1.5, 5.0, 0.25]), -2: (0, 3, [1, 2], [8.0, 1.0])}
