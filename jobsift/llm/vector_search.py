@@ -29,10 +29,13 @@ NEIGHBOURS = 20
 SAMPLE = 20_000
 # Fewest vectors aimed at per list. Lists grow with the root of the table, and so does their number.
 LIST_SIZE = 4096
-LISTS_TO_ROOT = 0.06
+LISTS_TO_ROOT = 0.03
 # Vectors of a list, or queries of a list, that one task handles, and queries whose products are held at once.
-BLOCK = 16_384
+BLOCK = 32_768
 QUERIES_AT_ONCE = 256
+# Groups whose best products bound those of a block, and hits per neighbour from which a query is judged in double precision.
+GROUPS = 256
+CROWDED = 16
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -60,22 +63,50 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def rough(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors in single precision, each divided by a number that leaves it no longer than 1, and these numbers."""
+    sizes = np.abs(vectors).max(1) * vectors.shape[1] ** 0.5
+    return (vectors / sizes[:, None]).astype(np.float32), sizes
+
+
+def reaching(part: np.ndarray, candidates: np.ndarray, least: np.ndarray, count: int) -> np.ndarray:
+    """Which candidates can be among the ``count`` best of each query and reach ``least``, judged in double precision."""
+    products = part @ candidates.T
+    # Products of a matrix may differ in the last bits with the place; scores are summed one way only.
+    slack = 1e-12 * np.linalg.norm(part, axis=1) * np.linalg.norm(candidates, axis=1).max()
+    if len(candidates) > count:
+        least = np.maximum(least, np.partition(products, len(candidates) - count, axis=1)[:, len(candidates) - count])
+    return products >= (least - slack)[:, None]
+
+
 def best_in_block(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
-    """For each query, the ``count`` best vectors that reach its ``bound``, as a list of negated scores and ids."""
+    """For each query, the ``count`` best vectors that reach its ``bound``, as a list of negated scores and ids.
+
+    Products in single precision leave out what cannot be among them, whatever their rounding; the rest is scored in double.
+    """
     ids, candidates = vectors["id"].to_numpy(), matrix(vectors["vector"]) if len(vectors) else np.zeros((0, 1))
     asked, bounds = matrix(queries["vector"]) if len(queries) else np.zeros((0, 1)), queries["bound"].to_numpy()
     found = [(np.zeros(0, int), np.zeros(0), np.zeros(0, np.int64))]
+    if len(ids) and len(asked):
+        longest = np.abs(candidates).max() * candidates.shape[1] ** 0.5
+        small, (light, sizes) = (candidates / longest).astype(np.float32), rough(asked)
+        slack = (candidates.shape[1] + 8) * 2.0**-23
+        width = len(ids) // GROUPS
     for at in range(0, len(asked) if len(ids) else 0, QUERIES_AT_ONCE):
-        part = asked[at : at + QUERIES_AT_ONCE]
-        products = part @ candidates.T
-        least = bounds[at : at + QUERIES_AT_ONCE].copy()
-        # Products of a matrix may differ in the last bits with the place; scores are summed one way only.
-        slack = 1e-12 * np.linalg.norm(part, axis=1) * np.linalg.norm(candidates, axis=1).max()
-        crowded = np.flatnonzero((products >= (least - slack)[:, None]).sum(1) > count)
+        part, least = asked[at : at + QUERIES_AT_ONCE], bounds[at : at + QUERIES_AT_ONCE]
+        products = light[at : at + QUERIES_AT_ONCE] @ small.T
+        level = least / sizes[at : at + QUERIES_AT_ONCE] / longest - slack
+        if width and count <= GROUPS:
+            # Each group's best is one vector, so at least ``count`` vectors reach the ``count``-th of them.
+            peaks = products[:, : width * GROUPS].reshape(len(part), width, GROUPS).max(1)
+            level = np.maximum(level, np.partition(peaks, GROUPS - count, axis=1)[:, GROUPS - count] - 2 * slack)
+        reached = products >= level.astype(np.float32)[:, None]
+        crowded = np.flatnonzero(np.count_nonzero(reached, axis=1) > CROWDED * count)
         if len(crowded):
-            least[crowded] = np.maximum(least[crowded], np.partition(products[crowded], len(ids) - count, axis=1)[:, len(ids) - count])
-        query, place = np.nonzero(products >= (least - slack)[:, None])
+            reached[crowded] = reaching(part[crowded], candidates, least[crowded], count)
+        query, place = np.divmod(np.flatnonzero(reached), len(ids))
         scores = (candidates[place] * part[query]).sum(1)
+        query, place, scores = (x[scores >= least[query]] for x in (query, place, scores))
         order = np.lexsort((ids[place], -scores, query))
         query, place, scores = query[order], place[order], scores[order]
         kept = np.arange(len(query)) - np.searchsorted(query, query) < count
@@ -105,8 +136,10 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     rows = usable(vectors, id_col, vector_col).distinct()
-    firsts = rows.groupBy("vector").agg(F.min("id").alias("first"))
-    rows = stored(rows.join(firsts, "vector").select("id", "first", "vector"), "vectors")
+    # Equal vectors meet by a hash first, as sorting whole vectors takes long.
+    rows = rows.withColumn("hash", F.xxhash64("vector"))
+    firsts = rows.groupBy("hash", "vector").agg(F.min("id").alias("first"))
+    rows = stored(rows.join(firsts, ["hash", "vector"]).select("id", "first", "vector"), "vectors")
     equal = Window.partitionBy("first").orderBy("id")
     candidates = rows.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= neighbours + 1)
     distinct = rows.where("id = first")
@@ -154,14 +187,20 @@ def nearest_neighbours(
         )
 
     queries = rows.where(is_query).select("id", "first")
-    merged = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))), 1, neighbours + 1).alias("best")
+
+    def merged(found: DataFrame, key: str) -> DataFrame:
+        """The best hits of each ``key``; the same hit counts once."""
+        hits = found.groupBy(F.col("query").alias(key)).agg(F.sort_array(F.flatten(F.collect_list("best"))).alias("hits"))
+        new = F.filter("hits", lambda hit, place: (place == 0) | (hit != F.get("hits", place - 1)))
+        return hits.select(key, F.slice(new, 1, neighbours + 1).alias("best"))
+
     asked = postings.where("id = first").join(queries.select("first").distinct(), "first", "left_semi")
     asked = stored(asked.select("id", "vector", "list"), "queries")
-    near = stored(searched(asked.withColumn("bound", F.lit(float("-inf")))).groupBy("query").agg(merged), "near")
+    near = stored(merged(searched(asked.withColumn("bound", F.lit(float("-inf")))), "query"), "near")
     bound = F.when(F.size("best") > neighbours, -F.col("best")[neighbours]["minus"]).otherwise(float("-inf"))
     bounded = asked.join(near.select(F.col("query").alias("id"), bound.alias("bound")), "id")
     others = stored(bounded.select("id", "vector", "bound", F.explode(lists_in_reach("vector", "list", "bound")).alias("list")), "searches")
-    best = near.unionByName(searched(others)).groupBy(F.col("query").alias("first")).agg(merged)
+    best = merged(near.unionByName(searched(others)), "first")
     own = queries.join(best, "first").select(F.col("id").alias("query_id"), "best")
     others = own.select("query_id", F.slice(F.filter("best", lambda hit: hit["id"] != F.col("query_id")), 1, neighbours).alias("best"))
     return others.select("query_id", F.posexplode("best").alias("place", "hit")).select(

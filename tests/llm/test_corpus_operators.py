@@ -6,6 +6,7 @@ import json
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,3 +270,19 @@ def test_no_neighbour_is_missed_in_groups_of_very_different_size(spark, monkeypa
         scores = (vectors * vectors[query]).sum(1)
         scores[query] = -np.inf
         assert found[query] == np.lexsort((np.arange(2000), -scores))[:20].tolist()
+
+
+def test_single_precision_leaves_out_no_neighbour():
+    # Made-up vectors: most differ by less than single precision can tell, and lengths differ widely.
+    generator = np.random.default_rng(3)
+    near = generator.standard_normal(16) + 1e-9 * generator.standard_normal((3000, 16))
+    candidates = np.concatenate([near, 1e-3 * generator.standard_normal((1000, 16)), 0.2 * generator.standard_normal((1000, 16))])
+    queries = np.concatenate([near[:5], 1e6 * generator.standard_normal((20, 16))])
+    listed = lambda vectors: pa.array(vectors.tolist())
+    scores = (candidates[None] * queries[:, None]).sum(2)
+    fifth = np.sort(scores, axis=1)[:, -5]
+    for bound, count in ((np.full(25, -np.inf), 10), (fifth, 5)):
+        asked = pa.table({"id": np.arange(25), "vector": listed(queries), "bound": bound})
+        found = vector_search.best_in_block(asked, pa.table({"id": np.arange(5000), "vector": listed(candidates)}), 10)
+        expected = [np.lexsort((np.arange(5000), -row))[:count].tolist() for row in scores]
+        assert [[hit["id"] for hit in best] for best in found["best"].to_pylist()] == expected
