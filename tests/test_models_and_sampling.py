@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.operators import explain, sampling, scoring, smote, text_features
+from jobsift.operators import explain, newton, sampling, scoring, smote, text_features
 from jobsift.plans import training
 from jobsift.sources.postings import load_curated
 from jobsift.sources.tables import Tables
@@ -171,3 +171,20 @@ def test_attributions_add_up_to_margin(spark):
     assert len(joined) == curated.count()
     for r in joined:
         assert abs(r["a"] + base - r["margin"]) < 1e-9
+
+
+def test_packs_of_training_rows_hold_every_row(spark, monkeypatch):
+    # Made-up rows, some without any feature, in packs smaller than a batch.
+    monkeypatch.setattr(newton, "ROWS_AT_ONCE", 3)
+    generator = np.random.default_rng(2)
+    dense = generator.normal(size=(20, 6)) * (generator.random((20, 6)) < 0.4)
+    dense[[0, 7, 19]] = 0.0
+    rows = [(1.0, np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in dense]
+    packs = newton.packed(spark.createDataFrame(rows, "sign double, indices array<int>, values array<double>").coalesce(2))
+    assert packs.count() >= 7
+    at, direction = generator.normal(size=(2, 7))
+    ones = np.column_stack([dense, np.ones(20)])
+    found = newton.total(packs, 6, lambda batch: batch.transposed_times(batch.times(at + 1j * direction).imag))
+    assert np.allclose(found, ones.T @ (ones @ direction))
+    assert np.allclose(newton.total(packs, 6, lambda batch: batch.columns([1, 4]).sum(0)), ones[:, [1, 4, 6]].sum(0))
+    packs.unpersist()
