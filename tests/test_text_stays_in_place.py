@@ -40,6 +40,27 @@ def test_curated_text_needs_no_shuffle(spark, many_files):
     assert shuffles(load_curated(spark, many_files)) == 0
 
 
+@pytest.fixture
+def nothing_small_enough(spark):
+    """Spark finds no side of a join small enough for every task, as where very many jobs have several rows."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+READ_WHERE_THEY_ARE = [
+    "flagged_rate_by_industry",
+]
+
+
+@pytest.mark.parametrize("job", READ_WHERE_THEY_ARE)
+def test_many_repeated_jobs_move_no_text(spark, many_files, nothing_small_enough, monkeypatch, job):
+    read = []
+    monkeypatch.setattr(scoring, "load_curated", lambda *where: read.append(load_curated(*where)) or read[-1])
+    getattr(scoring, job)(spark, many_files)
+    assert [shuffles(postings) for postings in read] == [0]
+
+
 def test_first_row_per_job_across_files(spark, tmp_path):
     # Made-up postings: repeats in other files, exact copies, a job without id and rows without line number.
     names = JOB_ADS_SCHEMA.fieldNames()
