@@ -51,6 +51,7 @@ def nothing_small_enough(spark):
 READ_WHERE_THEY_ARE = [
     "flagged_rate_by_industry",
     "score_postings_batch",
+    "top_scored_postings",
 ]
 
 
