@@ -52,6 +52,7 @@ READ_WHERE_THEY_ARE = [
     "flagged_rate_by_industry",
     "score_postings_batch",
     "top_scored_postings",
+    "posting_keywords",
 ]
 
 
