@@ -53,6 +53,7 @@ READ_WHERE_THEY_ARE = [
     "score_postings_batch",
     "top_scored_postings",
     "posting_keywords",
+    "term_counts",
 ]
 
 
