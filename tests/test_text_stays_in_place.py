@@ -54,6 +54,7 @@ READ_WHERE_THEY_ARE = [
     "top_scored_postings",
     "posting_keywords",
     "term_counts",
+    "feature_rows",
 ]
 
 
