@@ -55,6 +55,7 @@ READ_WHERE_THEY_ARE = [
     "posting_keywords",
     "term_counts",
     "feature_rows",
+    "tfidf_weights",
 ]
 
 
