@@ -56,6 +56,7 @@ READ_WHERE_THEY_ARE = [
     "term_counts",
     "feature_rows",
     "tfidf_weights",
+    "attribution_importance",
 ]
 
 
