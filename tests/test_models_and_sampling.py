@@ -188,3 +188,26 @@ def test_packs_of_training_rows_hold_every_row(spark, monkeypatch):
     assert np.allclose(found, ones.T @ (ones @ direction))
     assert np.allclose(newton.total(packs, 6, lambda batch: batch.columns([1, 4]).sum(0)), ones[:, [1, 4, 6]].sum(0))
     packs.unpersist()
+
+
+def test_logistic_fit_takes_few_passes_over_the_rows(spark, monkeypatch):
+    # Made-up rows: terms that mostly come together, one column on a scale of its own, and few rows of the second label.
+    monkeypatch.setattr(newton, "SAMPLE_ROWS", 600, raising=False)
+    generator = np.random.default_rng(4)
+    topic = generator.integers(0, 6, 6000)
+    dense = np.where(generator.random((6000, 60)) < np.where(np.arange(60) % 6 == topic[:, None], 0.8, 0.05), generator.random((6000, 60)), 0.0)
+    dense = np.column_stack([dense, generator.integers(1, 4000, 6000)])
+    sign = np.where(dense[:, :60] @ generator.normal(size=60) - dense[:, 60] / 1000 + generator.normal(size=6000) > 1, 1.0, -1.0)
+    rows = [(s, np.flatnonzero(row).tolist(), row[row != 0].tolist()) for s, row in zip(sign.tolist(), dense)]
+    table = spark.createDataFrame(rows, "sign double, indices array<int>, values array<double>")
+    passes, total = [], newton.total
+    monkeypatch.setattr(newton, "total", lambda *args: passes.append(1) or total(*args))
+    weights = newton.fit_logistic(table, 61, [60])
+
+    ones, penalty, exact = np.column_stack([dense, np.ones(6000)]), np.append(np.ones(61), 0.0), np.zeros(62)
+    for _ in range(30):
+        wrong = 1 / (1 + np.exp(sign * (ones @ exact)))
+        hessian = (ones.T * (wrong * (1 - wrong))) @ ones + np.diag(penalty)
+        exact -= np.linalg.solve(hessian, penalty * exact - ones.T @ (sign * wrong))
+    assert np.all(np.abs(weights - exact) <= np.maximum(1e-4, 1e-3 * np.abs(exact)))
+    assert len(passes) <= 30
